@@ -31,10 +31,6 @@ class Layout:
     name: str
     fields: tuple[Field, ...]
 
-    def slices(self, line: Column) -> dict[str, Column]:
-        """Each field as trimmed text; '' where the line is too short."""
-        return {f.name: strip(F.substring(line, f.start + 1, f.width or _MAX_LEN)) for f in self.fields}
-
 
 def _layout(name: str, *fields: tuple) -> Layout:
     return Layout(name, tuple(Field(*f) for f in fields))
@@ -84,13 +80,6 @@ def _token(text: Column, i: int) -> Column:
     return F.coalesce(F.get(F.split(strip(text), rf"(?U){WS_CLASS}+"), i), F.lit(""))
 
 
-def _route(line: Column, us: Layout, intl: Layout, name: str) -> Column:
-    us_cols, intl_cols = us.slices(line), intl.slices(line)
-    if name in us_cols and name in intl_cols:
-        return F.when(is_us_record(line), us_cols[name]).otherwise(intl_cols[name])
-    return intl_cols.get(name, us_cols.get(name))
-
-
 def kept_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines after clean-up, without blank ones, as column ``line``."""
     return (lines.withColumn("line", clean_line(value_col))
@@ -99,27 +88,30 @@ def kept_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def parse_records(lines: DataFrame, split_address: bool, value_col: str = "value",
                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse non-blank lines into the school table; every output column is non-null text."""
-    line = F.col("line")
+    """Parse non-blank lines into the school table; every output column is non-null text.
+
+    Built as three narrow projections (routing flag, raw slices, final fields) so each
+    expression stays small; Catalyst fuses them into one code-generated stage.
+    """
     us, intl = (US_SPLIT, INTL_SPLIT) if split_address else (US_SINGLE, INTL_SINGLE)
-    trailer = _route(line, us, intl, "trailer")
-    cols = {
-        "hs_ceeb_code": zfill(_route(line, us, intl, "code")),
-        "school_name": _route(line, us, intl, "school_name"),
-        "address1": _route(line, us, intl, "address1"),
-    }
+    line = F.col("line")
+    routed = kept_lines(lines, value_col).select(*keep, "line", is_us_record(line).alias("__us"))
+    raw = []
+    for lay, tag in ((us, "u"), (intl, "i")):
+        raw += [F.substring(line, f.start + 1, f.width or _MAX_LEN).alias(f"__{tag}_{f.name}") for f in lay.fields]
+    sliced = routed.select(*keep, "__us", *raw)
+    is_us = F.col("__us")
+
+    def pick(name):
+        return strip(F.when(is_us, F.col(f"__u_{name}")).otherwise(F.col(f"__i_{name}")))
+
+    cols = {"hs_ceeb_code": zfill(pick("code")), "school_name": pick("school_name"), "address1": pick("address1")}
     if split_address:
-        us_a2 = us.slices(line)["address2"]
-        intl_s = intl.slices(line)
-        intl_a2 = F.concat_ws(", ", F.nullif(intl_s["address2"], F.lit("")),
-                              F.nullif(intl_s["address3"], F.lit("")))
-        cols["address2"] = F.when(is_us_record(line), us_a2).otherwise(intl_a2)
-    cols.update({
-        "city": _route(line, us, intl, "city"),
-        "state": _route(line, us, intl, "state"),
-        "zip_code": _route(line, us, intl, "zip_code"),
-        "country": _token(trailer, 0),
-        "school_type": _token(trailer, 1),
-    })
+        cols["address2"] = F.when(is_us, strip(F.col("__u_address2"))).otherwise(
+            F.concat_ws(", ", F.nullif(strip(F.col("__i_address2")), F.lit("")),
+                        F.nullif(strip(F.col("__i_address3")), F.lit(""))))
+    trailer = pick("trailer")
+    cols.update({"city": pick("city"), "state": pick("state"), "zip_code": pick("zip_code"),
+                 "country": _token(trailer, 0), "school_type": _token(trailer, 1)})
     names = SPLIT_ADDRESS_COLUMNS if split_address else SINGLE_ADDRESS_COLUMNS
-    return kept_lines(lines, value_col).select(*keep, *[cols[n].alias(n) for n in names])
+    return sliced.select(*keep, *[cols[n].alias(n) for n in names])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import text
@@ -54,14 +54,9 @@ def map_headers(headers: Sequence[str], keep: Sequence[str] = tuple(CANONICAL))
     return out
 
 
-def canonical_columns(df: DataFrame, keep: Sequence[str] = tuple(CANONICAL),
-                      null_tokens: bool = False) -> DataFrame:
-    """Select and rename the canonical columns a source has; absent ones become null text.
-
-    With ``null_tokens`` every delivered value equal to a common null token is null first.
-    """
+def _canonical_exprs(df: DataFrame, keep: Sequence[str], null_tokens: bool) -> dict[str, Column]:
     mapping = {canon: h for h, canon in map_headers(df.columns, keep) if canon is not None}
-    cols = []
+    exprs = {}
     for canon in keep:
         if canon in mapping:
             c = F.col(f"`{mapping[canon]}`").cast("string")
@@ -69,24 +64,39 @@ def canonical_columns(df: DataFrame, keep: Sequence[str] = tuple(CANONICAL),
                 c = text.null_tokens_to_null(c)
         else:
             c = F.lit(None).cast("string")
-        cols.append(c.alias(canon))
-    return df.select(*cols)
+        exprs[canon] = c
+    return exprs
 
 
-def clean_fields(df: DataFrame, pad_keys: bool = False) -> DataFrame:
-    """Apply the value rules: key clean-up, title case, upper case and ZIP clean-up."""
-    rules = {
+def canonical_columns(df: DataFrame, keep: Sequence[str] = tuple(CANONICAL),
+                      null_tokens: bool = False) -> DataFrame:
+    """Select and rename the canonical columns a source has; absent ones become null text.
+
+    With ``null_tokens`` every delivered value equal to a common null token is null first.
+    """
+    return df.select(*[c.alias(n) for n, c in _canonical_exprs(df, keep, null_tokens).items()])
+
+
+def _rules(pad_keys: bool) -> dict:
+    return {
         "hs_ceeb_code": text.padded_key if pad_keys else text.clean_key,
         "school_name": text.title_field, "address1": text.title_field,
         "address2": text.title_field, "city": text.title_field,
         "state": text.upper_field, "country": text.upper_field,
         "zip": text.clean_zip,
     }
+
+
+def clean_fields(df: DataFrame, pad_keys: bool = False) -> DataFrame:
+    """Apply the value rules: key clean-up, title case, upper case and ZIP clean-up."""
+    rules = _rules(pad_keys)
     return df.select(*[(rules[c](c) if c in rules else F.col(c)).alias(c) for c in df.columns])
 
 
 def harmonize(df: DataFrame, label: str, null_tokens: bool = False, pad_keys: bool = False,
               keep: Sequence[str] = tuple(CANONICAL)) -> DataFrame:
-    """One source in canonical form, tagged with its ``source`` label."""
-    canon = clean_fields(canonical_columns(df, keep, null_tokens), pad_keys)
-    return canon.select(F.lit(label).alias("source"), *canon.columns)
+    """One source in canonical form, tagged with its ``source`` label, in one projection."""
+    rules = _rules(pad_keys)
+    exprs = _canonical_exprs(df, keep, null_tokens)
+    return df.select(F.lit(label).alias("source"),
+                     *[(rules[n](c) if n in rules else c).alias(n) for n, c in exprs.items()])

@@ -39,33 +39,37 @@ def _key_parts(key: Column, null_keys: str, label: str, uid: Column) -> tuple[Co
     return is_null, value
 
 
-def outer_merge(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Sequence[str],
-                null_keys: str = "match", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Merge ``sources`` (label, DataFrame) in order on ``key``.
-
-    Returns ``key`` then, per source, its ``fields`` prefixed with the lower-case label and
-    an underscore. Each input should be a narrow transformation of a file scan: a row id is
-    taken from it to spread hot keys, and it must be stable when a task is retried.
+def keyed_rows(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Sequence[str],
+               null_keys: str = "match", row_id: str | None = None) -> DataFrame:
+    """All source rows with their key parts, a row id and every source's count for the key.
+
+    Columns: ``__src`` (source position), ``__kn``/``__kv`` (null flag and key text),
+    ``__uid``, ``__p`` (struct of ``fields``) and ``__n0`` .. ``__n{k-1}``. The counts come
+    from one partially aggregated pass, so a hot key costs one row per map task there.
+    ``row_id`` names a stored per-row id; without one an id is generated, which is stable
+    on task retry only when each input is a narrow transformation of a file scan.
     """
-    labels = [lab for lab, _ in sources]
-    n = len(labels)
-    tagged = []
+    n = len(sources)
+    tagged = None
     for i, (lab, df) in enumerate(sources):
-        uid = F.monotonically_increasing_id()
-        d = df.select(F.col(key).alias("__key"), F.struct(*[F.col(f) for f in fields]).alias(f"__p{i}")) \
-              .withColumn("__uid", F.xxhash64(F.lit(i), uid))
+        uid = F.xxhash64(F.lit(i), F.col(row_id) if row_id else F.monotonically_increasing_id())
+        d = df.select(F.lit(i).alias("__src"), F.col(key).alias("__key"), uid.alias("__uid"),
+                      F.struct(*[F.col(f) for f in fields]).alias("__p"))
         kn, kv = _key_parts(F.col("__key"), null_keys, lab, F.col("__uid"))
-        tagged.append(d.select(kn.alias("__kn"), kv.alias("__kv"), "__uid", f"__p{i}"))
-
-    # Rows per key and source: one small partial aggregate over all sources.
-    union = None
-    for i, d in enumerate(tagged):
-        part = d.select("__kn", "__kv", F.lit(i).alias("__src"))
-        union = part if union is None else union.unionByName(part)
-    counts = union.groupBy("__kn", "__kv").agg(
+        d = d.select("__src", kn.alias("__kn"), kv.alias("__kv"), "__uid", "__p")
+        tagged = d if tagged is None else tagged.unionByName(d)
+    counts = tagged.groupBy("__kn", "__kv").agg(
         *[F.count(F.when(F.col("__src") == i, 1)).alias(f"__n{i}") for i in range(n)])
+    return tagged.join(counts, ["__kn", "__kv"], "inner")
+
+
+def expand_merge(keyed: DataFrame, labels: Sequence[str], key: str, fields: Sequence[str],
+                 rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Produce the merged rows from :func:`keyed_rows` output (ideally staged first)."""
+    n = len(labels)
     count_cols = [f"__n{i}" for i in range(n)]
-    with_counts = [d.join(counts, ["__kn", "__kv"], "inner") for d in tagged]
+    payload = [f"__p{i}" for i in range(n)]
+    ptype = keyed.schema["__p"].dataType
 
     def present(cols):
         return F.greatest(*[F.col(c) > 0 for c in cols]) if len(cols) > 1 else (F.col(cols[0]) > 0)
@@ -76,10 +80,13 @@ def outer_merge(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Sequ
             out = out * F.greatest(F.col(c), F.lit(1))
         return out
 
-    payload = [f"__p{i}" for i in range(n)]
-    left = with_counts[0]
+    def side(i):
+        return keyed.where(F.col("__src") == i).select("__kn", "__kv", "__uid", *count_cols,
+                                                       F.col("__p").alias(payload[i]))
+
+    left = side(0)
     for i in range(1, n):
-        right = with_counts[i]
+        right = side(i)
         before = count_cols[:i]
         l_has, r_has = present(before), F.col(count_cols[i]) > 0
         salts = F.when(l_has & r_has,
@@ -89,12 +96,11 @@ def outer_merge(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Sequ
                   .withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), salts.cast("long") - 1)))
                   .select("__kn", "__kv", "__salt", F.col("__uid").alias("__ruid"), payload[i]))
         matched = (l_both.join(r_both, ["__kn", "__kv", "__salt"], "inner")
-                   .withColumn("__uid", F.xxhash64("__uid", "__ruid"))
-                   .drop("__salt", "__ruid"))
-        l_only = left.where(~r_has).withColumn(payload[i], F.lit(None).cast(right.schema[payload[i]].dataType))
+                   .withColumn("__uid", F.xxhash64("__uid", "__ruid")))
+        l_only = left.where(~r_has).withColumn(payload[i], F.lit(None).cast(ptype))
         r_only = right.where(~l_has)
         for j in range(i):
-            r_only = r_only.withColumn(payload[j], F.lit(None).cast(left.schema[payload[j]].dataType))
+            r_only = r_only.withColumn(payload[j], F.lit(None).cast(ptype))
         cols = ["__kn", "__kv", "__uid", *count_cols, *payload[: i + 1]]
         left = matched.select(*cols).unionByName(l_only.select(*cols)).unionByName(r_only.select(*cols))
 
@@ -103,6 +109,19 @@ def outer_merge(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Sequ
     return left.select(out_key, *flat)
 
 
+def outer_merge(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Sequence[str],
+                null_keys: str = "match", rows_per_task: int = ROWS_PER_TASK,
+                row_id: str | None = None) -> DataFrame:
+    """Merge ``sources`` (label, DataFrame) in order on ``key``, lazily.
+
+    Returns ``key`` then, per source, its ``fields`` prefixed with the lower-case label and
+    an underscore. For large inputs, stage :func:`keyed_rows` and call
+    :func:`expand_merge` on the staged table instead, which keeps the plan small.
+    """
+    keyed = keyed_rows(sources, key, fields, null_keys, row_id)
+    return expand_merge(keyed, [lab for lab, _ in sources], key, fields, rows_per_task)
+
+
 def key_multiplicity(sources: Sequence[tuple[str, DataFrame]], key: str) -> DataFrame:
     """Rows per key value (null included as one value) for each source, and merged rows."""
     union = None

@@ -18,9 +18,9 @@ from tidemark.functions.similarity import name_graph, similarity_score
 from tidemark.operators import consensus
 from tidemark.operators.harmonize import (ADDRESS_FIELDS, CANONICAL, FIELDS, KEY, canonical_columns,
                                           harmonize, map_headers)
-from tidemark.operators.merge import key_multiplicity, outer_merge
+from tidemark.operators.merge import ROWS_PER_TASK, expand_merge, key_multiplicity, keyed_rows
 from tidemark.plans.extract import extract_lines, single_address_table, split_address_table
-from tidemark.session import scratch_path
+from tidemark.session import scratch_path, stage
 from tidemark.sources.csv import write_csv
 from tidemark.sources.tables import read_table
 from tidemark.sources.workbooks import write_workbooks
@@ -40,10 +40,17 @@ def raw_sources(spark: SparkSession, tables_dir: str, split_address: bool = True
             "P": read_table(spark, tables_dir, "schools_src_p")}
 
 
+def harmonized_from(raw: dict[str, DataFrame], null_tokens: bool = False, pad_keys: bool = False,
+                    keep=tuple(CANONICAL)) -> dict[str, DataFrame]:
+    """Harmonise delivered sources given as {label: DataFrame}."""
+    return {lab: harmonize(df, lab, null_tokens=null_tokens, pad_keys=pad_keys, keep=keep)
+            for lab, df in raw.items()}
+
+
 def harmonized(spark: SparkSession, tables_dir: str, null_tokens: bool = False, pad_keys: bool = False,
                split_address: bool = True, keep=tuple(CANONICAL)) -> dict[str, DataFrame]:
-    return {lab: harmonize(df, lab, null_tokens=null_tokens, pad_keys=pad_keys, keep=keep)
-            for lab, df in raw_sources(spark, tables_dir, split_address).items()}
+    """The four sources in canonical form, as lazy DataFrames."""
+    return harmonized_from(raw_sources(spark, tables_dir, split_address), null_tokens, pad_keys, keep)
 
 
 def _union(frames) -> DataFrame:
@@ -54,8 +61,22 @@ def _union(frames) -> DataFrame:
     return out
 
 
-def merged(sources: dict[str, DataFrame], order=MERGE_ORDER, fields=FIELDS, null_keys: str = "match") -> DataFrame:
-    return outer_merge([(lab, sources[lab]) for lab in order], KEY, list(fields), null_keys=null_keys)
+def merged_from(raw: dict[str, DataFrame], order=MERGE_ORDER, fields=FIELDS, null_keys: str = "match",
+                null_tokens: bool = False, pad_keys: bool = False, keep=tuple(CANONICAL),
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Full outer merge of delivered sources in ``order`` on the school code.
+
+    The harmonised rows, with a row id and per-key source counts, are staged once in the
+    shared folder; the merge chain then reads that table only.
+    """
+    srcs = harmonized_from(raw, null_tokens, pad_keys, keep)
+    srcs = {lab: df.withColumn("row_id", F.monotonically_increasing_id()) for lab, df in srcs.items()}
+    keyed = keyed_rows([(lab, srcs[lab]) for lab in order], KEY, list(fields), null_keys, row_id="row_id")
+    return expand_merge(stage(keyed, "directory_merge"), list(order), KEY, list(fields), rows_per_task)
+
+
+def merged(spark: SparkSession, tables_dir: str, split_address: bool = True, **kwargs) -> DataFrame:
+    return merged_from(raw_sources(spark, tables_dir, split_address), **kwargs)
 
 
 # ---------------------------------------------------------------- presets
@@ -86,19 +107,18 @@ PRESETS = {
 }
 
 
-def consolidate_frame(spark: SparkSession, tables_dir: str, preset: Preset) -> DataFrame:
-    """The consolidated rows of one preset, as a lazy DataFrame."""
+def consolidate_sources(raw: dict[str, DataFrame], preset: Preset,
+                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The consolidated rows of one preset from delivered sources {label: DataFrame}."""
     if preset.method == "vote":
-        srcs = harmonized(spark, tables_dir, null_tokens=preset.null_tokens, pad_keys=True,
-                          split_address=preset.split_address, keep=(KEY, "school_name"))
-        m = merged(srcs, order=preset.candidate_order, fields=["school_name"])
+        m = merged_from(raw, order=preset.candidate_order, fields=["school_name"],
+                        null_tokens=preset.null_tokens, pad_keys=True, keep=(KEY, "school_name"),
+                        rows_per_task=rows_per_task)
         out = consensus.resolve_vote(m, preset.candidate_order)
         names = [f"{s.lower()}_school_name" for s in preset.candidate_order]
         return out.select(KEY, *names, "best_school_name")
 
-    srcs = harmonized(spark, tables_dir, null_tokens=preset.null_tokens, pad_keys=preset.pad_keys,
-                      split_address=preset.split_address)
-    m = merged(srcs)
+    m = merged_from(raw, null_tokens=preset.null_tokens, pad_keys=preset.pad_keys, rows_per_task=rows_per_task)
     key_fn = text.expanded_key if preset.expanded_keys else text.basic_key
     m = consensus.with_candidates(m, preset.candidate_order, preset.name_ranks, key_fn=key_fn)
     m = consensus.resolve_graph(m) if preset.method == "graph" else consensus.resolve_greedy(m)
@@ -114,6 +134,11 @@ def consolidate_frame(spark: SparkSession, tables_dir: str, preset: Preset) -> D
     return m.select(*cols, *survivors)
 
 
+def consolidate_frame(spark: SparkSession, tables_dir: str, preset: Preset) -> DataFrame:
+    """The consolidated rows of one preset over the tables in ``tables_dir``."""
+    return consolidate_sources(raw_sources(spark, tables_dir, preset.split_address), preset)
+
+
 def run_consolidation(spark: SparkSession, tables_dir: str, preset: str, out_dir: str) -> dict[str, str]:
     """Compute a preset once into a parquet table, then write a CSV folder and workbooks.
 
@@ -275,7 +300,8 @@ def display_name_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outer_merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full outer merge of the harmonised sources on the exact code, null matching null."""
-    return merged(harmonized(spark, tables_dir))
+    return merged(spark, tables_dir)
+
 
 
 def merge_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:

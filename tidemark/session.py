@@ -56,3 +56,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df, job: str, path: str | None = None):
+    """Write ``df`` as a parquet table below the shared folder and read it back.
+
+    Used to cut long lineage before a plan re-reads the same rows many times: the staged
+    table is a plain scan, re-planning it is cheap, and a lost executor only costs the
+    re-read of files on shared storage instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = path or scratch_path(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
