@@ -222,3 +222,19 @@ def paper_only_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (paper.join(emailed, "person_id", "left_anti")
             .groupBy(fiscal_year("first_papersent_dt").alias("fiscal_year"))
             .agg(F.count(F.lit(1)).alias("paper_only_persons")))
+
+
+def approx_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of the paper-to-engagement lag per first-email year.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group, so the cost per
+    group is bounded; with ``accuracy`` 10,000 the rank error is at most n / 10,000.
+    """
+    t = MarketingTables.from_dir(spark, tables_dir)
+    d = (person_detail_from(first_email(t), first_paper(t))
+         .where(F.col("person_id").isNotNull() & F.col("date_diff_paper_engaged").isNotNull()))
+    lag = F.col("date_diff_paper_engaged")
+    return (d.groupBy(fiscal_year("first_marketing_activity_dt").alias("fiscal_year"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(lag, 0.5, accuracy).cast("int").alias("p50"),
+                 F.percentile_approx(lag, 0.9, accuracy).cast("int").alias("p90")))

@@ -90,3 +90,17 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     path = write_csv(split_address_table(extract_lines(spark, tables_dir)),
                      out_dir or scratch_path(spark, "csv_round_trip"))
     return read_csv(spark, path, columns=SPLIT_ADDRESS_COLUMNS)
+
+
+def workbook_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    rows_per_file: int | None = None) -> DataFrame:
+    """Export the nine-column table as workbooks and return the rows read back from them.
+
+    Every task writes its own files, each kept within the sheet row limit; empty cells
+    read back as ''.
+    """
+    from tidemark.sources.workbooks import SHEET_ROW_LIMIT, read_workbooks, write_workbooks
+    path = out_dir or scratch_path(spark, "workbook_export")
+    write_workbooks(split_address_table(extract_lines(spark, tables_dir)), path,
+                    rows_per_file=rows_per_file or SHEET_ROW_LIMIT - 1)
+    return read_workbooks(spark, path, SPLIT_ADDRESS_COLUMNS, empty_as_null=False)
