@@ -69,8 +69,9 @@ def test_merge_multiplicity_and_null_keys(spark):
     # One key twice in S and three times in C; two null keys in S and three in C.
     srcs = sources(spark, s=[("000001", "A"), ("000001", "B"), (None, "N1"), (None, "N2")],
                    c=[("000001", "X"), ("000001", "Y"), ("000001", "Z"), ("", "M1"), ("nan", "M2"), (" ", "M3")])
-    for rows_per_task in (200_000, 1):
-        m = merged_from(srcs, rows_per_task=rows_per_task)
+    # Bounded groups, then the salted chain with one-row buckets.
+    for rows_per_task, group_limit in ((200_000, 4096), (1, 0)):
+        m = merged_from(srcs, rows_per_task=rows_per_task, group_limit=group_limit)
         counts = {r[0]: r[1] for r in m.groupBy("hs_ceeb_code").count().collect()}
         assert counts == {"000001": 6, None: 6}
     separate = merged_from(srcs, null_keys="separate").where(F.col("hs_ceeb_code").isNull()).count()
@@ -84,10 +85,13 @@ def test_merge_matches_pandas_on_random_keys(spark):
             for lab in "SECP"}
     srcs = sources(spark, s=data["S"], e=data["E"], c=data["C"],
                    p=[(k, n, None, None, None, None, None, None, "1") for k, n in data["P"]])
-    got = sorted(tuple(r) for r in merged_from(srcs, rows_per_task=2, fields=["school_name"],
-                                               keep=("hs_ceeb_code", "school_name"))
-                 .select("hs_ceeb_code", "s_school_name", "e_school_name", "c_school_name", "p_school_name")
-                 .fillna("~").collect())
+    got_by_mode = []
+    for rows_per_task, group_limit in ((200_000, 4096), (2, 3)):
+        got_by_mode.append(sorted(tuple(r) for r in merged_from(
+            srcs, rows_per_task=rows_per_task, group_limit=group_limit, fields=["school_name"],
+            keep=("hs_ceeb_code", "school_name"))
+            .select("hs_ceeb_code", "s_school_name", "e_school_name", "c_school_name", "p_school_name")
+            .fillna("~").collect()))
     frames = []
     for lab in "SECP":
         frames.append(pd.DataFrame(data[lab], columns=["k", lab], dtype=object))
@@ -96,7 +100,8 @@ def test_merge_matches_pandas_on_random_keys(spark):
         m = m.merge(f, on="k", how="outer")
     expected = sorted(tuple("~" if v is None or v != v else v for v in row) for row in m[["k", "S", "E", "C", "P"]]
                       .astype(object).itertuples(index=False))
-    assert got == expected
+    for got in got_by_mode:
+        assert got == expected
 
 
 def test_survivorship_mixes_sources(spark):

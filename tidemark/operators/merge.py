@@ -6,8 +6,9 @@ joins in which null keys can optionally match each other.
 
 Scale design. Chained full outer joins put every row of a key into one task, and a full
 outer join cannot use adaptive skew splitting. Here the per-key row counts of every
-source are computed first (a partial aggregate), and each step of the chain is split by
-what those counts say:
+source are computed first (a partial aggregate). Keys whose input and merged rows stay
+under a fixed bound (almost all of them) are expanded inside their group after one
+shuffle. Hot keys take a chain of joins in which each step is split by what the counts say:
 
 * keys held only by the left side, or only by the right side, pass through without any
   join (they are most keys);
@@ -25,6 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 200_000
+# Keys whose input rows and merged rows both stay within this bound are expanded inside one
+# group (a bounded collection); larger keys take the salted join chain.
+GROUP_LIMIT = 4096
 
 
 def _key_parts(key: Column, null_keys: str, label: str, uid: Column) -> tuple[Column, Column]:
@@ -63,13 +67,49 @@ def keyed_rows(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Seque
     return tagged.join(counts, ["__kn", "__kv"], "inner")
 
 
+def _product_rows(keyed: DataFrame, n: int, ptype) -> DataFrame:
+    """Merged rows of bounded keys: one shuffle, then the per-key product of source lists."""
+    lists = keyed.groupBy("__kn", "__kv").agg(
+        *[F.collect_list(F.when(F.col("__src") == i, F.col("__p"))).alias(f"__l{i}") for i in range(n)])
+    padded = [F.when(F.size(f"__l{i}") == 0, F.array(F.lit(None).cast(ptype))).otherwise(F.col(f"__l{i}"))
+              for i in range(n)]
+
+    def nest(i, chosen):
+        if i == n - 1:
+            return F.transform(padded[i], lambda x: F.struct(*chosen, x.alias(f"__p{i}")))
+        return F.flatten(F.transform(padded[i], lambda x: nest(i + 1, chosen + [x.alias(f"__p{i}")])))
+
+    return lists.select("__kn", "__kv", F.explode(nest(0, [])).alias("__r")).select("__kn", "__kv", "__r.*")
+
+
 def expand_merge(keyed: DataFrame, labels: Sequence[str], key: str, fields: Sequence[str],
-                 rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Produce the merged rows from :func:`keyed_rows` output (ideally staged first)."""
+                 rows_per_task: int = ROWS_PER_TASK, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """Produce the merged rows from :func:`keyed_rows` output (ideally staged first).
+
+    Keys with at most ``group_limit`` input rows and merged rows are expanded per group in
+    one shuffle. Keys above it (hot keys) go through the salted join chain; the chain is
+    only planned when the input holds such a key, which is checked with one cheap query.
+    """
     n = len(labels)
+    ptype = keyed.schema["__p"].dataType
+    merged_per_key = F.lit(1).cast("long")
+    total_per_key = F.lit(0).cast("long")
+    for i in range(n):
+        merged_per_key = merged_per_key * F.greatest(F.col(f"__n{i}"), F.lit(1))
+        total_per_key = total_per_key + F.col(f"__n{i}")
+    hot = (merged_per_key > group_limit) | (total_per_key > group_limit)
+    out = _product_rows(keyed.where(~hot), n, ptype)
+    if keyed.where(hot).limit(1).count() > 0:
+        out = out.unionByName(_salted_chain(keyed.where(hot), n, ptype, rows_per_task))
+    key_col = F.when(~F.col("__kn"), F.col("__kv")).alias(key)
+    flat = [F.col(f"__p{i}.{f}").alias(f"{labels[i].lower()}_{f}") for i in range(n) for f in fields]
+    return out.select(key_col, *flat)
+
+
+def _salted_chain(keyed: DataFrame, n: int, ptype, rows_per_task: int) -> DataFrame:
+    """Merged rows of hot keys as a chain of salted joins (see the module notes)."""
     count_cols = [f"__n{i}" for i in range(n)]
     payload = [f"__p{i}" for i in range(n)]
-    ptype = keyed.schema["__p"].dataType
 
     def present(cols):
         return F.greatest(*[F.col(c) > 0 for c in cols]) if len(cols) > 1 else (F.col(cols[0]) > 0)
@@ -103,15 +143,12 @@ def expand_merge(keyed: DataFrame, labels: Sequence[str], key: str, fields: Sequ
             r_only = r_only.withColumn(payload[j], F.lit(None).cast(ptype))
         cols = ["__kn", "__kv", "__uid", *count_cols, *payload[: i + 1]]
         left = matched.select(*cols).unionByName(l_only.select(*cols)).unionByName(r_only.select(*cols))
-
-    out_key = F.when(~F.col("__kn"), F.col("__kv")).alias(key)
-    flat = [F.col(f"__p{i}.{f}").alias(f"{labels[i].lower()}_{f}") for i in range(n) for f in fields]
-    return left.select(out_key, *flat)
+    return left.select("__kn", "__kv", *payload)
 
 
 def outer_merge(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Sequence[str],
                 null_keys: str = "match", rows_per_task: int = ROWS_PER_TASK,
-                row_id: str | None = None) -> DataFrame:
+                row_id: str | None = None, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Merge ``sources`` (label, DataFrame) in order on ``key``, lazily.
 
     Returns ``key`` then, per source, its ``fields`` prefixed with the lower-case label and
@@ -119,7 +156,7 @@ def outer_merge(sources: Sequence[tuple[str, DataFrame]], key: str, fields: Sequ
     :func:`expand_merge` on the staged table instead, which keeps the plan small.
     """
     keyed = keyed_rows(sources, key, fields, null_keys, row_id)
-    return expand_merge(keyed, [lab for lab, _ in sources], key, fields, rows_per_task)
+    return expand_merge(keyed, [lab for lab, _ in sources], key, fields, rows_per_task, group_limit)
 
 
 def key_multiplicity(sources: Sequence[tuple[str, DataFrame]], key: str) -> DataFrame:

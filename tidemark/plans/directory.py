@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import text
-from tidemark.functions.similarity import name_graph, similarity_score
+from tidemark.functions.similarity import is_similar, name_graph, similarity_score
 from tidemark.operators import consensus
+from tidemark.operators.components import connected_components
 from tidemark.operators.harmonize import (ADDRESS_FIELDS, CANONICAL, FIELDS, KEY, canonical_columns,
                                           harmonize, map_headers)
-from tidemark.operators.merge import ROWS_PER_TASK, expand_merge, key_multiplicity, keyed_rows
+from tidemark.operators.similarity_join import similar_key_pairs
+from tidemark.operators.merge import GROUP_LIMIT, ROWS_PER_TASK, expand_merge, key_multiplicity, keyed_rows
 from tidemark.plans.extract import extract_lines, single_address_table, split_address_table
 from tidemark.session import scratch_path, stage
 from tidemark.sources.csv import write_csv
@@ -63,16 +65,17 @@ def _union(frames) -> DataFrame:
 
 def merged_from(raw: dict[str, DataFrame], order=MERGE_ORDER, fields=FIELDS, null_keys: str = "match",
                 null_tokens: bool = False, pad_keys: bool = False, keep=tuple(CANONICAL),
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Full outer merge of delivered sources in ``order`` on the school code.
 
     The harmonised rows, with a row id and per-key source counts, are staged once in the
-    shared folder; the merge chain then reads that table only.
+    shared folder; the expansion reads that table only.
     """
     srcs = harmonized_from(raw, null_tokens, pad_keys, keep)
     srcs = {lab: df.withColumn("row_id", F.monotonically_increasing_id()) for lab, df in srcs.items()}
     keyed = keyed_rows([(lab, srcs[lab]) for lab in order], KEY, list(fields), null_keys, row_id="row_id")
-    return expand_merge(stage(keyed, "directory_merge"), list(order), KEY, list(fields), rows_per_task)
+    return expand_merge(stage(keyed, "directory_keyed"), list(order), KEY, list(fields), rows_per_task,
+                        group_limit)
 
 
 def merged(spark: SparkSession, tables_dir: str, split_address: bool = True, **kwargs) -> DataFrame:
@@ -108,17 +111,18 @@ PRESETS = {
 
 
 def consolidate_sources(raw: dict[str, DataFrame], preset: Preset,
-                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                        rows_per_task: int = ROWS_PER_TASK, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """The consolidated rows of one preset from delivered sources {label: DataFrame}."""
     if preset.method == "vote":
         m = merged_from(raw, order=preset.candidate_order, fields=["school_name"],
                         null_tokens=preset.null_tokens, pad_keys=True, keep=(KEY, "school_name"),
-                        rows_per_task=rows_per_task)
+                        rows_per_task=rows_per_task, group_limit=group_limit)
         out = consensus.resolve_vote(m, preset.candidate_order)
         names = [f"{s.lower()}_school_name" for s in preset.candidate_order]
         return out.select(KEY, *names, "best_school_name")
 
-    m = merged_from(raw, null_tokens=preset.null_tokens, pad_keys=preset.pad_keys, rows_per_task=rows_per_task)
+    m = merged_from(raw, null_tokens=preset.null_tokens, pad_keys=preset.pad_keys, rows_per_task=rows_per_task,
+                    group_limit=group_limit)
     key_fn = text.expanded_key if preset.expanded_keys else text.basic_key
     m = consensus.with_candidates(m, preset.candidate_order, preset.name_ranks, key_fn=key_fn)
     m = consensus.resolve_graph(m) if preset.method == "graph" else consensus.resolve_greedy(m)
@@ -393,3 +397,38 @@ def name_clusters_connected(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.size(F.array_distinct("g.connected")).alias("cluster_count"))
 
 
+
+
+# ---------------------------------------------------------------- cross-code groups
+
+def cross_code_groups_from(rows: DataFrame) -> DataFrame:
+    """Codes linked to other codes by equal zip and country and similar chosen names.
+
+    ``rows``: consolidated rows with hs_ceeb_code, zip, country and best_school_name.
+    Within a (zip, country) block, codes sharing an expanded key are linked through the
+    smallest of them, and similar keys (exact prefix-filtered similarity join) link their
+    smallest codes; connected components of these links form the groups.
+    """
+    block = ["zip", "country"]
+    r = (rows.select(KEY, *block, text.expanded_key("best_school_name").alias("ekey"))
+         .where(F.col(KEY).isNotNull() & F.col("zip").isNotNull() & F.col("country").isNotNull()
+                & F.col("ekey").isNotNull() & (F.col("ekey") != ""))
+         .distinct())
+    reps = r.groupBy(*block, "ekey").agg(F.min(KEY).alias("rep"))
+    same_key = (r.join(reps, [*block, "ekey"]).select(F.col(KEY).alias("src"), F.col("rep").alias("dst")))
+    pairs = similar_key_pairs(reps.select(*block, "ekey"), block, "ekey", is_similar)
+    ra = reps.select(*block, F.col("ekey").alias("key_a"), F.col("rep").alias("src"))
+    rb = reps.select(*block, F.col("ekey").alias("key_b"), F.col("rep").alias("dst"))
+    similar = pairs.join(ra, [*block, "key_a"]).join(rb, [*block, "key_b"]).select("src", "dst")
+    edges = same_key.unionByName(similar).where(F.col("src") != F.col("dst"))
+    labels = connected_components(edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").select(F.col("node").alias(KEY), F.col("label").alias("group_id"),
+                                              "group_size")
+
+
+def cross_code_school_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of different codes that look like one school (graph-expanded consolidation)."""
+    rows = stage(consolidate_frame(spark, tables_dir, PRESETS["graph_expanded"])
+                 .select(KEY, "zip", "country", "best_school_name"), "cross_code_rows")
+    return cross_code_groups_from(rows)
