@@ -12,8 +12,6 @@ from pyspark.sql import types as T
 
 from tidemark.functions.text import null_tokens_to_null
 
-# Read back empty fields as '' by naming a null marker that real data does not hold.
-_NO_NULL_MARKER = "\u0000\u0001tidemark-null\u0001\u0000"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -25,6 +23,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     (out.write.mode(mode)
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("escapeQuotes", True).option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("lineSep", "\n")
      .csv(path))
     return path
@@ -32,18 +31,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
              null_tokens: bool = False) -> DataFrame:
-    """Read a CSV folder or file with a header, every column as text.
+    """Read a CSV folder or file with a header, every column as text, white space kept.
 
-    With ``null_tokens`` off, nothing becomes null: '' stays ''. With it on, values equal
-    to the common null tokens (and empty fields) become null.
+    With ``null_tokens`` off, nothing becomes null: an empty field reads as ''. With it
+    on, empty fields and values equal to the common null tokens become null.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("multiLine", True).option("inferSchema", False)
-              .option("nullValue", _NO_NULL_MARKER).option("emptyValue", ""))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if columns:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     df = reader.csv(path)
     if null_tokens:
-        df = df.select(*[null_tokens_to_null(c).alias(c) for c in df.columns])
-    return df
+        return df.select(*[null_tokens_to_null(F.col(f"`{c}`")).alias(c) for c in df.columns])
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 

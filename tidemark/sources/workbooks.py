@@ -35,8 +35,9 @@ FORMAT_NAME = "tidemark_xlsx"
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-# Characters XML 1.0 cannot carry; spreadsheets store them as _xHHHH_ escapes.
-_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff\ud800-\udfff]")
+# Characters XML 1.0 cannot carry (and the carriage return, which XML parsers turn into a
+# line feed); spreadsheets store them as _xHHHH_ escapes.
+_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\r\x0e-\x1f\ufffe\uffff\ud800-\udfff]")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 _CONTENT_TYPES = (
