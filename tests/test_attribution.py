@@ -157,3 +157,12 @@ def test_first_touch_is_one_row_per_person_with_null_group(spark):
     assert got == {None: d(2023, 1, 1), 7: d(2024, 1, 1)}
     report = A.attribution_report(t).collect()
     assert sum(r["marketing_contacts"] for r in report) == 1
+
+
+def test_person_audience_report_keeps_counts(spark, sf001):
+    base = A.channel_attribution_report(spark, sf001).agg(F.sum("marketing_contacts"), F.sum("engaged_contacts"))
+    aud = A.attribution_report_person_audience(spark, sf001)
+    totals = aud.agg(F.sum("marketing_contacts"), F.sum("engaged_contacts"))
+    assert tuple(base.first()) == tuple(totals.first())
+    audiences = {r[0] for r in aud.select("audience").distinct().collect()}
+    assert audiences - {None} and all(a is None or a == a.strip().lower() for a in audiences)

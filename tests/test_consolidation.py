@@ -112,3 +112,15 @@ def test_survivorship_mixes_sources(spark):
     assert [(r["city"], r["zip"], r["country"]) for r in ge] == [("Dover", "22222", "NA")]
     g = consolidate_sources(srcs, PRESETS["graph"]).where("hs_ceeb_code = '000010'").collect()
     assert [(r["city"], r["zip"], r["country"]) for r in g] == [("Dover", "22222", "US")]
+
+
+def test_source_field_conflicts_lists_disagreements(spark, monkeypatch):
+    from tidemark.plans import directory as D
+    srcs = sources(spark, s=[("000010", "Oak", "1 Main St", None, "Dover", None, "11111", "US")],
+                   e=[("000010", "Oak", "1 Main St", None, "Dover", None, "22222", "us", "2020")],
+                   c=[("000010", "OAK", "9 Side Rd", None, "Dover", None, "11111", "NA")])
+    monkeypatch.setattr(D, "merged", lambda spark, tables_dir, **kw: D.merged_from(srcs, **kw))
+    got = {(r["field"], tuple(r["values"]), tuple(r["sources"]))
+           for r in D.source_field_conflicts(spark, "unused").collect()}
+    assert got == {("address1", ("1 Main St", "9 Side Rd"), ("S", "E", "C")),
+                   ("zip", ("11111", "22222"), ("S", "E", "C"))}

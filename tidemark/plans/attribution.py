@@ -238,3 +238,18 @@ def approx_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx(lag, 0.5, accuracy).cast("int").alias("p50"),
                  F.percentile_approx(lag, 0.9, accuracy).cast("int").alias("p90")))
+
+
+def attribution_report_person_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel attribution report with the application-generation audience matched on
+    the person alone, so the audience column carries delivered audiences.
+
+    Audiences are compared trimmed and lower-cased (' freshman' and 'FRESHMAN' are one
+    audience); a person with several keeps the alphabetically first, so each emailed
+    person still counts once.
+    """
+    t = MarketingTables.from_dir(spark, tables_dir)
+    aud = t.person_sub_products.withColumn("audience", F.lower(F.trim("audience")))
+    t = MarketingTables(t.person_streams, t.streams, t.marketing_activity, aud)
+    email = enrich_email(first_email_core(email_candidates(t)), t, audience_match=("person_id",))
+    return report_from_detail(person_detail_from(email, first_paper(t)))

@@ -432,3 +432,24 @@ def cross_code_school_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = stage(consolidate_frame(spark, tables_dir, PRESETS["graph_expanded"])
                  .select(KEY, "zip", "country", "best_school_name"), "cross_code_rows")
     return cross_code_groups_from(rows)
+
+
+def source_field_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merged row and address field, the differing non-null values the sources hold.
+
+    Survivorship keeps the first source's value; this lists where that choice hides a
+    disagreement, for review. One row per (merged row, field) with two or more distinct
+    values: hs_ceeb_code, field, the distinct values sorted, and the sources holding them
+    in order S, E, C, P.
+    """
+    m = merged(spark, tables_dir, null_tokens=True)
+    per_field = []
+    for f in ADDRESS_FIELDS:
+        held = F.filter(F.array(*[F.struct(F.lit(s).alias("source"), F.col(f"{s.lower()}_{f}").alias("value"))
+                                  for s in MERGE_ORDER]), lambda x: x["value"].isNotNull())
+        per_field.append(F.struct(F.lit(f).alias("field"), held.alias("held")))
+    rows = m.select(KEY, F.explode(F.array(*per_field)).alias("x")).select(KEY, "x.field", "x.held")
+    values = F.array_sort(F.array_distinct(F.transform("held", lambda x: x["value"])))
+    return (rows.where(F.size(values) >= 2)
+            .select(KEY, "field", values.alias("values"),
+                    F.transform("held", lambda x: x["source"]).alias("sources")))
