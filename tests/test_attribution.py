@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.plans import attribution as A
 from tidemark.streaming import attribution as SA
 
-# The report written the way the original warehouse query ranks rows (row_number over a
-# person window, nulls last), for DuckDB.
+# The report written with window ranking (row_number over a person window, nulls last),
+# the usual warehouse formulation, for DuckDB.
 REPORT_BY_WINDOW_SQL = """
 WITH s AS (SELECT DISTINCT stream_key, product, sub_product, channel_list FROM streams),
 paper_contacted AS (

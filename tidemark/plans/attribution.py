@@ -99,8 +99,7 @@ def enrich_email(core: DataFrame, t: MarketingTables,
 
     The audience side is the person_sub_products rows of the application-generation
     product, matched on ``audience_match``. With the default keys the product of a
-    Cultivate touch never equals 'Apply', so the audience is null, as in the original
-    report; one audience is kept per person so the result stays one row per person.
+    Cultivate touch never equals 'Apply', so the audience is null by construction; one audience is kept per person so the result stays one row per person.
     """
     channels = t.streams.groupBy("stream_key").agg(F.first("channel_list").alias("channel_list"))
     rows = (core.join(channels, "stream_key", "left")

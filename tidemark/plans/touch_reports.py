@@ -153,17 +153,19 @@ def first_touch_any_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_touched_persons(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
     """Persons ranked by touch rows; everyone with rank at most ``top`` (ties included).
 
-    Counting is a partial aggregate; the rank runs over a single ordered partition that
-    only holds the candidates that can still reach the top: a person can rank within
-    ``top`` only if fewer than ``top`` persons have more rows, so only the ``top`` largest
-    distinct counts matter.
+    rank = 1 + persons with strictly more rows, so it depends only on the row count. It is
+    computed on the histogram of counts (one row per distinct count) instead of over the
+    persons, and only counts whose rank is within ``top`` survive - at most ``top`` of
+    them - before the histogram is joined back to the persons. No step orders persons in
+    one partition, however many tie at the cut.
     """
     counts = (_touches(spark, tables_dir).where(F.col("person_id").isNotNull())
               .groupBy("person_id").agg(F.count(F.lit(1)).alias("touch_rows")))
-    cut = counts.orderBy(F.col("touch_rows").desc()).limit(top).agg(F.min("touch_rows").alias("cut"))
-    kept = counts.join(F.broadcast(cut), F.col("touch_rows") >= F.col("cut")).drop("cut")
-    ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col("touch_rows").desc())).cast("int"))
-    return ranked.where(F.col("rank") <= top).select("person_id", "touch_rows", "rank")
+    hist = counts.groupBy("touch_rows").agg(F.count(F.lit(1)).alias("persons"))
+    above = Window.orderBy(F.col("touch_rows").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (hist.withColumn("rank", (F.lit(1) + F.coalesce(F.sum("persons").over(above), F.lit(0))).cast("int"))
+             .where(F.col("rank") <= top).select("touch_rows", "rank"))
+    return counts.join(F.broadcast(ranks), "touch_rows").select("person_id", "touch_rows", "rank")
 
 
 def stream_reach_by_fiscal_year(spark: SparkSession, tables_dir: str) -> DataFrame:

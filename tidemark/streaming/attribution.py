@@ -6,7 +6,7 @@ idempotent and independent of arrival order, so touches that arrive months late,
 loaded before their touch time and reloaded repeats all end in the same state as a batch
 run over the whole table. The report is recomputed from the state after every merge.
 
-Two drivers share this core:
+Two entry points share this core:
 
 * :func:`refresh_attribution` - a batch job run repeatedly; each run reads the touches
   loaded since the previous run's ``loaded_at`` mark.
