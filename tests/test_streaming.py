@@ -64,3 +64,29 @@ def test_extract_ingest_each_file_once(spark, out_dir):
                    ("f2.txt", 1, "000077", "Pine Hall")]
     lines = spark.createDataFrame([("﻿" + line + "\r",)], "value string")
     assert split_address_table(lines).select("school_name").first()[0] == "Oak High"
+
+
+def test_late_touch_rewrites_only_its_bucket(spark, out_dir):
+    from tidemark.plans.attribution import MarketingTables, attribution_report
+    from tidemark.streaming import attribution as SA
+    from tidemark.streaming.versioned import latest_commit
+    d = dt.datetime
+    streams = spark.createDataFrame([(1, "Cultivate", "Inquiry Generation", ["email"])],
+                                    "stream_key bigint, product string, sub_product string, channel_list array<string>")
+    acts = spark.createDataFrame([(10, "Open House")], "marketing_activity_key bigint, event_name string")
+    aud = spark.createDataFrame([], "person_id bigint, audience string, product string, sub_product string")
+    first = [(p, 1, 10, d(2024, 3, 1), 2024, None, d(2024, 3, 2)) for p in range(1, 41)]
+    t = MarketingTables(spark.createDataFrame(first, SCHEMA).drop("loaded_at"), streams, acts, aud)
+    store = f"{out_dir}/store"
+    SA.apply_touches(spark, store, 0, spark.createDataFrame(first, SCHEMA), t, {})
+    # Person 7's earlier touch arrives months late and moves it to fiscal year 2023.
+    late = [(7, 1, 10, d(2023, 5, 1), 2023, None, d(2024, 9, 1))]
+    SA.apply_touches(spark, store, 1, spark.createDataFrame(late, SCHEMA), t, {})
+    commit = latest_commit(spark, store)
+    updated = [b for b, v in commit["state_buckets"].items() if v == 1]
+    assert len(updated) == 1 and len(commit["state_buckets"]) > 1
+    got = {(r["first_contact_fiscal_year"], r["marketing_contacts"]) for r in SA.current_report(spark, store).collect()}
+    assert got == {(2024, 39), (2023, 1)}
+    whole = MarketingTables(spark.createDataFrame(first + late, SCHEMA), streams, acts, aud)
+    want = {(r["first_contact_fiscal_year"], r["marketing_contacts"]) for r in attribution_report(whole).collect()}
+    assert got == want

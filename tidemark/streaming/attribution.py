@@ -1,10 +1,12 @@
 """Incremental channel attribution: a per-person first-touch state that absorbs new touches.
 
-State: one row per (channel, person_id) holding the earliest qualifying touch seen so far.
+State: one row per (channel, person_id) holding the earliest qualifying touch seen so far,
+split into buckets by a hash of the person; a batch rewrites only the buckets it touches.
 Merging new touches is ``earliest_per_group`` over state plus new candidates, which is
 idempotent and independent of arrival order, so touches that arrive months late, touches
 loaded before their touch time and reloaded repeats all end in the same state as a batch
-run over the whole table. The report is recomputed from the state after every merge.
+run over the whole table. Partial reports are recomputed for the touched buckets only, and
+the report is their sum.
 
 Two entry points share this core:
 
@@ -20,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.first_touch import earliest_per_group
-from tidemark.plans.attribution import (MarketingTables, email_candidates, enrich_email,
-                                        first_paper_from_candidates, paper_candidates,
-                                        person_detail_from, report_from_detail)
-from tidemark.streaming.versioned import commit, latest_commit, version_path, write_version
+from tidemark.plans.attribution import (REPORT_KEYS, MarketingTables, email_candidates, enrich_email,
+                                        first_paper_from_candidates, paper_candidates, person_detail_from)
+from tidemark.session import stage
+from tidemark.streaming.versioned import commit, committed_versions, latest_commit
 
 STATE_COLUMNS = ["channel", "person_id", "first_marketing_activity_dt", "first_marketing_activity_fiscal_year",
                  "first_engagement_activity_dt", "stream_key"]
@@ -57,36 +59,77 @@ def paper_rows(state: DataFrame) -> DataFrame:
     return first_paper_from_candidates(state.where(F.col("channel") == "paper"))
 
 
-def report_from_state(state: DataFrame, t: MarketingTables) -> DataFrame:
-    email = enrich_email(state.where(F.col("channel") == "email").drop("channel"), t)
-    return report_from_detail(person_detail_from(email, paper_rows(state)))
+# State and partial reports are split into buckets by a hash of the person, so a batch
+# rewrites only the buckets holding persons it touched. Email and paper rows of a person
+# share a bucket, and persons never span buckets, so the report is the sum of per-bucket
+# partial reports. The bucket count is fixed by a store's first commit; size it so one
+# bucket of state is a comfortable task (state rows / buckets in the millions at most).
+BUCKETS = 16
 
 
-def _previous_state(spark: SparkSession, store: str, before: int | None = None) -> tuple[DataFrame | None, dict | None]:
-    last = latest_commit(spark, store)
-    if last is not None and before is not None and last["version"] >= before:
-        from tidemark.streaming.versioned import committed_versions
-        older = [c for c in committed_versions(spark, store) if c["version"] < before]
-        last = older[-1] if older else None
-    if last is None:
-        return None, None
-    return spark.read.parquet(version_path(store, last["version"], "state")), last
+def person_bucket(col: str = "person_id", buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _manifest(commit: dict | None, kind: str = "state") -> dict[int, int]:
+    return {int(b): int(v) for b, v in ((commit or {}).get(f"{kind}_buckets") or {}).items()}
+
+
+def _bucket_paths(store: str, kind: str, manifest: dict[int, int], only=None) -> list[str]:
+    return [f"{store}/{kind}_v={v:012d}/bucket={b}" for b, v in sorted(manifest.items())
+            if only is None or b in only]
+
+
+def _commit_before(spark: SparkSession, store: str, version: int) -> dict | None:
+    older = [c for c in committed_versions(spark, store) if c["version"] < version]
+    return older[-1] if older else None
+
+
+def _write_buckets(df: DataFrame, store: str, kind: str, version: int) -> None:
+    (df.withColumn("bucket", F.col("b")).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/{kind}_v={version:012d}"))
+
+
+def partial_reports(state: DataFrame, t: MarketingTables, buckets: int = BUCKETS) -> DataFrame:
+    """Report counts per bucket of persons (``b`` plus the report columns)."""
+    email = enrich_email(state.where(F.col("channel") == "email").drop("channel", "b"), t)
+    detail = person_detail_from(email, paper_rows(state.drop("b"))).withColumn("b", person_bucket(buckets=buckets))
+    return (detail.groupBy("b", *REPORT_KEYS)
+            .agg(F.count("person_id").alias("marketing_contacts"),
+                 F.count("first_engagement_activity_dt").alias("engaged_contacts")))
 
 
 def apply_touches(spark: SparkSession, store: str, version: int, touches: DataFrame, t: MarketingTables,
                   info: dict, with_report: bool = True, channels=("email", "paper")) -> dict:
     """Merge ``touches`` into the state committed before ``version`` and commit ``version``.
 
-    Writing the same version again (after a stop) overwrites its outputs, so a replay
-    never double counts.
+    Only the buckets holding persons of the new candidates are read, merged and rewritten;
+    the commit record maps every bucket to the version holding its current data. Writing
+    the same version again (after a stop) overwrites its outputs, so a replay never double
+    counts.
     """
-    prev_state, _ = _previous_state(spark, store, before=version)
-    cands = touch_candidates(t.with_touches(touches), channels)
-    state_path = write_version(merge_state(prev_state, cands), store, version, "state")
-    state = spark.read.parquet(state_path)
-    if with_report:
-        write_version(report_from_state(state, t), store, version, "report")
-    commit(spark, store, version, info)
+    prev = _commit_before(spark, store, version)
+    buckets = int((prev or {}).get("bucket_count", BUCKETS))
+    manifest, reports = _manifest(prev, "state"), _manifest(prev, "report")
+    cands = touch_candidates(t.with_touches(touches), channels).withColumn("b", person_bucket(buckets=buckets))
+    cands = stage(cands, "touch_candidates", f"{store}/_candidates_v={version:012d}")
+    touched = {r[0] for r in cands.select("b").distinct().collect()}
+    if touched:
+        old_paths = _bucket_paths(store, "state", manifest, touched)
+        old = spark.read.parquet(*old_paths).select(*STATE_COLUMNS) if old_paths else None
+        merged = merge_state(old, cands.select(*STATE_COLUMNS)).withColumn("b", person_bucket(buckets=buckets))
+        _write_buckets(merged, store, "state", version)
+        manifest.update({b: version for b in touched})
+        if with_report:
+            state = spark.read.parquet(f"{store}/state_v={version:012d}").drop("bucket")
+            _write_buckets(partial_reports(state, t, buckets), store, "report", version)
+            # Buckets holding only paper persons have no report rows (and never had any:
+            # email persons stay in the state once seen).
+            written = spark.read.parquet(f"{store}/report_v={version:012d}").select("bucket").distinct()
+            reports.update({r[0]: version for r in written.collect()})
+    commit(spark, store, version, {**info, "bucket_count": buckets,
+                                   "state_buckets": {str(b): v for b, v in manifest.items()},
+                                   "report_buckets": {str(b): v for b, v in reports.items()}})
     return info
 
 
@@ -112,21 +155,32 @@ def refresh_attribution(spark: SparkSession, tables_dir: str, store: str, upto=N
     version = (last["version"] + 1) if last is not None else 0
     info = {"mark": mark if mark is not None else (last or {}).get("mark")}
     apply_touches(spark, store, version, touches, t, info)
-    return spark.read.parquet(version_path(store, version, "report"))
+    return current_report(spark, store)
 
 
 def current_report(spark: SparkSession, store: str) -> DataFrame:
+    """The report of the last committed version: the sum of the partial reports."""
     last = latest_commit(spark, store)
     if last is None:
         raise ValueError(f"no committed report under {store}")
-    return spark.read.parquet(version_path(store, last["version"], "report"))
+    paths = _bucket_paths(store, "report", _manifest(last, "report"))
+    if not paths:
+        return spark.createDataFrame([], "b int, marketing_contacts bigint, engaged_contacts bigint").select(
+            F.lit(0).cast("long").alias("marketing_contacts"), F.lit(0).cast("long").alias("engaged_contacts"),
+            *[F.lit(None).alias(k) for k in REPORT_KEYS]).limit(0)
+    parts = spark.read.parquet(*paths)
+    return (parts.groupBy(*REPORT_KEYS)
+            .agg(F.sum("marketing_contacts").cast("long").alias("marketing_contacts"),
+                 F.sum("engaged_contacts").cast("long").alias("engaged_contacts"))
+            .select("marketing_contacts", "engaged_contacts", *REPORT_KEYS))
 
 
 def current_state(spark: SparkSession, store: str) -> DataFrame:
-    last = latest_commit(spark, store)
-    if last is None:
+    """The per-person state of the last committed version."""
+    paths = _bucket_paths(store, "state", _manifest(latest_commit(spark, store), "state"))
+    if not paths:
         raise ValueError(f"no committed state under {store}")
-    return spark.read.parquet(version_path(store, last["version"], "state"))
+    return spark.read.parquet(*paths).select(*STATE_COLUMNS)
 
 
 def start_attribution_stream(touch_stream: DataFrame, t: MarketingTables, store: str, checkpoint: str,
