@@ -67,3 +67,30 @@ def test_header_mapping_drops_unknown_columns(spark):
                    "address2": None, "city": None, "state": "IA", "zip": "50613", "country": "NA"}
     row = harmonize(df, "E", null_tokens=True, pad_keys=True).collect()[0].asDict()
     assert row["country"] is None and row["hs_ceeb_code"] == "001843"
+
+
+def test_extract_lines_numbered_exactly_across_blocks(spark, out_dir):
+    from tidemark.sources.extract import read_extract_lines
+
+    # Invented lines: uneven lengths, blanks, carriage returns and multi-byte characters.
+    big = [("x" * (i % 37)) + ("\r" if i % 11 == 0 else "") + ("é東" if i % 13 == 0 else "")
+           for i in range(4000)]
+    contents = {"big.txt": "\n".join(big) + "\n", "small.txt": "one\n\ntwo", "blank.txt": "\n"}
+    for name, text in contents.items():
+        with open(f"{out_dir}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    expected = set()
+    for name, text in contents.items():
+        parts = text.split("\n")
+        if parts[-1] == "":
+            parts = parts[:-1]
+        expected |= {(name, i + 1, v) for i, v in enumerate(parts)}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_extract_lines(spark, out_dir)
+        assert lines.rdd.getNumPartitions() > 10
+        got = {tuple(r) for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected

@@ -1,10 +1,24 @@
-"""Reading raw extract files as numbered lines of text."""
+"""Reading raw extract files as numbered lines of text.
+
+Files are read as plain text split only on ``\\n``, so a large file is cut into blocks
+that separate tasks read in parallel. Exact line numbers come from a small per-block
+table: one pass counts the lines of every (file, block), a running sum over each file's
+blocks gives the lines before a block, and a narrow join adds that offset to each line's
+position inside its block. The block table has one row per input split, so it is
+broadcast when its measured size allows and joined by shuffle otherwise.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import stage
+
+# Largest block table (rows, one per input split) that is broadcast to the line scan.
+# About 25 MB; at 128 MB splits it covers some 25 TB of text per read.
+MAX_BROADCAST_BLOCKS = 200_000
+
 
 def drop_undecodable(text: Column) -> Column:
     """Remove byte sequences that are not valid UTF-8 from text read without decoding."""
@@ -16,26 +30,40 @@ def file_base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]+)$", 1)
 
 
-def lines_from_files(files: DataFrame, text_col: str = "value", path_col: str = "path") -> DataFrame:
-    """Split whole-file rows into (file_name, line_no, value), line numbers from 1.
+def text_lines(reader, path: str) -> DataFrame:
+    """(path, block_start, value) rows from a batch or stream reader of text files.
 
-    A final newline does not start an extra line. Carriage returns stay in the value, so
-    the record clean-up decides what to do with them.
+    Lines end at ``\\n`` only: carriage returns stay in the value, so the record clean-up
+    decides what to do with them. A final newline does not start an extra line. The text
+    reader drops a byte-order mark at the very start of a file (later ones stay); the record
+    clean-up would drop it anyway.
     """
-    text = drop_undecodable(F.col(text_col))
-    parts = F.split(text, "\n")
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select(file_base_name(F.col(path_col)).alias("file_name"),
-                         F.posexplode(trimmed).alias("pos", "value"))
-            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value"))
+    return (reader.format("text").option("lineSep", "\n").load(path)
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("block_start"), "value"))
 
 
-def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read every extract file under ``path`` as numbered lines.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn (path, block_start, value) rows of a text scan into (file_name, line_no, value).
 
-    Each file is read whole by one task so line numbers are exact; files are read in
-    parallel across tasks.
+    Line numbers start at 1 in every file. Rows of one block are consecutive in one scan
+    task, so a line's position in its block is its row id minus the block's first row id.
     """
-    files = (spark.read.option("wholetext", True).text(path)
-             .select(F.col("value"), F.col("_metadata.file_path").alias("path")))
-    return lines_from_files(files)
+    numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
+    before = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (numbered.groupBy("path", "block_start")
+              .agg(F.count(F.lit(1)).alias("block_lines"), F.min("row_id").alias("first_row_id"))
+              .select("path", "block_start", "first_row_id",
+                      F.coalesce(F.sum("block_lines").over(before), F.lit(0)).alias("lines_before")))
+    blocks = stage(blocks, "extract_line_blocks")
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    line_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1
+    return (numbered.join(blocks, ["path", "block_start"])
+            .select(file_base_name(F.col("path")).alias("file_name"), line_no.cast("long").alias("line_no"),
+                    drop_undecodable(F.col("value")).alias("value")))
+
+
+def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read every extract file under ``path`` as numbered lines, large files split across tasks."""
+    return number_lines(text_lines(spark.read, path))

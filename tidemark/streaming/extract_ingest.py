@@ -1,7 +1,7 @@
 """Ingest extract files as they arrive in a folder, each file exactly once.
 
-The file source records which files each micro-batch took in its checkpoint; every file is
-read whole (so line numbers are exact) and parsed like the batch ingestion. Output of a
+The file source records which files each micro-batch took in its checkpoint; files are read
+as lines split across tasks, numbered exactly per file, and parsed like the batch ingestion. Output of a
 micro-batch goes to its own ``batch=<id>`` folder with overwrite, so replaying a batch
 after a restart rewrites instead of appending twice.
 """
@@ -9,25 +9,21 @@ after a restart rewrites instead of appending twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.operators.fixed_width import SPLIT_ADDRESS_COLUMNS, parse_records
-from tidemark.sources.extract import lines_from_files
+from tidemark.sources.extract import number_lines, text_lines
 
 TARGET_COLUMNS = ["file_name", "line_no", *SPLIT_ADDRESS_COLUMNS]
 
 
 def extract_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of (path, value) rows, one row per whole file arriving in ``folder``."""
-    schema = T.StructType([T.StructField("value", T.StringType())])
-    return (spark.readStream.format("text").schema(schema).option("wholetext", True)
-            .option("maxFilesPerTrigger", files_per_batch).load(folder)
-            .select("value", F.col("_metadata.file_path").alias("path")))
+    """A stream of (path, block_start, value) line rows of the files arriving in ``folder``."""
+    return text_lines(spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch),
+                      folder)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    lines = lines_from_files(files)
+def parse_files(file_lines: DataFrame) -> DataFrame:
+    lines = number_lines(file_lines)
     return parse_records(lines, split_address=True, keep=("file_name", "line_no")).select(*TARGET_COLUMNS)
 
 
