@@ -45,6 +45,22 @@ def test_daily_counts_exactly_once_across_restarts(spark, out_dir):
     assert got == {(dt.date(2024, 1, 1), 5): (5, 2), (dt.date(2023, 12, 31), None): (1, 1)}
 
 
+def test_daily_counts_batch_rewrites_only_its_date_buckets(spark, out_dir):
+    from tidemark.streaming.versioned import latest_commit
+    d = dt.datetime
+    store = f"{out_dir}/store"
+    days = [(i, 5, 1, d(2024, 1, 1 + i), 2024, None, d(2024, 2, 1)) for i in range(20)]
+    DC.apply_batch(spark, store, 0, spark.createDataFrame(days, SCHEMA))
+    before = latest_commit(spark, store)["buckets"]
+    late = [(99, 5, 1, d(2024, 1, 3, 12), 2024, None, d(2024, 3, 1))]
+    DC.apply_batch(spark, store, 1, spark.createDataFrame(late, SCHEMA))
+    after = latest_commit(spark, store)["buckets"]
+    changed = {b for b, v in after.items() if v == 1}
+    assert len(changed) == 1 and set(after) == set(before)
+    got = {r[0]: (r[2], r[3]) for r in DC.current_counts(spark, store).collect()}
+    assert len(got) == 20 and got[dt.date(2024, 1, 3)] == (2, 2) and got[dt.date(2024, 1, 4)] == (1, 1)
+
+
 def test_extract_ingest_each_file_once(spark, out_dir):
     watch, target, ckpt = f"{out_dir}/in", f"{out_dir}/target", f"{out_dir}/ckpt"
     os.makedirs(watch)

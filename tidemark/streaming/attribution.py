@@ -86,7 +86,9 @@ def _commit_before(spark: SparkSession, store: str, version: int) -> dict | None
 
 
 def _write_buckets(df: DataFrame, store: str, kind: str, version: int) -> None:
-    (df.withColumn("bucket", F.col("b")).repartition("bucket")
+    # No repartition by bucket: each task writes its rows of every bucket, so the write
+    # keeps the parallelism of the merge rather than one task per bucket.
+    (df.withColumn("bucket", F.col("b"))
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/{kind}_v={version:012d}"))
 
 

@@ -1,9 +1,13 @@
 """Touches and distinct persons per campaign and touch date, kept current from a stream.
 
 State: one row per (touch_date, stream_key, person_id) with its row count. Each
-micro-batch is pre-aggregated to that grain, added to the previous state version, and
-committed as a new version; the result is a cheap aggregate of the state. Because the
+micro-batch is pre-aggregated to that grain and added to the previous state. Because the
 state keeps persons per group, late rows update old dates exactly.
+
+State and counts are split into buckets by a hash of the touch date. A date never spans
+buckets, so the counts of a bucket depend on that bucket's state alone: a batch reads,
+merges and rewrites only the buckets of the dates it holds (usually a few recent days),
+and the commit record maps every bucket to the version holding its current data.
 """
 
 from __future__ import annotations
@@ -11,7 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.streaming.versioned import commit, committed_versions, version_path, write_version
+from tidemark.session import stage
+from tidemark.streaming.versioned import commit, committed_versions, latest_commit
+
+# Fixed by a store's first commit. A batch rewrites the buckets of its dates, so more
+# buckets means less rewritten per batch; size one bucket of state to a comfortable write.
+BUCKETS = 64
+
+COUNT_COLUMNS = ["touch_date", "stream_key", "touch_rows", "persons"]
 
 
 def touch_grain(touches: DataFrame) -> DataFrame:
@@ -30,18 +41,55 @@ def counts_from_state(state: DataFrame) -> DataFrame:
             .agg(F.sum("rows").cast("long").alias("touch_rows"), F.count("person_id").alias("persons")))
 
 
+def date_bucket(buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col("touch_date")), F.lit(buckets)).cast("int")
+
+
+def _paths(store: str, kind: str, manifest: dict[int, int], only=None) -> list[str]:
+    return [f"{store}/{kind}_v={v:012d}/bucket={b}" for b, v in sorted(manifest.items())
+            if only is None or b in only]
+
+
+def _write(df: DataFrame, store: str, kind: str, version: int, buckets: int) -> None:
+    # No repartition by bucket: every task writes its rows of each bucket, so the write
+    # keeps the parallelism of the merge instead of one task per bucket.
+    df.withColumn("bucket", date_bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{store}/{kind}_v={version:012d}")
+
+
 def apply_batch(spark: SparkSession, store: str, version: int, touches: DataFrame) -> None:
+    """Add ``touches`` to the state committed before ``version`` and commit ``version``.
+
+    Writing the same version again (a replayed micro-batch) overwrites its outputs, so a
+    replay never double counts.
+    """
     older = [c for c in committed_versions(spark, store) if c["version"] < version]
-    prev = spark.read.parquet(version_path(store, older[-1]["version"], "state")) if older else None
-    write_version(merge_counts(prev, touch_grain(touches)), store, version, "state")
-    commit(spark, store, version, {"batch_id": version})
+    prev = older[-1] if older else {}
+    buckets = int(prev.get("bucket_count", BUCKETS))
+    manifest = {int(b): int(v) for b, v in (prev.get("buckets") or {}).items()}
+    grain = stage(touch_grain(touches).withColumn("b", date_bucket(buckets)), "daily_counts_batch",
+                  f"{store}/_batch_v={version:012d}")
+    touched = {r[0] for r in grain.select("b").distinct().collect()}
+    if touched:
+        old_paths = _paths(store, "state", manifest, touched)
+        old = spark.read.parquet(*old_paths).drop("bucket") if old_paths else None
+        _write(merge_counts(old, grain.drop("b")), store, "state", version, buckets)
+        state = spark.read.parquet(f"{store}/state_v={version:012d}").drop("bucket")
+        _write(counts_from_state(state), store, "counts", version, buckets)
+        manifest.update({b: version for b in touched})
+    commit(spark, store, version, {"batch_id": version, "bucket_count": buckets,
+                                   "buckets": {str(b): v for b, v in manifest.items()}})
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:
-    versions = committed_versions(spark, store)
-    if not versions:
+    """Counts of the last committed version: the union of the current count buckets."""
+    last = latest_commit(spark, store)
+    if last is None:
         raise ValueError(f"no committed counts under {store}")
-    return counts_from_state(spark.read.parquet(version_path(store, versions[-1]["version"], "state")))
+    paths = _paths(store, "counts", {int(b): int(v) for b, v in (last.get("buckets") or {}).items()})
+    if not paths:
+        return spark.createDataFrame([], "touch_date date, stream_key bigint, touch_rows bigint, persons bigint")
+    return spark.read.parquet(*paths).select(*COUNT_COLUMNS)
 
 
 def start_daily_counts_stream(touch_stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None):
