@@ -138,6 +138,39 @@ def late_touch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max(F.when(late, F.floor(delay / F.lit(86_400 * 1_000_000)))).cast("int").alias("max_late_days")))
 
 
+
+def load_gap_runs(touches: DataFrame) -> DataFrame:
+    """Runs of UTC load days with no rows, per campaign, between its first and last load day.
+
+    Rows are first reduced to one per (campaign, load day) with map-side partial
+    aggregation, so everything after the scan is bounded by campaigns times calendar days,
+    not by touch volume; the hot campaign and the seed person add nothing beyond their days.
+    The calendar per campaign comes from ``sequence`` over its own load-day span; missing
+    days are those with no row (anti join), and consecutive missing days are folded into
+    one run by the day-minus-rank trick.
+    """
+    loaded_utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros("loaded_at"),
+                                      F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    days = (touches.where(F.col("stream_key").isNotNull() & F.col("loaded_at").isNotNull())
+            .select("stream_key", F.to_date(loaded_utc_wall).alias("load_day"))
+            .groupBy("stream_key", "load_day").agg(F.count(F.lit(1)).alias("rows")))
+    calendar = (days.groupBy("stream_key")
+                .agg(F.min("load_day").alias("first_day"), F.max("load_day").alias("last_day"))
+                .select("stream_key", F.explode(F.sequence("first_day", "last_day")).alias("load_day")))
+    missing = calendar.join(days, ["stream_key", "load_day"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("stream_key").orderBy("load_day"))
+    return (missing.withColumn("run", F.date_sub("load_day", rank))
+            .groupBy("stream_key", "run")
+            .agg(F.min("load_day").alias("gap_start"), F.max("load_day").alias("gap_end"),
+                 F.count(F.lit(1)).alias("gap_days"))
+            .select("stream_key", "gap_start", "gap_end", "gap_days"))
+
+
+def touch_load_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign: runs of load days without any touch row, to spot missed deliveries."""
+    return load_gap_runs(_touches(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- per person
 
 def first_touch_any_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
