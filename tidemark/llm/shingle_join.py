@@ -6,8 +6,9 @@ shingles are common use more of them and have to share correspondingly more (ada
 Only pairs that pass are compared in full.
 
 Documents with equal sets form a class and take part once. In a group of classes that share a
-shingle, each is first compared with one of the group only; what that links needs no further pair, so
-the work for a large group of near copies grows with its size. Pairs still apart are then all compared.
+shingle, each is first compared with a few leads of the group only, in two turns with different leads.
+What that connects needs no further pair, so the work for a large group of near copies grows with its
+size. Pairs still apart after that are all compared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -33,6 +34,7 @@ _CHUNK_BYTES = 8 << 20
 _COMMON_SHARE = 0.005    # of the documents of a chunk, from which a shingle is reported as common
 _COMMON_SHINGLES = 200_000
 _MOST_SHARED = 4
+_TURNS, _LEADS = 2, 4
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -89,7 +91,10 @@ class _Order:
 
 
 def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
-    """(token, class, n, share, first): prefix shingles that several classes have; first: one of these."""
+    """(token, class, info): prefix shingles that several classes have.
+
+    ``info`` holds the size of the class's set, and in its last three bits how many it must share.
+    """
     order = docs.sparkSession.sparkContext.broadcast(order)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,24 +126,27 @@ def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
         token, own, info = (table[c].combine_chunks().flatten().to_numpy() for c in ("token", "class", "info"))
         by = np.lexsort([own, token])
         by = by[np.concatenate([[True], (np.diff(token[by]) != 0) | (np.diff(own[by]) != 0)])]
-        _, start, group, size = np.unique(token[by], return_index=True, return_inverse=True, return_counts=True)
-        shared = size[group] > 1
-        first = by[start[group[shared]]]
-        by = by[shared]
-        return pa.table({"token": token[by], "class": own[by], "info": info[by].astype(np.int64),
-                         "first": own[first], "first_info": info[first].astype(np.int64)})
+        _, group, size = np.unique(token[by], return_inverse=True, return_counts=True)
+        by = by[size[group] > 1]
+        return pa.table({"token": token[by], "class": own[by], "info": info[by].astype(np.int64)})
 
     return (docs.select("text").mapInArrow(split, "bucket int, token array<long>, class array<long>, info array<int>")
-            .groupBy("bucket").applyInArrow(meet, "token long, class long, info long, first long, first_info long"))
+            .groupBy("bucket").applyInArrow(meet, "token long, class long, info long"))
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share enough prefix shingles and whose sizes allow the similarity."""
+    """Pairs (a, b) that may be similar by their sizes and by how many prefix shingles they share.
+
+    Of two prefixes, all shared shingles up to the end of the earlier one lie in both, so the overlap is
+    at most the number shared in them plus what follows that end.
+    """
     size = [F.shiftright(c, 3) for c in ("a_info", "b_info")]
-    need = F.least(*(F.col(c).bitwiseAND(7) for c in ("a_info", "b_info")))
-    return (pairs.where(F.least(*size) * 100 >= F.greatest(*size) * LEAST_PERCENT)
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.first(need).alias("need"))
-            .where("shared >= need").select("a", "b", "shared"))
+    after = [F.ceil(n * LEAST_PERCENT / 100) - F.col(c).bitwiseAND(7)
+             for n, c in zip(size, ("a_info", "b_info"), strict=True)]
+    overlap = F.ceil((size[0] + size[1]) * LEAST_PERCENT / (100 + LEAST_PERCENT))
+    return (pairs.where(_sizes_fit(*size))
+            .groupBy("a", "b", (overlap - F.greatest(*after)).alias("need")).agg(F.count(F.lit(1)).alias("shared"))
+            .where("shared >= need").select("a", "b"))
 
 
 @lru_cache(maxsize=64)
@@ -158,19 +166,76 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
 _similar.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit map of a set, with four to eight bits for each shingle."""
+    bits = np.zeros(1 << (4 * len(shingles)).bit_length(), bool)
+    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _may_be_similar(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+    """False where the bit maps alone show that two sets differ too much.
+
+    A bit set on one side only stands for at least one shingle that the other side lacks.
+    """
+    out = []
+    for x, y, n, m in zip(a, b, n_a.to_pylist(), n_b.to_pylist(), strict=True):
+        x, y = (np.frombuffer(v.as_py(), np.uint8) for v in (x, y))
+        while len(x) != len(y):  # halve the larger map
+            x, y = (v if len(v) < max(len(x), len(y)) else v[:len(v) // 2] | v[len(v) // 2:] for v in (x, y))
+        both = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+        out.append(100 * both >= LEAST_PERCENT * (n + m - both))
+    return pa.array(out, pa.bool_())
+
+
+_may_be_similar.__annotations__ = dict.fromkeys(["a", "b", "n_a", "n_b", "return"], pa.Array)
+
+
 def _pack(text: pa.Array) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=3).compress
-    return pa.array([compress(t.as_py().encode()) for t in text], pa.binary())
+    compress, rows = zstandard.ZstdCompressor(level=3).compress, []
+    for value in text:
+        shingles = shingle_set(value.as_py())
+        rows.append({"n": len(shingles), "sketch": _sketch(shingles), "packed": compress(value.as_py().encode())})
+    return pa.array(rows, pa.struct([("n", pa.int64()), ("sketch", pa.binary()), ("packed", pa.binary())]))
 
 
 _pack.__annotations__ = {"text": pa.Array, "return": pa.Array}
 
 
+def _with_sides(pairs: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("class").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough, counted exactly."""
-    with_a = pairs.join(texts.select(F.col("class").alias("a"), F.col("packed").alias("packed_a")), "a")
-    both = with_a.join(texts.select(F.col("class").alias("b"), F.col("packed").alias("packed_b")), "b")
-    return both.where(F.arrow_udf(_similar, "boolean")("packed_a", "packed_b")).select("a", "b")
+    """The pairs whose sets are similar enough, counted exactly where bit maps leave that open."""
+    may = F.arrow_udf(_may_be_similar, "boolean")("sketch_a", "sketch_b", "n_a", "n_b")
+    near = stage(_with_sides(pairs, texts, ["sketch", "n"]).where(may).select("a", "b"), "shingle-join")
+    same = F.arrow_udf(_similar, "boolean")("packed_a", "packed_b")
+    return _with_sides(near, texts, ["packed"]).where(same).select("a", "b")
+
+
+def _sizes_fit(x: Column, y: Column) -> Column:
+    return F.least(x, y) * 100 >= F.greatest(x, y) * LEAST_PERCENT
+
+
+def _nearest_leads(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of classes with leads: the ones that share the largest part of the prefix shingles with them.
+
+    Each shingle's group has a few leads in each turn, picked by different hashes, and a class gets one pair
+    for each hash. Classes of the lead's part have none.
+    """
+    size = F.shiftright("info", 3)
+    leads = [F.min(F.struct(F.xxhash64("class", F.lit(turn), F.lit(k)).alias("rank"), F.col("class").alias("a"),
+                            F.col("part").alias("a_part"), size.alias("a_size"))) for k in range(_LEADS)]
+    leads = placed.groupBy("token").agg(F.array(*leads).alias("leads"))
+    pairs = placed.join(leads, "token").select("class", "part", size.alias("size"), F.posexplode("leads").alias("k", "lead")) \
+        .select("class", "part", "size", "k", "lead.*")
+    return (pairs.where((F.col("part") != F.col("a_part")) & _sizes_fit(F.col("size"), F.col("a_size")))
+            .groupBy(F.col("class").alias("b"), "k", "a", (F.col("size") + F.col("a_size")).alias("sizes"))
+            .agg(F.count(F.lit(1)).alias("n")).groupBy("b", "k")
+            .agg(F.max_by("a", F.struct(F.col("n") / F.col("sizes"), F.col("a"))).alias("a")).select("a", "b").distinct())
 
 
 def _bounded(table: DataFrame) -> DataFrame:
@@ -200,26 +265,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     needed = known.join(shared.select(F.col("class").alias("key")).distinct(), "key", "left_semi")
     needed = stage(needed.groupBy(F.col("key").alias("class")).agg(F.min("row").alias("row")), "shingle-join")
     texts = docs.select("row", "text").join(_bounded(needed), "row").dropDuplicates(["class"])
-    texts = stage(texts.select("class", F.arrow_udf(_pack, "binary")("text").alias("packed")), "shingle-join")
-
-    stars = _candidates(shared.where(F.col("class") != F.col("first"))
-                        .select(F.col("first").alias("a"), F.col("class").alias("b"),
-                                F.col("first_info").alias("a_info"), F.col("info").alias("b_info")))
-    nearest = stars.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
-    links = stage(_verified(nearest, texts), "shingle-join")
-    parts = connected_components(links, "a", "b")
-
-    # Classes that share a shingle but are not connected yet: all their pairs.
-    placed = shared.join(_bounded(parts), F.col("class") == F.col("node"), "left").select(
-        "token", "class", "info", F.coalesce("label", "class").alias("part"))
-    placed = stage(placed, "shingle-join")
+    pack = F.arrow_udf(_pack, "struct<n:long,sketch:binary,packed:binary>")
+    texts = stage(texts.select("class", pack("text").alias("t")).select("class", "t.*"), "shingle-join")
+
+    links, placed = None, shared.withColumn("part", F.col("class"))
+    for turn in range(_TURNS):
+        new = stage(_verified(_nearest_leads(placed, turn), texts), "shingle-join")
+        links = new if links is None else links.union(new)
+        parts = _bounded(connected_components(links, "a", "b"))
+        placed = stage(shared.join(parts, F.col("class") == F.col("node"), "left").select(
+            "token", "class", "info", F.coalesce("label", "class").alias("part")), "shingle-join")
+
+    # Classes that share a shingle but are still apart: all their pairs.
     open_tokens = (placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                    .where("low != high").select("token"))
     apart = placed.join(open_tokens, "token", "left_semi")
     x, y = (apart.select("token", F.col("class").alias(c), F.col("info").alias(f"{c}_info"),
                          F.col("part").alias(f"{c}_part")) for c in "ab")
     rest = _candidates(x.join(y, "token").where("a < b and a_part != b_part"))
-    more = stage(_verified(rest.select("a", "b"), texts), "shingle-join")
+    more = stage(_verified(rest, texts), "shingle-join")
     parts = connected_components(links.union(more), "a", "b")
 
     labelled = stage(known.join(_bounded(parts), F.col("key") == F.col("node"), "left").select(
