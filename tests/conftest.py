@@ -14,8 +14,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tidemark-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-test-ckpt-"))
     yield session
 
 

@@ -2,50 +2,50 @@
 and hand-built edge cases (parent events, orphans, null times, shared touches)."""
 
 import datetime as dt
+from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import attribution as A
 from tidemark.streaming import attribution as SA
 
-# The report written with window ranking (row_number over a person window, nulls last),
-# the usual warehouse formulation, for DuckDB.
-REPORT_BY_WINDOW_SQL = """
-WITH s AS (SELECT DISTINCT stream_key, product, sub_product, channel_list FROM streams),
-paper_contacted AS (
-  SELECT ps.person_id, ps.first_marketing_activity_fiscal_year AS first_papersent_fiscal_year,
-         ps.first_marketing_activity_dt AS first_papersent_dt, s.product, s.sub_product
-  FROM person_streams ps JOIN s ON ps.stream_key = s.stream_key
-  JOIN marketing_activity ma ON ps.first_marketing_activity_key = ma.marketing_activity_key
-  WHERE s.product = 'Cultivate' AND s.sub_product = 'Inquiry Generation' AND list_contains(s.channel_list, 'paper')
-  QUALIFY row_number() OVER (PARTITION BY ps.person_id ORDER BY ps.first_marketing_activity_dt NULLS LAST) = 1),
-contacted AS (
-  SELECT ps.person_id, ps.first_marketing_activity_fiscal_year AS first_contact_fiscal_year, a.audience,
-         ps.first_engagement_activity_dt, ps.first_marketing_activity_dt,
-         s.sub_product AS marketing_sub_product, s.product AS marketing_product,
-         CAST(year(ps.first_engagement_activity_dt)
-              + CASE WHEN month(ps.first_engagement_activity_dt) > 6 THEN 1 ELSE 0 END AS INTEGER) AS engaged_fiscal_year
-  FROM person_streams ps JOIN s ON ps.stream_key = s.stream_key
-  JOIN marketing_activity ma ON ps.first_marketing_activity_key = ma.marketing_activity_key
-  LEFT JOIN (SELECT person_id, audience, product, sub_product FROM person_sub_products
-             WHERE product = 'Apply' AND sub_product = 'Application Generation') a
-    ON ps.person_id = a.person_id AND s.product = a.product AND s.sub_product = a.sub_product
-  WHERE s.product = 'Cultivate' AND s.sub_product = 'Inquiry Generation' AND list_contains(s.channel_list, 'email')
-    AND (ma.event_name NOT ILIKE '%parent%' OR ma.event_name IS NULL)
-  QUALIFY row_number() OVER (PARTITION BY ps.person_id ORDER BY ps.first_marketing_activity_dt NULLS LAST) = 1)
-SELECT count(c.person_id) AS marketing_contacts, count(c.first_engagement_activity_dt) AS engaged_contacts,
-  c.first_contact_fiscal_year, p.first_papersent_fiscal_year, c.engaged_fiscal_year, c.audience,
-  c.marketing_sub_product, c.marketing_product,
-  CAST(datediff('day', CAST(c.first_marketing_activity_dt AS DATE), CAST(p.first_papersent_dt AS DATE)) AS INTEGER)
-    AS date_diff_marketing_paper,
-  CAST(datediff('day', CAST(p.first_papersent_dt AS DATE), CAST(c.first_engagement_activity_dt AS DATE)) AS INTEGER)
-    AS date_diff_paper_engaged
-FROM contacted c LEFT JOIN paper_contacted p
-  ON c.person_id = p.person_id AND c.marketing_product = p.product AND c.marketing_sub_product = p.sub_product
-GROUP BY ALL
-"""
+
+def _fiscal_year(time):
+    return time and time.year + (time.month > 6)
+
+
+def _days(start, end):
+    return (end.date() - start.date()).days if start and end else None
+
+
+def expected_report(tables):
+    """The report rows, worked out touch by touch in plain Python."""
+    channels, events = {}, {a.marketing_activity_key: a.event_name or "" for a in tables["marketing_activity"]}
+    for c in tables["streams"]:
+        if (c.product, c.sub_product) == ("Cultivate", "Inquiry Generation"):
+            channels[c.stream_key] = set(c.channel_list or ())
+    first = {"email": {}, "paper": {}}
+    for touch in tables["person_streams"]:
+        event = events.get(touch.first_marketing_activity_key)
+        for channel in channels.get(touch.stream_key, set()) & first.keys():
+            if event is None or channel == "email" and "parent" in event.lower():
+                continue
+            best = first[channel].get(touch.person_id)
+            if best is None or touch.first_marketing_activity_dt < best.first_marketing_activity_dt:
+                first[channel][touch.person_id] = touch
+    contacts, engaged = Counter(), Counter()
+    for person, email in first["email"].items():
+        paper = first["paper"].get(person) if person is not None else None
+        sent = paper and paper.first_marketing_activity_dt
+        reply = email.first_engagement_activity_dt
+        # No audience has both the campaign's product and the application product, so it is null.
+        group = (email.first_marketing_activity_fiscal_year, paper and paper.first_marketing_activity_fiscal_year,
+                 _fiscal_year(reply), None, "Inquiry Generation", "Cultivate",
+                 _days(email.first_marketing_activity_dt, sent), _days(sent, reply))
+        contacts[group] += person is not None
+        engaged[group] += person is not None and reply is not None
+    return [(n, engaged[group], *group) for group, n in contacts.items()]
 
 
 @pytest.fixture(scope="module")
@@ -70,11 +70,9 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=_order)
 
 
-def test_report_equals_window_ranking_sql(spark, tie_free_dir):
-    con = duckdb.connect()
-    for t in ("person_streams", "streams", "marketing_activity", "person_sub_products"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tie_free_dir}/{t}.parquet/*.parquet')")
-    want = [tuple(r) for r in con.sql(REPORT_BY_WINDOW_SQL).fetchall()]
+def test_report_equals_a_pass_over_the_touches(spark, tie_free_dir):
+    names = ("person_streams", "streams", "marketing_activity")
+    want = expected_report({t: spark.read.parquet(f"{tie_free_dir}/{t}.parquet").collect() for t in names})
     got = rows(A.channel_attribution_report(spark, tie_free_dir))
     assert sorted(got, key=_order) == sorted(want, key=_order)
 

@@ -94,3 +94,31 @@ def test_extract_lines_numbered_exactly_across_blocks(spark, out_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected
+
+
+def test_lines_keep_their_numbers_when_splits_change(spark, tmp_path):
+    """Files are cut elsewhere between planning and reading; names with blanks survive."""
+    from tidemark.sources.extract import read_extract_lines
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "a b+c é.txt").write_text("".join(f"line {i}\n" for i in range(20_000)))
+    lines = read_extract_lines(spark, str(folder))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+        got = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == 20_000
+    assert all(r.value == f"line {r.line_no - 1}" and r.file_name == "a b+c é.txt" for r in got)
+
+
+def test_csv_fields_with_a_hash_are_bare(spark, tmp_path):
+    from tidemark.sources.csv import write_csv
+    write_csv(spark.createDataFrame([("#x", "y")], "a string, b string"), str(tmp_path / "out"))
+    assert "a,b\n#x,y\n" in [p.read_text() for p in (tmp_path / "out").glob("part-*")]
+
+
+def test_workbook_escapes_next_to_each_other():
+    from tidemark.sources import workbooks
+    assert workbooks._decode(workbooks._encode("_x0041_x0042_")) == "_x0041_x0042_"

@@ -140,7 +140,7 @@ def display_name(col: Column | str, mapping: dict[str, str]) -> Column:
     """Display form: upper case, expand whole words, collapse spaces, title case."""
     s = F.upper(strip(col))
     for short, full in mapping.items():
-        s = F.regexp_replace(s, rf"(?U)(?<![\w]){short}(?![\w])", full)
+        s = F.regexp_replace(s, rf"(?<![\p{{L}}\p{{N}}_]){short}(?![\p{{L}}\p{{N}}_])", full)
     s = strip(F.regexp_replace(s, _WS_RUN_RE, " "))
     return title(s)
 

@@ -217,7 +217,8 @@ def paper_only_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons with a first paper touch and no qualifying email, by paper fiscal year."""
     t = MarketingTables.from_dir(spark, tables_dir)
     paper = first_paper(t).where(F.col("person_id").isNotNull())
-    emailed = email_candidates(t).select("person_id").where(F.col("person_id").isNotNull())
+    # Distinct before the join, so a person with very many touches is one row there.
+    emailed = email_candidates(t).select("person_id").where(F.col("person_id").isNotNull()).distinct()
     return (paper.join(emailed, "person_id", "left_anti")
             .groupBy(fiscal_year("first_papersent_dt").alias("fiscal_year"))
             .agg(F.count(F.lit(1)).alias("paper_only_persons")))

@@ -362,7 +362,7 @@ def name_similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                   lambda k: k != "")))
     pairs = (m.select(keys.alias("k")).where(F.size("k") >= 2)
              .select(F.explode(F.flatten(F.transform(F.col("k"), lambda a, i: F.transform(
-                 F.slice(F.col("k"), i + 2, 64), lambda b: F.struct(a.alias("key_a"), b.alias("key_b")))))).alias("p"))
+                 F.slice(F.col("k"), i + 2, F.size("k")), lambda b: F.struct(a.alias("key_a"), b.alias("key_b")))))).alias("p"))
              .select("p.*").distinct())
     return pairs.withColumn("score", similarity_score(F.col("key_a"), F.col("key_b")))
 

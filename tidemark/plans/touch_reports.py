@@ -17,7 +17,7 @@ from tidemark.plans.attribution import MarketingTables, email_candidates
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
-CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def _touches(spark, tables_dir):
@@ -215,15 +215,15 @@ def stream_reach_by_fiscal_year(spark: SparkSession, tables_dir: str) -> DataFra
                  F.count(F.when(F.col("engaged"), F.col("person_id"))).alias("engaged_persons")))
 
 
-def approx_distinct_persons_by_stream_fy(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct persons per campaign and fiscal year.
+def approx_distinct_persons_by_stream_fy(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct persons per campaign and fiscal year.
 
     The sketch is merged on the map side, so the cost per group stays constant however
-    many touches a group holds; ``rsd`` 0.01 keeps estimates well inside a 5% error.
+    many touches a group holds; a sketch of 2**14 registers keeps estimates inside a 5% error.
     """
     t = _touches(spark, tables_dir)
     return (t.groupBy("stream_key", fiscal_year("first_marketing_activity_dt").alias("fiscal_year"))
-            .agg(F.approx_count_distinct("person_id", rsd).cast("double").alias("est_persons")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_k)).cast("double").alias("est_persons")))
 
 
 def first_touch_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("escapeQuotes", True).option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("comment", "\u0001")  # otherwise the writer quotes fields that start with #
      .option("lineSep", "\n")
      .csv(path))
     return path

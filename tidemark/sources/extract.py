@@ -1,11 +1,9 @@
 """Reading raw extract files as numbered lines of text.
 
 Files are read as plain text split only on ``\\n``, so a large file is cut into blocks
-that separate tasks read in parallel. Exact line numbers come from a small per-block
-table: one pass counts the lines of every (file, block), a running sum over each file's
-blocks gives the lines before a block, and a narrow join adds that offset to each line's
-position inside its block. The block table has one row per input split, so it is
-broadcast when its measured size allows and joined by shuffle otherwise.
+that separate tasks read in parallel. The lines are written once with their block and a row
+id. From that copy, a running sum over each file's blocks gives the lines before a block,
+which a join adds to each line's position inside its block.
 """
 
 from __future__ import annotations
@@ -15,10 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.session import stage
 
-# Largest block table (rows, one per input split) that is broadcast to the line scan.
-# About 25 MB; at 128 MB splits it covers some 25 TB of text per read.
-MAX_BROADCAST_BLOCKS = 200_000
-
 
 def drop_undecodable(text: Column) -> Column:
     """Remove byte sequences that are not valid UTF-8 from text read without decoding."""
@@ -27,7 +21,8 @@ def drop_undecodable(text: Column) -> Column:
 
 
 def file_base_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]+)$", 1)
+    """File name of a path as the scan reports it, that is with special characters encoded."""
+    return F.url_decode(F.replace(F.regexp_extract(path, r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
 
 
 def text_lines(reader, path: str) -> DataFrame:
@@ -49,15 +44,13 @@ def number_lines(lines: DataFrame) -> DataFrame:
     Line numbers start at 1 in every file. Rows of one block are consecutive in one scan
     task, so a line's position in its block is its row id minus the block's first row id.
     """
-    numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
+    # Written once: a second scan of the files could split them at other places.
+    numbered = stage(lines.withColumn("row_id", F.monotonically_increasing_id()), "extract_lines")
     before = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (numbered.groupBy("path", "block_start")
               .agg(F.count(F.lit(1)).alias("block_lines"), F.min("row_id").alias("first_row_id"))
               .select("path", "block_start", "first_row_id",
                       F.coalesce(F.sum("block_lines").over(before), F.lit(0)).alias("lines_before")))
-    blocks = stage(blocks, "extract_line_blocks")
-    if blocks.count() <= MAX_BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
     line_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1
     return (numbered.join(blocks, ["path", "block_start"])
             .select(file_base_name(F.col("path")).alias("file_name"), line_no.cast("long").alias("line_no"),

@@ -69,7 +69,7 @@ _WORKBOOK_RELS = (
 
 
 def _encode(value: str) -> str:
-    value = re.sub(r"_(x[0-9A-Fa-f]{4}_)", r"_x005F_\1", value)
+    value = re.sub(r"_(?=x[0-9A-Fa-f]{4}_)", "_x005F_", value)
     value = _ILLEGAL.sub(lambda m: f"_x{ord(m.group()):04X}_", value)
     return escape(value)
 
