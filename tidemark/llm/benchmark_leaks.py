@@ -2,7 +2,7 @@
 
 Every document is probed with short windows at a fixed stride, every benchmark item at each position.
 A window is reduced to a SimHash: each of its 64 bits is the majority of that bit over the hashes of its
-words. Fingerprints that differ in three bits or fewer agree on at least one of four blocks of 16 bits, so
+seven pairs of neighbouring words. Fingerprints that differ in three bits or fewer agree on at least one of four blocks of 16 bits, so
 a join on the blocks finds all of them. Each hit lines an item up with a stretch of the document as long as
 the item, whose weighted shingles are then compared with those of the item exactly.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.session import stage
 from tidemark.sources.tables import read_table
 
-WINDOW_WORDS = 7
+WINDOW_WORDS = 8
 STRIDE = 8
 RADIUS = 3
 SHINGLE_WORDS = 5
@@ -45,13 +45,16 @@ def fingerprints(table: DataFrame, words: str, stride: int) -> DataFrame:
     The seven hashes are added bit by bit in columns of ones, twos and fours; a bit is set in four
     or more of them exactly when its column of fours is.
     """
-    hashed = table.withColumn(words, F.transform(words, lambda w: F.xxhash64(w)))
+    own = F.col(words)
+    pairs = F.zip_with(own, F.slice(own, F.lit(2), F.size(own)), lambda a, b: F.xxhash64(a, b))
+    # Always true; as a random expression it stays a step of its own and isn't repeated for each window.
+    hashed = table.where(F.size(words) >= WINDOW_WORDS).withColumn(words, F.when(F.rand() >= 0, pairs))
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS, F.lit(stride))
     window = F.transform(starts, lambda i: F.struct(
-        i.alias("at"), *(F.get(F.col(words), i + k).alias(f"h{k}") for k in range(WINDOW_WORDS))))
+        i.alias("at"), *(F.get(F.col(words), i + k).alias(f"h{k}") for k in range(7))))
     rest = [c for c in table.columns if c != words]
-    h = [F.col(f"h{k}") for k in range(WINDOW_WORDS)]
-    return (hashed.where(F.size(words) >= WINDOW_WORDS).select(*rest, F.inline(window))
+    h = [F.col(f"h{k}") for k in range(7)]
+    return (hashed.select(*rest, F.inline(window))
             .select(*rest, "at", h[6].alias("last"), _odd(*h[:3]).alias("one_a"), _odd(*h[3:6]).alias("one_b"),
                     _majority(*h[:3]).alias("two_a"), _majority(*h[3:6]).alias("two_b"))
             .select(*rest, "at", "two_a", "two_b", _majority(*map(F.col, ("one_a", "one_b", "last"))).alias("two_c"))
@@ -83,8 +86,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Letters and digits count, in lower case.
     The best place is given; ``row`` is a hash of id and text that names the document where ids are null
-    or repeated. Null and empty texts match nothing, nor do items with fewer than seven words.
-    Items shorter than 14 words make the stride shorter. Other columns are ignored.
+    or repeated. Null and empty texts match nothing, nor do items with fewer than eight words.
+    Items shorter than 15 words make the stride shorter. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     items = stage(items.select("item_id", _words("text").alias("item")).where(F.size("item") >= WINDOW_WORDS),
@@ -97,17 +100,18 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     def hits(part: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part)
         prints = _blocks(fingerprints(own.withColumn("words", F.col("item")), "words", 1)).select(
-            "item_id", "item", "block", F.col("at").alias("item_at"), F.col("print").alias("item_print"))
+            "item_id", F.xxhash64("item").alias("item_key"), "block", F.col("at").alias("item_at"), F.col("print").alias("item_print"))
         near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
         same = probes["block"] == prints["block"]
         return probes.join(F.broadcast(prints), same & near).select(
-            "row", "item_id", "item", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"))
+            "row", "item_id", "item_key", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"))
 
     found = stage(reduce(DataFrame.union, map(hits, range(parts))).distinct(), "benchmark-leaks")
     if found.limit(_BROADCAST_ROWS + 1).count() <= _BROADCAST_ROWS:
         found = F.broadcast(found)
     stretch = F.slice(_words("text"), F.col("first_word") + 1, F.size("item"))
-    placed = docs.join(found, "row").select("doc_id", "row", "item_id", "first_word", "item", stretch.alias("words"))
+    items = items.withColumn("item_key", F.xxhash64("item")).distinct()
+    placed = docs.join(found, "row").join(items, ["item_id", "item_key"]).select("doc_id", "row", "item_id", "first_word", "item", stretch.alias("words"))
     # Written, so that the optimiser doesn't move the splitting of a text into the comparison of shingles.
     pairs = stage(placed.select("doc_id", "row", "item_id", "first_word", _shingles(F.col("words")).alias("a"),
                                 _shingles(F.col("item")).alias("b")), "benchmark-leaks")
