@@ -7,6 +7,7 @@ Only pairs that pass are compared in full.
 
 Documents with equal sets form a class and take part once. In a group of classes that share a
 shingle, each is first compared with a few leads of the group only, in two turns with different leads.
+Half of the leads are central: they have few shingles of their own, as the original of edited copies has.
 What that connects needs no further pair, so the work for a large group of near copies grows with its
 size. Pairs still apart after that are all compared.
 """
@@ -74,8 +75,9 @@ class _Order:
         by = np.argsort(shingles)
         self.shingles, self.counts = shingles[by], counts[by]
 
-    def prefix(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        """The first shingles of a set, as numbers in the global order, and how many a partner must share."""
+    def prefix(self, shingles: np.ndarray) -> tuple[np.ndarray, int, int]:
+        """The first shingles of a set as numbers in the global order, how many a partner must share, and
+        how central the set is: the part of these shingles that is common, from 0 to 255."""
         n = len(shingles)
         counts = np.ones(n)
         if len(self.shingles):
@@ -85,15 +87,16 @@ class _Order:
         tokens = rank << np.uint64(57) | mix(shingles) >> np.uint64(7)
         order = np.argsort(tokens)
         overlap = -(-n * LEAST_PERCENT // 100)
-        cost = counts[order[:n - overlap + 1]].mean()
-        share = min(1 + int(np.log10(cost)), _MOST_SHARED, overlap)
-        return tokens[order[:n - overlap + share]], share
+        first = counts[order[:n - overlap + 1]]
+        share = min(1 + int(np.log10(first.mean())), _MOST_SHARED, overlap)
+        return tokens[order[:n - overlap + share]], share, int(255 * (first > 1).mean())
 
 
 def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
     """(token, class, info): prefix shingles that several classes have.
 
-    ``info`` holds the size of the class's set, and in its last three bits how many it must share.
+    ``info`` holds the size of the class's set, then eight bits for how central it is, and in the last
+    three bits how many it must share.
     """
     order = docs.sparkSession.sparkContext.broadcast(order)
 
@@ -106,9 +109,9 @@ def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
                     own = xxh3_64_intdigest(shingles.tobytes()) >> 1
                     if len(shingles) and own not in seen:
                         seen.add(own)
-                        prefix, share = order.value.prefix(shingles)
+                        prefix, share, centre = order.value.prefix(shingles)
                         tokens.append(prefix)
-                        about.append((own, len(shingles) << 3 | share, len(prefix)))
+                        about.append((own, len(shingles) << 11 | centre << 3 | share, len(prefix)))
                 if not tokens:
                     continue
                 token = np.concatenate(tokens)
@@ -117,7 +120,7 @@ def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
                 by = np.argsort(bucket, kind="stable")
                 found, starts = np.unique(bucket[by], return_index=True)
                 edges = pa.array([*starts, len(by)], pa.int32())
-                columns = [token.view(np.int64), np.repeat(own, length), np.repeat(info, length).astype(np.int32)]
+                columns = [token.view(np.int64), np.repeat(own, length), np.repeat(info, length)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found), *(pa.ListArray.from_arrays(edges, pa.array(c[by])) for c in columns)],
                     ["bucket", "token", "class", "info"])
@@ -128,19 +131,23 @@ def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
         by = by[np.concatenate([[True], (np.diff(token[by]) != 0) | (np.diff(own[by]) != 0)])]
         _, group, size = np.unique(token[by], return_inverse=True, return_counts=True)
         by = by[size[group] > 1]
-        return pa.table({"token": token[by], "class": own[by], "info": info[by].astype(np.int64)})
+        return pa.table({"token": token[by], "class": own[by], "info": info[by]})
 
-    return (docs.select("text").mapInArrow(split, "bucket int, token array<long>, class array<long>, info array<int>")
+    return (docs.select("text").mapInArrow(split, "bucket int, token array<long>, class array<long>, info array<long>")
             .groupBy("bucket").applyInArrow(meet, "token long, class long, info long"))
 
 
+def _set_size(info: str) -> Column:
+    return F.shiftright(info, 11)
+
+
 def _candidates(pairs: DataFrame) -> DataFrame:
     """Pairs (a, b) that may be similar by their sizes and by how many prefix shingles they share.
 
     Of two prefixes, all shared shingles up to the end of the earlier one lie in both, so the overlap is
     at most the number shared in them plus what follows that end.
     """
-    size = [F.shiftright(c, 3) for c in ("a_info", "b_info")]
+    size = [_set_size(c) for c in ("a_info", "b_info")]
     after = [F.ceil(n * LEAST_PERCENT / 100) - F.col(c).bitwiseAND(7)
              for n, c in zip(size, ("a_info", "b_info"), strict=True)]
     overlap = F.ceil((size[0] + size[1]) * LEAST_PERCENT / (100 + LEAST_PERCENT))
@@ -223,11 +230,14 @@ def _sizes_fit(x: Column, y: Column) -> Column:
 def _nearest_leads(placed: DataFrame, turn: int) -> DataFrame:
     """Pairs of classes with leads: the ones that share the largest part of the prefix shingles with them.
 
-    Each shingle's group has a few leads in each turn, picked by different hashes, and a class gets one pair
-    for each hash. Classes of the lead's part have none.
+    Each shingle's group has a few leads in each turn: every other one is the most central class, with ties
+    broken by a hash, and the rest are picked by a hash alone. A class gets one pair for each of them, and
+    none with classes of its own part.
     """
-    size = F.shiftright("info", 3)
-    leads = [F.min(F.struct(F.xxhash64("class", F.lit(turn), F.lit(k)).alias("rank"), F.col("class").alias("a"),
+    size = _set_size("info")
+    centre = F.shiftright("info", 3).bitwiseAND(255)
+    leads = [F.min(F.struct((F.lit(0) if k % 2 else -centre).cast("long").alias("far"),
+                            F.xxhash64("class", F.lit(turn), F.lit(k)).alias("rank"), F.col("class").alias("a"),
                             F.col("part").alias("a_part"), size.alias("a_size"))) for k in range(_LEADS)]
     leads = placed.groupBy("token").agg(F.array(*leads).alias("leads"))
     pairs = placed.join(leads, "token").select("class", "part", size.alias("size"), F.posexplode("leads").alias("k", "lead")) \
