@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -25,12 +25,22 @@ from xxhash import xxh3_64_intdigest
 from tidemark.sources.tables import read_table
 
 SPACE = "▁"
-# No piece of the vocabulary has a space after another character, or a line break.
-_UNIT = re.compile(r" *[^ \n]+|\n| +")
 _CACHED_UNITS = 400_000
 _NO_MERGE = 1 << 20
 
 
+def _unit_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches the units of a text: runs that no piece crosses, so each can be encoded by itself.
+
+    Units end before spaces and at line breaks, and between a letter or digit and a mark, except after the
+    few characters that some piece joins to a mark.
+    """
+    joined = {"_"} | {m[0] for piece in pieces for m in re.finditer(r"\w(?=[^\w ])", piece)}
+    joined = re.escape("".join(sorted(joined)))
+    letter, other = rf"[^\W{joined}]", rf"(?:[^\w \n]|[{joined}])"
+    return re.compile(rf"\n| *{other}*(?:{letter}++[{joined}]{other}*)*{letter}*")
+
+
 class Vocabulary:
     """Pieces and merge ranks of a SentencePiece BPE model, with spaces as spaces."""
 
@@ -54,6 +64,7 @@ class Vocabulary:
                 self.bytes_of.append(piece.encode())
         if any(" " in p.lstrip(" ") or "\n" in p[1:] for p in scores) or len(self.byte_ids) < 256:
             raise ValueError("the vocabulary needs byte pieces and pieces that start at spaces")
+        self.unit = _unit_pattern(scores)
         order = {score: rank for rank, score in enumerate(sorted(set(scores.values())))}
         self.ranks = {piece: order[score] for piece, score in scores.items()}
 
@@ -153,12 +164,13 @@ def encode(text: str | Column, key: str | Column, model: bytes, rate: float = 0.
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(model)
         units = [_Units(vocabulary, seed * variants + v, rate, _CACHED_UNITS // variants) for v in range(variants)]
+        find_units = vocabulary.unit.findall
         for texts, keys in batches:
             parts, missing = [], []
             for value, k in zip(texts, keys, strict=True):
                 value, of_key = value.as_py(), units[(k.as_py() or 0) % variants]
                 missing.append(value is None)
-                parts.append(b"".join(map(of_key.__getitem__, _UNIT.findall(" " + value))) if value else b"")
+                parts.append(b"".join(map(of_key.__getitem__, find_units(" " + value))) if value else b"")
             yield _lists(parts, missing)
 
     run.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
