@@ -3,7 +3,8 @@
 The shingles of a document are put in one global order, rare ones first. Two documents whose sets
 overlap enough must then share a shingle among the first few of each, and documents whose first
 shingles are common use more of them and have to share correspondingly more (adaptive prefixes).
-Only pairs that pass are compared in full.
+The further down a document's order a shared shingle stands, the smaller a partner must be that meets it
+there first, so each shingle also says which sizes it can reach. Only pairs that pass are compared in full.
 
 Documents with equal sets form a class and take part once. In a group of classes that share a
 shingle, each is first compared with a few leads of the group only, in two turns with different leads.
@@ -75,9 +76,12 @@ class _Order:
         by = np.argsort(shingles)
         self.shingles, self.counts = shingles[by], counts[by]
 
-    def prefix(self, shingles: np.ndarray) -> tuple[np.ndarray, int, int]:
-        """The first shingles of a set as numbers in the global order, how many a partner must share, and
-        how central the set is: the part of these shingles that is common, from 0 to 255."""
+    def prefix(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shingles of a set as numbers in the global order, and their packed ``info``.
+
+        A partner must share ``share`` shingles. If the last of these stands at a position, the overlap is
+        at most ``share - 1`` plus what follows from there, which bounds the size of the partner.
+        """
         n = len(shingles)
         counts = np.ones(n)
         if len(self.shingles):
@@ -89,38 +93,43 @@ class _Order:
         overlap = -(-n * LEAST_PERCENT // 100)
         first = counts[order[:n - overlap + 1]]
         share = min(1 + int(np.log10(first.mean())), _MOST_SHARED, overlap)
-        return tokens[order[:n - overlap + share]], share, int(255 * (first > 1).mean())
+        most = n + share - 1 - np.arange(n - overlap + share)
+        reach = -(-((100 + LEAST_PERCENT) * most // LEAST_PERCENT - n) * 256 // n)
+        centre = int(255 * (first > 1).mean())
+        return tokens[order[:len(most)]], n << 20 | np.clip(reach, 0, 342) << 11 | centre << 3 | share
 
 
 def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
     """(token, class, info): prefix shingles that several classes have.
 
-    ``info`` holds the size of the class's set, then eight bits for how central it is, and in the last
-    three bits how many it must share.
+    ``info`` holds the size of the class's set, nine bits for the largest partner that the shingle can reach
+    (in 256ths of that size, rounded up), eight for how central the class is (the part of its first shingles
+    that is common), and three for how many it must share.
     """
     order = docs.sparkSession.sparkContext.broadcast(order)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch, _CHUNK_BYTES):
-                seen, tokens, about = set(), [], []
+                seen, tokens, infos, owns = set(), [], [], []
                 for text in chunk["text"].to_pylist():
                     shingles = shingle_set(text)
                     own = xxh3_64_intdigest(shingles.tobytes()) >> 1
                     if len(shingles) and own not in seen:
                         seen.add(own)
-                        prefix, share, centre = order.value.prefix(shingles)
+                        prefix, info = order.value.prefix(shingles)
                         tokens.append(prefix)
-                        about.append((own, len(shingles) << 11 | centre << 3 | share, len(prefix)))
+                        infos.append(info)
+                        owns.append(own)
                 if not tokens:
                     continue
                 token = np.concatenate(tokens)
-                own, info, length = np.array(about, np.int64).T
+                own = np.repeat(np.array(owns, np.int64), [len(t) for t in tokens])
                 bucket = (token % np.uint64(buckets)).astype(np.int32)
                 by = np.argsort(bucket, kind="stable")
                 found, starts = np.unique(bucket[by], return_index=True)
                 edges = pa.array([*starts, len(by)], pa.int32())
-                columns = [token.view(np.int64), np.repeat(own, length), np.repeat(info, length)]
+                columns = [token.view(np.int64), own, np.concatenate(infos)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found), *(pa.ListArray.from_arrays(edges, pa.array(c[by])) for c in columns)],
                     ["bucket", "token", "class", "info"])
@@ -129,8 +138,11 @@ def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
         token, own, info = (table[c].combine_chunks().flatten().to_numpy() for c in ("token", "class", "info"))
         by = np.lexsort([own, token])
         by = by[np.concatenate([[True], (np.diff(token[by]) != 0) | (np.diff(own[by]) != 0)])]
-        _, group, size = np.unique(token[by], return_inverse=True, return_counts=True)
-        by = by[size[group] > 1]
+        _, first, group = np.unique(token[by], return_index=True, return_inverse=True)
+        size = info[by] >> 20
+        smallest = np.minimum.reduceat(size, first)[group]
+        by, group = (v[size * (info[by] >> 11 & 511) >= smallest * 256] for v in (by, group))
+        by = by[np.bincount(group)[group] > 1]
         return pa.table({"token": token[by], "class": own[by], "info": info[by]})
 
     return (docs.select("text").mapInArrow(split, "bucket int, token array<long>, class array<long>, info array<long>")
@@ -138,22 +150,21 @@ def _shared_shingles(docs: DataFrame, order: _Order, buckets: int) -> DataFrame:
 
 
 def _set_size(info: str) -> Column:
-    return F.shiftright(info, 11)
+    return F.shiftright(info, 20)
 
 
-def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) that may be similar by their sizes and by how many prefix shingles they share.
+def _reaches(info: str, other: str) -> Column:
+    """Whether a shingle can be among the first shared ones with a partner of the other size."""
+    return _set_size(info) * F.shiftright(info, 11).bitwiseAND(511) >= _set_size(other) * 256
 
-    Of two prefixes, all shared shingles up to the end of the earlier one lie in both, so the overlap is
-    at most the number shared in them plus what follows that end.
-    """
-    size = [_set_size(c) for c in ("a_info", "b_info")]
-    after = [F.ceil(n * LEAST_PERCENT / 100) - F.col(c).bitwiseAND(7)
-             for n, c in zip(size, ("a_info", "b_info"), strict=True)]
-    overlap = F.ceil((size[0] + size[1]) * LEAST_PERCENT / (100 + LEAST_PERCENT))
-    return (pairs.where(_sizes_fit(*size))
-            .groupBy("a", "b", (overlap - F.greatest(*after)).alias("need")).agg(F.count(F.lit(1)).alias("shared"))
-            .where("shared >= need").select("a", "b"))
+
+def _candidates(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different parts that share enough shingles within reach of each other's size."""
+    near = (F.col("x.token") == F.col("y.token")) & (F.col("a") < F.col("b")) & (F.col("a_part") != F.col("b_part"))
+    near &= _reaches("a_info", "b_info") & _reaches("b_info", "a_info")
+    share = F.least(*(F.col(c).bitwiseAND(7) for c in ("a_info", "b_info")))
+    return (x.alias("x").join(y.alias("y"), near).groupBy("a", "b", share.alias("need"))
+            .agg(F.count(F.lit(1)).alias("shared")).where("shared >= need").select("a", "b"))
 
 
 @lru_cache(maxsize=64)
@@ -292,8 +303,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = placed.join(open_tokens, "token", "left_semi")
     x, y = (apart.select("token", F.col("class").alias(c), F.col("info").alias(f"{c}_info"),
                          F.col("part").alias(f"{c}_part")) for c in "ab")
-    rest = _candidates(x.join(y, "token").where("a < b and a_part != b_part"))
-    more = stage(_verified(rest, texts), "shingle-join")
+    more = stage(_verified(_candidates(x, y), texts), "shingle-join")
     parts = connected_components(links.union(more), "a", "b")
 
     labelled = stage(known.join(_bounded(parts), F.col("key") == F.col("node"), "left").select(
