@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -147,6 +148,13 @@ class _Units(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def _units(model: bytes, keys: range, rate: float) -> tuple[re.Pattern, list[_Units]]:
+    """The unit pattern, and units by key. They stay in the Python worker, so its next task finds them filled."""
+    vocabulary = Vocabulary(model)
+    return vocabulary.unit, [_Units(vocabulary, key, rate, _CACHED_UNITS // len(keys)) for key in keys]
+
+
 def _lists(parts: list[bytes], missing: list[bool]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)], dtype=np.int64) // 4
     values = pa.array(np.frombuffer(b"".join(parts), np.int32))
@@ -162,9 +170,8 @@ def encode(text: str | Column, key: str | Column, model: bytes, rate: float = 0.
     """
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model)
-        units = [_Units(vocabulary, seed * variants + v, rate, _CACHED_UNITS // variants) for v in range(variants)]
-        find_units = vocabulary.unit.findall
+        unit, units = _units(model, range(seed * variants, (seed + 1) * variants), rate)
+        find_units = unit.findall
         for texts, keys in batches:
             parts, missing = [], []
             for value, k in zip(texts, keys, strict=True):
