@@ -122,3 +122,19 @@ def test_csv_fields_with_a_hash_are_bare(spark, tmp_path):
 def test_workbook_escapes_next_to_each_other():
     from tidemark.sources import workbooks
     assert workbooks._decode(workbooks._encode("_x0041_x0042_")) == "_x0041_x0042_"
+
+
+def test_failed_workbook_attempts_leave_no_rows(tmp_path):
+    from tidemark.sources import workbooks
+
+    def broken_rows():
+        yield from [("a", 1), ("b", 2), ("c", 3)]
+        raise RuntimeError("lost")
+
+    writer = workbooks._XlsxWriter(str(tmp_path), ["k", "v"], rows_per_file=2)
+    with pytest.raises(RuntimeError):
+        writer.write(broken_rows())
+    writer.commit([writer.write(iter([("a", 1), ("b", 2), ("c", 3)]))])
+    files = sorted(tmp_path.iterdir())
+    rows = [row for f in files for row in first_sheet_rows(f.read_bytes())[1:]]
+    assert rows == [["a", "1"], ["b", "2"], ["c", "3"]]

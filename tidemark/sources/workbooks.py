@@ -169,10 +169,16 @@ class _Written(WriterCommitMessage):
 
 
 class _XlsxWriter(DataSourceWriter):
+    """Writes files to a hidden folder of this run; only those of committed tasks move to the target.
+
+    So a task that fails half-way and runs again, or runs twice, leaves no rows behind.
+    """
+
     def __init__(self, path: str, header: list[str], rows_per_file: int):
         self.path = path
         self.header = header
         self.rows_per_file = rows_per_file
+        self.unpublished = f"_unpublished-{uuid.uuid4().hex}"
 
     def write(self, iterator):
         from pyarrow import fs
@@ -180,14 +186,14 @@ class _XlsxWriter(DataSourceWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         filesystem, base = fs.FileSystem.from_uri(self.path)
-        filesystem.create_dir(base, recursive=True)
+        filesystem.create_dir(f"{base}/{self.unpublished}", recursive=True)
         run = uuid.uuid4().hex[:8]
         files, batch, seq = [], [], 0
 
         def flush():
             nonlocal batch, seq
-            name = f"{base}/part-{part:05d}-{seq:03d}-{run}.xlsx"
-            with filesystem.open_output_stream(name) as out:
+            name = f"part-{part:05d}-{seq:03d}-{run}.xlsx"
+            with filesystem.open_output_stream(f"{base}/{self.unpublished}/{name}") as out:
                 out.write(workbook_bytes(self.header, batch))
             files.append(name)
             batch, seq = [], seq + 1
@@ -200,15 +206,22 @@ class _XlsxWriter(DataSourceWriter):
             flush()
         return _Written(files)
 
+    def commit(self, messages):
+        from pyarrow import fs
+        filesystem, base = fs.FileSystem.from_uri(self.path)
+        for message in messages:
+            for name in message.files if message else []:
+                filesystem.move(f"{base}/{self.unpublished}/{name}", f"{base}/{name}")
+        self._drop_unpublished(filesystem, base)
+
     def abort(self, messages):
         from pyarrow import fs
-        filesystem, _ = fs.FileSystem.from_uri(self.path)
-        for m in messages or []:
-            for f in getattr(m, "files", []) or []:
-                try:
-                    filesystem.delete_file(f)
-                except OSError:
-                    pass
+        self._drop_unpublished(*fs.FileSystem.from_uri(self.path))
+
+    def _drop_unpublished(self, filesystem, base: str) -> None:
+        folder = f"{base}/{self.unpublished}"
+        if filesystem.get_file_info(folder).type.name == "Directory":
+            filesystem.delete_dir(folder)
 
 
 class XlsxDataSource(DataSource):
