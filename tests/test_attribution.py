@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.touches import campaigns_with_channel
 from tidemark.plans import attribution as A
 from tidemark.streaming import attribution as SA
 
@@ -164,3 +165,11 @@ def test_person_audience_report_keeps_counts(spark, sf001):
     assert tuple(base.first()) == tuple(totals.first())
     audiences = {r[0] for r in aud.select("audience").distinct().collect()}
     assert audiences - {None} and all(a is None or a == a.strip().lower() for a in audiences)
+
+
+def test_channel_lists_as_json_or_variant(spark):
+    rows = [(1, '["paper", "email"]'), (2, '["Paper"]'), (3, None), (4, '"paper"')]
+    text = spark.createDataFrame(rows, "stream_key long, channel_list string").selectExpr(
+        "*", "'p' AS product", "'s' AS sub_product")
+    for streams in (text, text.withColumn("channel_list", F.parse_json("channel_list"))):
+        assert [r.stream_key for r in campaigns_with_channel(streams, "p", "s", "paper").collect()] == [1]

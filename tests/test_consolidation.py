@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans.directory import PRESETS, consolidate_sources, merged_from
+from tidemark.plans.directory import PRESETS, Preset, consolidate_sources, merged_from
 
 S_COLS = ["hs_ceeb_code", "school_name", "address1", "address2", "city", "state", "zip_code", "country"]
 C_COLS = ["CEEB_CD", "HS_NAME", "ADDRESS_LINE_1", "ADDRESS_LINE_2", "CITY", "STATE", "ZIP5", "COUNTRY"]
@@ -65,6 +65,14 @@ def test_best_name_decision_table(spark, case_sources, preset_index, preset):
         assert got[key] == expected[preset_index], (preset, key)
 
 
+def test_name_by_own_resolver(spark):
+    srcs = sources(spark, s=[("000001", "Oak")], c=[("000001", "Oakwood High")], e=[("000002", None)])
+    longest = Preset("longest", lambda names: F.array_max(F.transform(
+        names, lambda x: F.struct(F.length(x["name"]).alias("n"), x["name"].alias("name"))))["name"])
+    got = {r.hs_ceeb_code: r.best_school_name for r in consolidate_sources(srcs, longest).collect()}
+    assert got["000001"] == "Oakwood High"
+
+
 def test_merge_multiplicity_and_null_keys(spark):
     # One key twice in S and three times in C; two null keys in S and three in C.
     srcs = sources(spark, s=[("000001", "A"), ("000001", "B"), (None, "N1"), (None, "N2")],

@@ -1,6 +1,7 @@
 """CSV and workbook round trips, header mapping and null tokens on built rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators.harmonize import HeaderCollision, harmonize, map_headers
 from tidemark.sources.csv import read_csv, write_csv
@@ -138,3 +139,9 @@ def test_failed_workbook_attempts_leave_no_rows(tmp_path):
     files = sorted(tmp_path.iterdir())
     rows = [row for f in files for row in first_sheet_rows(f.read_bytes())[1:]]
     assert rows == [["a", "1"], ["b", "2"], ["c", "3"]]
+
+
+def test_own_rule_for_a_column(spark):
+    df = spark.createDataFrame([("1", "oak hill", "dover")], "ceeb_code string, school_name string, city string")
+    row = harmonize(df, "S", rules={"school_name": F.upper}).first()
+    assert (row.school_name, row.city) == ("OAK HILL", "Dover")

@@ -7,7 +7,7 @@ projection, so it adds no stage to the plan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,9 +94,13 @@ def clean_fields(df: DataFrame, pad_keys: bool = False) -> DataFrame:
 
 
 def harmonize(df: DataFrame, label: str, null_tokens: bool = False, pad_keys: bool = False,
-              keep: Sequence[str] = tuple(CANONICAL)) -> DataFrame:
-    """One source in canonical form, tagged with its ``source`` label, in one projection."""
-    rules = _rules(pad_keys)
+              keep: Sequence[str] = tuple(CANONICAL),
+              rules: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """One source in canonical form, tagged with its ``source`` label, in one projection.
+
+    ``rules`` gives columns a clean-up of their own in place of the usual one.
+    """
+    rules = _rules(pad_keys) | dict(rules or {})
     exprs = _canonical_exprs(df, keep, null_tokens)
     return df.select(F.lit(label).alias("source"),
                      *[(rules[n](c) if n in rules else c).alias(n) for n, c in exprs.items()])

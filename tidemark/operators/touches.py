@@ -4,17 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PARENT_PATTERN = "%parent%"
 
 
+def with_channel_array(streams: DataFrame) -> DataFrame:
+    """Campaigns with ``channel_list`` as an array of text, whether it comes as one, as JSON text or as a variant.
+
+    A value that is no array becomes null.
+    """
+    kind = streams.schema["channel_list"].dataType
+    if isinstance(kind, T.StringType):
+        return streams.withColumn("channel_list", F.from_json("channel_list", "array<string>"))
+    if isinstance(kind, T.VariantType):
+        return streams.withColumn("channel_list", F.try_variant_get("channel_list", "$", "array<string>"))
+    return streams
+
+
 def campaigns_with_channel(streams: DataFrame, product: str, sub_product: str,
                            channel: str) -> DataFrame:
     """Campaign rows of one product and sub-product whose channel list holds ``channel``.
 
     Matching is exact: case and blanks matter, null elements and null lists never match.
     """
-    return streams.where(
+    return with_channel_array(streams).where(
         (F.col("product") == F.lit(product)) & (F.col("sub_product") == F.lit(sub_product))
         & F.coalesce(F.array_contains("channel_list", F.lit(channel)), F.lit(False)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import day_lag, fiscal_year
 from tidemark.operators.first_touch import earliest_per_group
-from tidemark.operators.touches import channel_candidates
+from tidemark.operators.touches import channel_candidates, with_channel_array
 from tidemark.sources.tables import MARKETING_TABLES, read_table, register_tables
 
 PRODUCT = "Cultivate"
@@ -37,7 +37,7 @@ class MarketingTables:
     def __init__(self, person_streams: DataFrame, streams: DataFrame,
                  marketing_activity: DataFrame, person_sub_products: DataFrame):
         self.person_streams = person_streams
-        self.streams = streams
+        self.streams = with_channel_array(streams)
         self.marketing_activity = marketing_activity
         self.person_sub_products = person_sub_products
 

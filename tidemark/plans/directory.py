@@ -8,9 +8,10 @@ four established ways of consolidating them (see :data:`PRESETS`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import text
@@ -88,7 +89,7 @@ def merged(spark: SparkSession, tables_dir: str, split_address: bool = True, **k
 class Preset:
     """How one consolidation style reads, merges and resolves the sources."""
     name: str
-    method: str                          # 'vote', 'greedy' or 'graph'
+    method: str | Callable[[Column], Column]  # 'vote', 'greedy', 'graph', or the name from the candidate array
     split_address: bool = True
     null_tokens: bool = True
     pad_keys: bool = False
@@ -125,7 +126,10 @@ def consolidate_sources(raw: dict[str, DataFrame], preset: Preset,
                     group_limit=group_limit)
     key_fn = text.expanded_key if preset.expanded_keys else text.basic_key
     m = consensus.with_candidates(m, preset.candidate_order, preset.name_ranks, key_fn=key_fn)
-    m = consensus.resolve_graph(m) if preset.method == "graph" else consensus.resolve_greedy(m)
+    if callable(preset.method):
+        m = m.withColumn("best_school_name", preset.method(F.col(consensus.CAND_KEY)))
+    else:
+        m = consensus.resolve_graph(m) if preset.method == "graph" else consensus.resolve_greedy(m)
     names = [f"{s.lower()}_school_name" for s in MERGE_ORDER]
     cols = [F.col(KEY), *[F.col(n) for n in names], F.col("best_school_name")]
     if preset.display is not None:
