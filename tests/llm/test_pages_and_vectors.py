@@ -17,6 +17,16 @@ def test_main_text_of_pages(spark):
     assert [got[10 + i].text for i in range(8)] == [f"Story {i}" for i in range(8)]
 
 
+def test_repetition_goes_inside_marked_articles_too(spark):
+    rows = [(i, "http://a.example/x", f"<article><p>Story {i}</p><div class=x1>Same slogan</div></article>") for i in range(8)]
+    rows += [(10 + i, "http://b.example/x", f"<article><p>Read this</p></article><div class=x2>Long story {i}</div>") for i in range(8)]
+    rows += [(20 + i, "http://c.example/x", "<main><h1>Copied</h1><p>On all pages</p></main>") for i in range(8)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(8)] == [f"Story {i}" for i in range(8)]
+    assert [got[10 + i] for i in range(8)] == [f"Long story {i}" for i in range(8)]
+    assert {got[20 + i] for i in range(8)} == {"Copied On all pages"}
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(300, 16)).astype(np.float32)

@@ -3,9 +3,10 @@
 All pages of a host are merged into a tree of presentation styles: a node is an element path with
 tag names and classes. Each node has an importance from 0 to 1, the entropy of what the pages show
 there. Branches that look and read alike on all pages of a site (menus, notices, slogans) have a low
-importance and are removed from each page. Elements whose tag, role or class says that they are not
-part of the article are removed on every site, also where only one page of it is known, and an
-element marked as the article is never removed as repetition, so copied articles keep their text.
+importance and are removed from each page, inside and outside a marked article. Elements whose tag, role
+or class says that they are not part of the article are removed on every site, also where only one page
+of it is known. The mark of an article is a weight: pages with the same article count once for the nodes
+inside it, so copied articles keep their text while a notice repeated in different articles goes.
 """
 
 from __future__ import annotations
@@ -118,36 +119,50 @@ def host_of(url: str | Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
+def _hash(texts: list[str]) -> int:
+    return xxh3_64_intdigest("\n".join(texts)) >> 1
+
+
 def _styles(page: str | Column) -> Column:
-    """(path, looks, content) for each style path on a page: hashes of its blocks and of their text."""
+    """(path, looks, content, article) for each style path on a page.
+
+    These are its number of blocks, a hash of their text, and a hash of the marked article that it belongs
+    to. The article is null outside one, and where the marked text is the smaller part of a page, as a teaser is.
+    """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
             for value in batch:
-                by_path: dict[str, list[str]] = {}
-                for block in blocks(value.as_py() or ""):
-                    by_path.setdefault(block.path, []).append(block.text)
-                rows.append([{"path": path, "looks": len(texts), "content": xxh3_64_intdigest("\n".join(texts)) >> 1}
-                             for path, texts in by_path.items()])
+                found = blocks(value.as_py() or "")
+                marked = [b.text for b in found if b.main]
+                article = _hash(marked) if 2 * sum(map(len, marked)) > sum(len(b.text) for b in found) else None
+                by_path: dict[tuple[str, bool], list[str]] = {}
+                for block in found:
+                    by_path.setdefault((block.path, block.main), []).append(block.text)
+                rows.append([{"path": path, "looks": len(texts), "content": _hash(texts), "article": article if main else None}
+                             for (path, main), texts in by_path.items()])
             yield pa.array(rows, pa.list_(pa.struct([("path", pa.string()), ("looks", pa.int64()),
-                                                     ("content", pa.int64())])))
+                                                     ("content", pa.int64()), ("article", pa.int64())])))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, "array<struct<path:string,looks:long,content:long>>")(page)
+    return F.arrow_udf(run, "array<struct<path:string,looks:long,content:long,article:long>>")(page)
 
 
 def style_tree(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """(host, path, pages, importance): the merged style tree of each host.
 
     Importance weighs the entropy of the content (0.9) and of the number of blocks (0.1) over the
-    pages that have the node, each divided by its largest possible value. With one page it is 1.
+    pages that have the node, each divided by its largest possible value. With one page it is 1. Pages
+    with the same marked article count as one page for the nodes inside it.
     """
-    nodes = pages.select(host_of(url).alias("host"), F.explode(_styles(page)).alias("n")).select("host", "n.*")
+    nodes = (pages.select(host_of(url).alias("host"), F.explode(_styles(page)).alias("n")).select("host", "n.*")
+             .groupBy("host", "path", "looks", "content", "article").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("n", F.when(F.col("article").isNull(), F.col("n")).otherwise(1)))
 
     def entropy(feature: str) -> DataFrame:
         total, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-        return (nodes.groupBy("host", "path", feature).agg(F.count(F.lit(1)).alias("n")).groupBy("host", "path")
+        return (nodes.groupBy("host", "path", feature).agg(F.sum("n").alias("n")).groupBy("host", "path")
                 .agg(total.alias("pages"),
                      F.when(total > 1, 1 - spread / (total * F.log(total))).otherwise(1.0).alias(f"{feature}_entropy")))
 
@@ -159,21 +174,16 @@ def style_tree(pages: DataFrame, url: str = "url", page: str = "html") -> DataFr
 def main_text(page: str | Column, dull: str | Column) -> Column:
     """Article text of a page, without the style paths in the array ``dull``.
 
-    White space in a block becomes one space and blocks are joined by one space. If the page marks
-    an article, only that counts. A null or empty page gives an empty text.
+    White space in a block becomes one space and blocks are joined by one space. A null or empty page
+    gives an empty text.
     """
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for pages, paths in batches:
             out = []
             for value, drop in zip(pages, paths, strict=True):
-                found = blocks(value.as_py() or "")
-                if any(b.main for b in found):
-                    found = [b for b in found if b.main]
-                elif drop.is_valid:
-                    drop = set(drop.as_py())
-                    found = [b for b in found if b.path not in drop]
-                out.append(" ".join(b.text for b in found))
+                drop = set(drop.as_py() or ())
+                out.append(" ".join(b.text for b in blocks(value.as_py() or "") if b.path not in drop))
             yield pa.array(out, pa.string())
 
     run.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
