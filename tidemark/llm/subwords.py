@@ -1,9 +1,10 @@
 """Encode text with a SentencePiece BPE vocabulary under seeded merge dropout, and decode it.
 
-Encoding merges adjacent symbols, best-ranked merge first, from an agenda. With dropout, a merge
-taken from the agenda is skipped when a keyed hash of it falls below the rate, so a text splits
-into different pieces under different keys, yet always the same under one key. Every document
-gets one of a few keys by its id. Any segmentation decodes to exactly the original text.
+Encoding merges adjacent symbols, best-ranked merge first, from an agenda. With dropout, each merge
+taken from the agenda is skipped with a fixed probability. The skips of a document are drawn from its
+own key, one after the other along the text, so a word splits differently from place to place and from
+document to document, yet a document always gets the same pieces. What a unit splits into depends only
+on which of its merges are skipped, and is cached by that. Any segmentation decodes to exactly the original text.
 """
 
 from __future__ import annotations
@@ -14,19 +15,21 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import count, pairwise
+from math import log
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tidemark.sources.tables import read_table
 
 SPACE = "▁"
 _CACHED_UNITS = 400_000
+_LONG_UNIT = 64   # characters from which units are merged with a heap and not cached
 _NO_MERGE = 1 << 20
 
 
@@ -69,39 +72,34 @@ class Vocabulary:
         order = {score: rank for rank, score in enumerate(sorted(set(scores.values())))}
         self.ranks = {piece: order[score] for piece, score in scores.items()}
 
-    def _skips(self, unit: str, key: int, rate: float) -> Callable[[int, int], bool]:
-        """Whether to skip the merge of a rank at a character offset: a keyed hash below the rate."""
-        base, limit = xxh3_64_intdigest(unit.encode(), key), int(rate * 2.0**32)
-        return lambda at, rank: ((base ^ (at << 20 | rank)) * 0x9E3779B97F4A7C15 >> 24) & 0xFFFFFFFF < limit
-
-    def segment(self, unit: str, key: int, rate: float) -> list[int]:
-        """Piece ids of one unit; each merge on the agenda is skipped with probability ``rate``."""
-        symbols = (self._merge_short if len(unit) < 64 else self._merge_long)(unit, self._skips(unit, key, rate))
+    def segment(self, unit: str, skips: Callable[[], bool]) -> list[int]:
+        """Piece ids of one unit; ``skips`` is asked once for each merge on the agenda, in order."""
+        symbols = (self._merge_short if len(unit) < _LONG_UNIT else self._merge_long)(unit, skips)
         ids = []
         for symbol in symbols:
             piece = self.piece_ids.get(symbol)
             ids += [self.byte_ids[b] for b in symbol.encode()] if piece is None else [piece]
         return ids
 
-    def _merge_short(self, unit: str, skips: Callable[[int, int], bool]) -> list[str]:
+    def _merge_short(self, unit: str, skips: Callable[[], bool]) -> list[str]:
         """The agenda as a list of the ranks of all adjacent pairs: quickest for words."""
         rank_of, none = self.ranks.get, _NO_MERGE
-        symbols, starts = list(unit), list(range(len(unit)))
+        symbols = list(unit)
         agenda = [rank_of(a + b, none) for a, b in pairwise(unit)]
         while agenda and (rank := min(agenda)) < none:
             i = agenda.index(rank)
-            if skips(starts[i], rank):
+            if skips():
                 agenda[i] = none
                 continue
             symbols[i] += symbols[i + 1]
-            del symbols[i + 1], starts[i + 1], agenda[i]
+            del symbols[i + 1], agenda[i]
             if i < len(agenda):
                 agenda[i] = rank_of(symbols[i] + symbols[i + 1], none)
             if i:
                 agenda[i - 1] = rank_of(symbols[i - 1] + symbols[i], none)
         return symbols
 
-    def _merge_long(self, unit: str, skips: Callable[[int, int], bool]) -> list[str]:
+    def _merge_long(self, unit: str, skips: Callable[[], bool]) -> list[str]:
         """The agenda as a heap, for long runs without a space; merges as ``_merge_short``."""
         ranks, n = self.ranks, len(unit)
         symbols = list(unit)
@@ -111,7 +109,7 @@ class Vocabulary:
         while agenda:
             rank, i, merged = heappop(agenda)
             j = after[i]
-            if not symbols[i] or j >= n or symbols[i] + symbols[j] != merged or skips(i, rank):
+            if not symbols[i] or j >= n or symbols[i] + symbols[j] != merged or skips():
                 continue  # skipped, or one of the two symbols has gone into another merge
             symbols[i], symbols[j] = merged, ""
             after[i] = k = after[j]
@@ -124,35 +122,76 @@ class Vocabulary:
         return [s for s in symbols if s]
 
 
+class _Skips:
+    """The skipped merges of one document: ``left`` merges are taken before the next skip."""
+
+    def __init__(self, key: int, seed: int, rate: float):
+        self.random = Random(f"{seed} {key}").random
+        self.scale = 1 / log(1 - rate) if 0 < rate < 1 else 0.0 if rate else float("inf")
+        self.left = self.gap()
+
+    def gap(self) -> float:
+        """Merges between two skips, when each is skipped with the same probability."""
+        return self.scale if self.scale == float("inf") else int(log(1 - self.random()) * self.scale)
+
+    def __call__(self) -> bool:
+        if self.left:
+            self.left -= 1
+            return False
+        self.left = self.gap()
+        return True
+
+
 class _Units(dict):
-    """Packed piece ids by unit for one key, filled as units are met.
+    """Packed piece ids and the number of merges asked for, by unit or by (unit, skipped merges).
 
     When it is full it becomes the old generation; units still in use come back from there, and
     the others go with the next change, so memory stays bounded and common units stay cached.
     """
 
-    def __init__(self, vocabulary: Vocabulary, key: int, rate: float, most: int):
+    def __init__(self, vocabulary: Vocabulary, most: int):
         super().__init__()
-        self.vocabulary, self.key, self.rate, self.most = vocabulary, key, rate, most
-        self.old: dict[str, bytes] = {}
-
-    def __missing__(self, unit: str) -> bytes:
-        packed = self.old.get(unit)
-        if packed is None:
-            packed = array("i", self.vocabulary.segment(unit, self.key, self.rate)).tobytes()
-        if len(unit) < 64:
-            if len(self) >= self.most:
-                self.old = dict(self)
-                self.clear()
-            self[unit] = packed
-        return packed
+        self.vocabulary, self.most = vocabulary, most
+        self.old: dict[str | tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
+
+    def __missing__(self, key: str | tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
+        found = self.old.get(key)
+        if found is None:
+            unit, skipped = (key, ()) if isinstance(key, str) else key
+            asked = count()
+            packed = array("i", self.vocabulary.segment(unit, lambda: next(asked) in skipped)).tobytes()
+            found = packed, next(asked)
+        if len(self) >= self.most:
+            self.old = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+    def encode(self, units: Iterable[str], skips: _Skips) -> bytes:
+        """Packed piece ids of the units of one document."""
+        out, left = [], skips.left
+        for unit in units:
+            if len(unit) >= _LONG_UNIT:
+                skips.left = left
+                out.append(array("i", self.vocabulary.segment(unit, skips)).tobytes())
+                left = skips.left
+                continue
+            packed, merges = self[unit]
+            if left < merges:
+                skipped = ()
+                while left < merges:
+                    skipped += (left,)
+                    packed, merges = self[unit, skipped]
+                    left += 1 + skips.gap()
+            left -= merges
+            out.append(packed)
+        return b"".join(out)
 
 
 @lru_cache(maxsize=1)
-def _units(model: bytes, keys: range, rate: float) -> tuple[re.Pattern, list[_Units]]:
-    """The unit pattern, and units by key. They stay in the Python worker, so its next task finds them filled."""
-    vocabulary = Vocabulary(model)
-    return vocabulary.unit, [_Units(vocabulary, key, rate, _CACHED_UNITS // len(keys)) for key in keys]
+def _units(model: bytes) -> _Units:
+    """Units stay in the Python worker, so its next task finds them filled."""
+    return _Units(Vocabulary(model), _CACHED_UNITS)
 
 
 def _lists(parts: list[bytes], missing: list[bool]) -> pa.Array:
@@ -161,23 +200,22 @@ def _lists(parts: list[bytes], missing: list[bool]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values, mask=pa.array(missing, pa.bool_()))
 
 
-def encode(text: str | Column, key: str | Column, model: bytes, rate: float = 0.1, seed: int = 0,
-           variants: int = 2) -> Column:
-    """Piece ids of ``text``. ``key`` (a long) picks one of ``variants`` segmentations under ``seed``.
+def encode(text: str | Column, key: str | Column, model: bytes, rate: float = 0.1, seed: int = 0) -> Column:
+    """Piece ids of ``text``. ``key`` (a long) and ``seed`` determine which merges are skipped.
 
     A null text gives null and an empty one an empty list. With ``rate`` 0 the ids are those of the
     model's own encoder. A null key counts as 0.
     """
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        unit, units = _units(model, range(seed * variants, (seed + 1) * variants), rate)
-        find_units = unit.findall
+        units = _units(model)
+        find_units = units.vocabulary.unit.findall
         for texts, keys in batches:
             parts, missing = [], []
             for value, k in zip(texts, keys, strict=True):
-                value, of_key = value.as_py(), units[(k.as_py() or 0) % variants]
+                value = value.as_py()
                 missing.append(value is None)
-                parts.append(b"".join(map(of_key.__getitem__, find_units(" " + value))) if value else b"")
+                parts.append(units.encode(find_units(" " + value), _Skips(k.as_py() or 0, seed, rate)) if value else b"")
             yield _lists(parts, missing)
 
     run.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
