@@ -226,7 +226,7 @@ def decode(pieces: str | Column, model: bytes) -> Column:
     """The text of an array of piece ids; null gives null and an empty array an empty text."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = Vocabulary(model).bytes_of
+        bytes_of = _units(model).vocabulary.bytes_of
         for batch in batches:
             pieces = (value.values.to_numpy().tolist() if value.is_valid else None for value in batch)
             yield pa.array([None if ids is None else b"".join(map(bytes_of.__getitem__, ids))[1:].decode()
@@ -249,5 +249,7 @@ def encode_documents(docs: DataFrame, model: bytes | None = None, rate: float =
 
 
 def encode_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document under merge dropout."""
-    return encode_documents(read_table(spark, tables_dir, "documents"))
+    """Piece ids of every document under merge dropout, and the SHA-256 of the text that they decode to."""
+    model = read_model()
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), model)
+    return encoded.withColumn("decoded_sha256", F.sha2(decode("pieces", model).cast("binary"), 256))
