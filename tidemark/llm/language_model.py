@@ -3,17 +3,17 @@
 The byte model is a trie of contexts of up to four bytes, counted over the training documents. A
 context predicts the bytes that followed it by their counts and keeps a share for an escape, as large
 as the number of different bytes seen. An escape passes on to the next shorter context, from which
-the bytes already ruled out are excluded. The trie has a bounded size, so it is sent to all tasks, which
-work out the whole distribution of each context once.
+the bytes already ruled out are excluded.
 
-The word counts have no such bound. Each chunk of documents asks for the counts of its own distinct
-words; the requests meet by word, and the answers go back by chunk.
+Neither the trie nor the word counts have a bound. Each chunk of documents asks for its own distinct
+words, and for its own distinct runs of a context and the next byte. The requests meet by word and by the
+last two bytes of the context, so all longer contexts with the same end are in one place, and the
+answers go back by chunk. Only the counts of single bytes after single bytes are sent to all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,165 +31,192 @@ from tidemark.sources.tables import read_table
 _START, _END = 0xFE, 0xFF  # bytes that UTF-8 never has
 _ORDER = 4
 _CHUNK_BYTES = 12 << 20
-_SCORED_BYTES = 1 << 20
+_COUNTED_BYTES = 2 << 20
+_SPREAD = 0x9E37   # odd, so that multiplying by it permutes 16-bit numbers
 _END_TOKEN = xxh3_64_intdigest(b" ")  # no word has a space
 
 
 def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of context and next byte as numbers of five bytes, and where each text starts.
+    """The run of context and next byte at each place, as a number, and where each text starts.
 
-    A text is preceded by start marks and followed by an end mark, which is predicted too.
+    The number has the context from its last byte back, then the next byte, so runs whose contexts end
+    alike are neighbours in order; its first 16 bits are permuted to spread common ends. A text is
+    preceded by start marks and followed by an end mark, which is predicted too.
     """
     raw = [(t or "").encode().lower() for t in texts]
     marks = bytes([_START]) * _ORDER
     b = np.frombuffer(b"".join(part for r in raw for part in (marks, r, bytes([_END]))), np.uint8).astype(np.int64)
-    grams = b[:-4] << 32 | b[1:-3] << 24 | b[2:-2] << 16 | b[3:-1] << 8 | b[4:]
-    sizes = np.array([len(r) + _ORDER + 1 for r in raw])
-    return grams, np.cumsum(sizes) - sizes
-
-
-def _across(starts: np.ndarray) -> np.ndarray:
-    """Positions of the runs that begin in one text and end in the next."""
-    return (starts[1:, None] - np.arange(1, _ORDER + 1)).ravel()
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(gram, n): counts of every context with its next byte over all of ``docs.text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch, _CHUNK_BYTES):
-                grams, starts = _grams(chunk["text"].to_pylist())
-                values, n = np.unique(np.delete(grams, _across(starts)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["gram", "n"])
-
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-class ByteModel:
-    """Counts of next bytes by context, for contexts of 0 to 4 bytes."""
-
-    def __init__(self, orders: list[tuple[np.ndarray, np.ndarray]]):
-        """``orders``: for each context length, numbers of context and next byte, and their counts."""
-        self.orders = orders
-
-    def __getstate__(self) -> dict:
-        return {"orders": self.orders}
-
-    @cached_property
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row by last three bytes, the known full contexts, and the log10 probabilities by row.
-
-        The rows of the full contexts are the last ones, in their order.
-        """
-        row_of = np.zeros((256, 256, 256), np.uint32)
-        known = np.full((1, 256), 1 / 255, np.float32)
-        known[0, _START] = 0  # never predicted
-        contexts = np.empty(0, np.int64)
-        for order, (grams, counts) in enumerate(self.orders):
-            contexts, at = np.unique(grams >> 8, return_inverse=True)
-            seen = np.zeros((len(contexts), 256), np.float32)
-            seen[at, grams & 255] = counts
-            below = np.where(seen > 0, 0, known[row_of.reshape(-1)[contexts & 0xFFFFFF]])
-            left = below.sum(1, keepdims=True)
-            escape = np.where(left > 0, (seen > 0).sum(1, keepdims=True), 0)
-            here = (seen + escape * below / np.where(left > 0, left, 1)) / (seen.sum(1, keepdims=True) + escape)
-            ids = np.arange(len(known), len(known) + len(contexts), dtype=np.uint32)
-            known = np.concatenate([known, here.astype(np.float32)])
-            if order == 0:
-                row_of[:] = ids
-            elif order == 1:
-                row_of[:, :, contexts] = ids
-            elif order == 2:
-                row_of[:, contexts >> 8, contexts & 255] = ids
-            elif order == 3:
-                row_of.reshape(-1)[contexts] = ids
-        with np.errstate(divide="ignore"):
-            return row_of.reshape(-1), contexts, np.log10(known).reshape(-1)
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each text with its end."""
-        row_of, full, log10 = self.tables
-        grams, starts = _grams(texts)
-        context = grams >> 8
-        at = np.minimum(np.searchsorted(full, context), len(full) - 1)
-        row = np.where(full[at] == context, len(log10) // 256 - len(full) + at, row_of[context & 0xFFFFFF])
-        each = log10[row << 8 | grams & 255].astype(np.float64)
-        each[_across(starts)] = 0
-        return np.add.reduceat(each, starts)
-
-
-def train_bytes(docs: DataFrame, contexts: int = 40_000) -> ByteModel:
-    """A byte model of ``docs.text`` with the ``contexts`` most frequent contexts of each length.
-
-    Counts cover all of the text. Where a context is not in the model, the next shorter one predicts;
-    this bounds the model's size however large the corpus is.
+    ends = (b[3:-1] << 8 | b[2:-2]) * _SPREAD & 0xFFFF
+    grams = ends << 24 | b[1:-3] << 16 | b[:-4] << 8 | b[4:]
+    sizes = np.array([len(r) + 1 for r in raw])
+    starts = np.cumsum(sizes) - sizes
+    # Runs that begin in one text and end in the next are left out.
+    across = (starts[1:] + _ORDER * np.arange(1, len(raw)))[:, None] - np.arange(1, _ORDER + 1)
+    return np.delete(grams, across.ravel()), starts
+
+
+def _pair(grams: np.ndarray) -> np.ndarray:
+    """The last byte of the context and the next byte."""
+    return (grams >> 24) * pow(_SPREAD, -1, 1 << 16) & 0xFF00 | grams & 0xFF
+
+
+def short_contexts(pairs: np.ndarray) -> np.ndarray:
+    """Probabilities by last byte and next byte, from the counts of such pairs (256 x 256)."""
+    known = np.full((1, 256), 1 / 255)
+    known[0, _START] = 0  # never predicted
+    for seen in (pairs.sum(0, keepdims=True), pairs):
+        below = np.where(seen > 0, 0, known)
+        left = below.sum(1, keepdims=True)
+        escape = np.where(left > 0, (seen > 0).sum(1, keepdims=True), 0)
+        total = seen.sum(1, keepdims=True) + escape
+        known = np.where(total > 0, (seen + escape * below / np.where(left > 0, left, 1)) / np.maximum(total, 1), known)
+    return known
+
+
+def long_contexts(grams: np.ndarray, counts: np.ndarray, asked: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """log10 probability of each run in ``asked``, from the counts of all runs whose contexts end alike.
+
+    ``grams`` are distinct. A byte seen after a context was also seen after its shorter ones, so the
+    share that an escape excludes needs only the bytes seen.
     """
-    grams = stage(count_grams(docs), "byte-model")
-    orders = []
-    for order in range(_ORDER + 1):
-        own = (grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("gram"))
-               .agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8)))
-        top = own.groupBy("context").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "context").limit(contexts)
-        kept = own.join(F.broadcast(top), "context").select("gram", "n").toPandas()
-        orders.append((kept["gram"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)) if len(kept)
-                      else (np.array([_END]), np.array([1])))
-    return ByteModel(orders)
+    out, below = short.reshape(-1)[_pair(asked)], short.reshape(-1)[_pair(grams)]
+    if not len(grams):
+        return np.log10(out)
+    for drop in (16, 8, 0):  # contexts of two, three and four bytes
+        own, at = np.unique(grams >> 8 + drop << 8 | grams & 0xFF, return_inverse=True)
+        n = np.bincount(at, counts)
+        first = np.zeros(len(own))
+        first[at] = below
+        contexts, of = np.unique(own >> 8, return_inverse=True)
+        kinds, left = np.bincount(of), 1 - np.bincount(of, first)
+        kinds_left = np.where(kinds < 255, kinds, 0)
+        total = np.bincount(of, n) + kinds_left
+        seen = n / total[of]
+        escape = kinds_left / total / np.maximum(left, 1e-12)
+        context = asked >> 8 + drop
+        place = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+        out = np.where(contexts[place] == context, out * escape[place], out)
+        run = context << 8 | asked & 0xFF
+        place = np.minimum(np.searchsorted(own, run), len(own) - 1)
+        out = np.where(own[place] == run, seen[place], out)
+        below = seen[at]
+    return np.log10(out)
 
 
 _CHUNKS = pa.schema([
     ("chunk", pa.int64()), ("bucket", pa.int32()), ("words", pa.list_(pa.int64())), ("n", pa.list_(pa.int32())),
+    ("grams", pa.list_(pa.int64())), ("gram_n", pa.list_(pa.int32())),
     ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                                 ("score", pa.float64())]))), ("tokens", pa.binary())])
-_CHUNKS_DDL = ("chunk long, bucket int, words array<long>, n array<int>, "
-               "docs array<struct<doc_id:long,held_out:boolean,n_tokens:long,score:double>>, tokens binary")
+                                 ("n_bytes", pa.int64())]))), ("texts", pa.binary()), ("runs", pa.binary())])
+_CHUNKS_DDL = ("chunk long, bucket int, words array<long>, n array<int>, grams array<long>, gram_n array<int>, "
+               "docs array<struct<doc_id:long,held_out:boolean,n_tokens:long,n_bytes:long>>, texts binary, runs binary")
 
 
-def _chunk(docs: pa.RecordBatch, chunk: int, buckets: int, model: ByteModel) -> pa.RecordBatch:
-    """One row that holds the documents, and one for each bucket of the chunk's distinct words."""
-    texts = docs["text"].to_pylist()
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words in order, the place of each token among them, and the number of tokens by text."""
     tokens = [[*map(xxh3_64_intdigest, words_of(t, lower=True)), _END_TOKEN] for t in texts]
     lengths = np.array([len(t) for t in tokens])
     flat = np.fromiter((x for t in tokens for x in t), np.uint64, lengths.sum())
-    words, index = np.unique(flat, return_inverse=True)
+    return *np.unique(flat, return_inverse=True), lengths
+
+
+def _distinct_grams(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of all documents in order, and how often the training documents have each."""
+    keys, counts = [], []
+    for part in text_chunks(docs, _COUNTED_BYTES):
+        grams, starts = _grams(part["text"].to_pylist())
+        held = np.repeat(part["held_out"].to_numpy(zero_copy_only=False), np.diff(starts, append=len(grams)))
+        key, n = np.unique(grams << 1 | held, return_counts=True)
+        keys.append(key)
+        counts.append(np.where(key & 1, 0, n))
+    grams, at = np.unique(np.concatenate(keys) >> 1, return_inverse=True)
+    return grams, np.bincount(at, np.concatenate(counts)).astype(np.int32)
+
+
+def _chunk(docs: pa.RecordBatch, chunk: int, buckets: int) -> pa.RecordBatch:
+    """One row that holds the documents, and one for each bucket of the chunk's distinct words and runs."""
+    texts = docs["text"].to_pylist()
+    words, index, lengths = _tokens(texts)
     held = docs["held_out"].to_numpy(zero_copy_only=False)
     n = np.bincount(index, np.repeat(~held, lengths), len(words)).astype(np.int32)
-    scores = np.concatenate([model.score(part["text"].to_pylist()) for part in text_chunks(docs, _SCORED_BYTES)])
-    rows = [{"doc_id": i, "held_out": h, "n_tokens": m, "score": s} for i, h, m, s in
-            zip(docs["doc_id"].to_pylist(), held.tolist(), lengths.tolist(), scores.tolist(), strict=True)]
-    # Sorted hashes fall into buckets in order, so answers can be put end to end.
-    edges = np.searchsorted(words, np.array([(b << 64) // buckets for b in range(buckets)], np.uint64))
-    edges = pa.array([*edges, len(words), len(words)], pa.int32())
-    packed = zstandard.ZstdCompressor(level=1).compress(index.astype(np.uint32).tobytes())
+    grams, gram_n = _distinct_grams(docs)
+    raw = [(t or "").encode() for t in texts]
+    rows = [{"doc_id": i, "held_out": h, "n_tokens": m, "n_bytes": len(r)} for i, h, m, r in
+            zip(docs["doc_id"].to_pylist(), held.tolist(), lengths.tolist(), raw, strict=True)]
+
+    def dealt(values: np.ndarray, first: list[int]) -> pa.Array:
+        # Sorted values fall into buckets in order, so answers can be put end to end.
+        return pa.array([*np.searchsorted(values, np.array(first, values.dtype)), len(values), len(values)], pa.int32())
+
+    by_word = dealt(words, [(b << 64) // buckets for b in range(buckets)])
+    by_end = dealt(grams, [(b << 16) // buckets << 24 for b in range(buckets)])
+    pack = zstandard.ZstdCompressor(level=3).compress
     return pa.RecordBatch.from_arrays([
         pa.array([chunk] * (buckets + 1)), pa.array([*range(buckets), -1], pa.int32()),
-        pa.ListArray.from_arrays(edges, pa.array(words.view(np.int64))), pa.ListArray.from_arrays(edges, pa.array(n)),
+        pa.ListArray.from_arrays(by_word, pa.array(words.view(np.int64))), pa.ListArray.from_arrays(by_word, pa.array(n)),
+        pa.ListArray.from_arrays(by_end, pa.array(grams)), pa.ListArray.from_arrays(by_end, pa.array(gram_n)),
         pa.array([None] * buckets + [rows], _CHUNKS.field("docs").type),
-        pa.array([None] * buckets + [packed], pa.binary())], schema=_CHUNKS)
+        pa.array([None] * buckets + [pack(b"".join(raw))], pa.binary()),
+        pa.array([None] * buckets + [pack(np.diff(grams, prepend=0).tobytes())], pa.binary())], schema=_CHUNKS)
+
+
+def _count_pairs(requests: DataFrame) -> np.ndarray:
+    """How often each byte follows each other one in the training documents (256 x 256)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16)
+        for batch in batches:
+            total += np.bincount(_pair(batch["grams"].flatten().to_numpy()), batch["gram_n"].flatten().to_numpy(), 1 << 16)
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs].astype(np.int64))], ["pair", "n"])
 
+    rows = requests.select("grams", "gram_n").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()
+    out = np.zeros(1 << 16)
+    for pair, n in rows:
+        out[pair] = n
+    return out.reshape(256, 256)
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """The summed count of every requested word of a bucket; ``distinct`` counts the known ones once."""
-    words, n = (requests[c].combine_chunks() for c in ("words", "n"))
-    known, index = np.unique(words.flatten().to_numpy(), return_inverse=True)
-    total = np.bincount(index, n.flatten().to_numpy(), len(known)).astype(np.int64)
+
+def _answer(requests: pa.Table, short: np.ndarray) -> pa.Table:
+    """The summed count of every requested word of a bucket, and the log10 probability of every requested run.
+
+    ``distinct`` counts the known words once.
+    """
+    def summed(values: str, n: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        values, n = (requests[c].combine_chunks() for c in (values, n))
+        known, index = np.unique(values.flatten().to_numpy(), return_inverse=True)
+        edges = pa.array(np.append(0, np.cumsum(pa.compute.list_value_length(values).to_numpy())), pa.int32())
+        return known, index, np.bincount(index, n.flatten().to_numpy(), len(known)).astype(np.int64), edges
+
+    _, index, total, edges = summed("words", "n")
     distinct = np.zeros(len(requests), np.int64)
     distinct[0] = (total > 0).sum()
-    edges = pa.array(np.append(0, np.cumsum(pa.compute.list_value_length(words).to_numpy())), pa.int32())
+    grams, gram_index, gram_total, gram_edges = summed("grams", "gram_n")
+    logs = long_contexts(grams[gram_total > 0], gram_total[gram_total > 0], grams, short).astype(np.float32)
     return pa.table({"chunk": requests["chunk"], "bucket": requests["bucket"], "distinct": pa.array(distinct),
-                     "counts": pa.ListArray.from_arrays(edges, pa.array(total[index]))})
+                     "counts": pa.ListArray.from_arrays(edges, pa.array(total[index])),
+                     "gram_logs": pa.ListArray.from_arrays(gram_edges, pa.array(logs[gram_index]))})
 
 
 def _sum_up(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-    """Per document of a chunk, the number of known tokens and the sum of log10(count + 1)."""
+    """Per document of a chunk, its number of known tokens, the sum of log10(count + 1), and its byte score."""
     docs = pa.Table.from_struct_array(chunk["docs"].combine_chunks().flatten())
-    counts = answers.sort_by("bucket")["counts"].combine_chunks().flatten().to_numpy()
-    index = np.frombuffer(zstandard.ZstdDecompressor().decompress(chunk["tokens"][0].as_py()), np.uint32)
-    lengths = docs["n_tokens"].to_numpy()
+    answers = answers.sort_by("bucket")
+    counts, gram_logs = (answers[c].combine_chunks().flatten().to_numpy() for c in ("counts", "gram_logs"))
+    unpack = zstandard.ZstdDecompressor().decompress
+    raw, ends = unpack(chunk["texts"][0].as_py()), np.cumsum(docs["n_bytes"].to_numpy()).tolist()
+    texts = [raw[a:b].decode() for a, b in zip([0, *ends], ends)]
+    runs = np.cumsum(np.frombuffer(unpack(chunk["runs"][0].as_py()), np.int64))
+    scores = []
+    for part in text_chunks(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), _COUNTED_BYTES):
+        grams, starts = _grams(part["text"].to_pylist())
+        scores.append(np.add.reduceat(gram_logs[np.searchsorted(runs, grams)].astype(np.float64), starts))
+    _, index, lengths = _tokens(texts)
     starts = np.cumsum(lengths) - lengths
     known = np.add.reduceat((counts > 0)[index].astype(np.int64), starts)
     logs = np.add.reduceat(np.log10(counts + 1.0)[index], starts)
-    return docs.append_column("n_known", pa.array(known)).append_column("logs", pa.array(logs))
+    return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": docs["n_tokens"],
+                     "score": np.concatenate(scores), "n_known": known, "logs": logs})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -201,23 +228,27 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = spark.sparkContext.broadcast(train_bytes(docs.where(~F.col("held_out"))))
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in text_chunks(batch, _CHUNK_BYTES):
-                yield _chunk(part, chunk, buckets, model.value)
+                yield _chunk(part, chunk, buckets)
                 chunk += 1
 
     # Written once, since later steps refer to the chunks by number.
     chunks = stage(docs.mapInArrow(split, _CHUNKS_DDL), "language-model")
-    requests = chunks.where("bucket >= 0").select("chunk", "bucket", "words", "n")
+    requests = chunks.where("bucket >= 0").select("chunk", "bucket", "words", "n", "grams", "gram_n")
+    short = spark.sparkContext.broadcast(short_contexts(_count_pairs(requests)))
+
+    def answer(asked: pa.Table) -> pa.Table:
+        return _answer(asked, short.value)
+
     answers = stage(requests.groupBy("bucket").applyInArrow(
-        _answer, "chunk long, bucket int, distinct long, counts array<long>"), "language-model")
-    held = chunks.where("bucket < 0").select("chunk", "docs", "tokens")
-    sums = held.groupBy("chunk").cogroup(answers.select("chunk", "bucket", "counts").groupBy("chunk")).applyInArrow(
+        answer, "chunk long, bucket int, distinct long, counts array<long>, gram_logs array<float>"), "language-model")
+    held = chunks.where("bucket < 0").select("chunk", "docs", "texts", "runs")
+    sums = held.groupBy("chunk").cogroup(answers.select("chunk", "bucket", "counts", "gram_logs").groupBy("chunk")).applyInArrow(
         _sum_up, "doc_id long, held_out boolean, n_tokens long, score double, n_known long, logs double")
     trained = F.aggregate("docs", F.lit(0).cast("long"),
                           lambda n, d: n + F.when(d["held_out"], 0).otherwise(d["n_tokens"]))
