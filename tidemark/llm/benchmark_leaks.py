@@ -87,13 +87,14 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``items`` item_id and text. Letters and digits count, in lower case.
     The best place is given; ``row`` is a hash of id and text that names the document where ids are null
     or repeated. Null and empty texts match nothing, nor do items with fewer than eight words.
-    Items shorter than 15 words make the stride shorter. Other columns are ignored.
+    Items shorter than 16 words make the stride shorter. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     items = stage(items.select("item_id", _words("text").alias("item")).where(F.size("item") >= WINDOW_WORDS),
                   "benchmark-leaks")
     count, shortest = items.agg(F.count(F.lit(1)), F.min(F.size("item"))).first()
-    stride = min(STRIDE, (shortest or 2 * STRIDE) - WINDOW_WORDS + 1)
+    # Short enough that a copy with a changed word at its edge still holds a whole window.
+    stride = max(1, min(STRIDE, (shortest or 2 * STRIDE) - WINDOW_WORDS))
     parts = max(1, -(-count // _ITEMS_AT_ONCE))
     probes = _blocks(fingerprints(docs.select("row", _words("text").alias("words")), "words", stride))
 
