@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -33,6 +34,8 @@ _BREAK = b"\xff"  # a byte that UTF-8 never has
 _LOWER_AND_BREAK = bytes(0xFF if chr(i) in ".,;:!?\n\x0b\x0c\r" else i + 32 if 65 <= i <= 90 else i for i in range(256))
 _SPARK_SEED = 42
 
+_CHUNKS = pa.schema([("lang", pa.string()), ("words", pa.binary()), ("numbers", pa.binary()), ("shard", pa.int32())])
+_CHUNKS_DDL = "lang string, words binary, numbers binary, shard int"
 _COUNTS = pa.schema([("phrase", pa.string()), ("since", pa.int32()), ("n", pa.int64())])
 _COUNTS_DDL = "phrase string, since int, n long"
 
@@ -57,65 +60,87 @@ def _reached(phrases: list[bytes], first_step: np.ndarray) -> np.ndarray:
     return np.maximum(first_step[hashes & slots], first_step[hashes >> np.uint64(32) & slots])
 
 
-def _count_phrases(lang: bytes, segments: list[bytes], step: int, shards: int, first_step: np.ndarray) -> pa.RecordBatch:
-    """How often each phrase that this step has to count occurs in the segments.
+def _number_words(docs: DataFrame, shards: int) -> DataFrame:
+    """The texts as chunks of one language each: the distinct words, and their numbers in the order of the text.
+
+    Number 0 is a break. Chunks are dealt to the shards in turn.
+    """
+    chunk = _CHUNK_BYTES
+
+    def numbered(lang: str, segments: list[bytes], turn: int) -> pa.RecordBatch:
+        ids = defaultdict()
+        ids.default_factory = ids.__len__
+        words = _BREAK.join([b"", *segments]).replace(_BREAK, b" \xff ").split()
+        numbers = np.fromiter(map(ids.__getitem__, words), np.int32, len(words))
+        return pa.RecordBatch.from_pydict({"lang": [lang], "words": [b" ".join(ids)], "numbers": [numbers.tobytes()],
+                                           "shard": [turn % shards]}, _CHUNKS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, turn = defaultdict(list), 0, TaskContext.get().partitionId()
+        for batch in batches:
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for segment in _segments(text, chunk):
+                    waiting[lang].append(segment)
+                    size += len(segment)
+                    if size > chunk:
+                        for turn, (lang_now, segments) in enumerate(waiting.items(), turn + 1):
+                            yield numbered(lang_now, segments, turn)
+                        waiting, size = defaultdict(list), 0
+        for turn, (lang_now, segments) in enumerate(waiting.items(), turn + 1):
+            yield numbered(lang_now, segments, turn)
+
+    return docs.select(F.coalesce("lang", F.lit("und")), "text").mapInArrow(run, _CHUNKS_DDL)
+
+
+def _count_phrases(lang: str, own: list[bytes], word: np.ndarray, step: int, shards: int,
+                   first_step: np.ndarray) -> pa.RecordBatch:
+    """How often each phrase that this step has to count occurs in a chunk with the distinct words ``own``.
 
     A phrase is written behind its language and a tab. The one without words stands for the number of all words.
     """
-    ids = defaultdict()
-    ids.default_factory = ids.__len__
-    words = _BREAK.join(segments).replace(_BREAK, b" \xff ").split()
-    word = np.fromiter(map(ids.__getitem__, [_BREAK, *words]), np.int64, len(words) + 1)[1:]
-    own, phrase = list(ids), word               # texts of the distinct phrases, and the phrase at each place
-    at = np.flatnonzero(word)                   # places where a phrase of the present length may start
-    found = [([lang + b"\t"], np.array([len(at)]), np.zeros(1, np.int64))] if step < shards else []
-    since = np.zeros(len(words), np.int64)      # by place: the step from which its phrase is counted
-    for length in range(1, MAX_WORDS + 1):
-        kinds, first, inverse, n = np.unique(phrase[at], return_index=True, return_inverse=True, return_counts=True)
-        if length == 1:
-            texts = [lang + b"\t" + own[i] for i in kinds]
-        else:
-            texts = [lang + b"\t" + b" ".join(words[i:i + length]) for i in at[first]]
-        start = since[at[first]]
-        due = np.flatnonzero((start <= step) & (step < start + shards))
-        found.append(([texts[i] for i in due], n[due], start[due]))
-        if length == MAX_WORDS or not len(at):
-            break
-        # A longer phrase starts where this one and the next place's have both reached the threshold.
-        steps = np.full(len(words) + 1, _NEVER, np.int64)
-        steps[at] = _reached(texts, first_step)[inverse]
-        numbers = np.zeros(len(words), np.int64)
-        numbers[at] = inverse
+    head = lang.encode() + b"\t"
+    texts = [head + w for w in own]                  # the distinct phrases of the present length
+    n = np.bincount(word, minlength=len(own))
+    found = [([head, *texts[1:]], np.concatenate([[n[1:].sum()], n[1:]]), np.zeros(len(own), np.int64))] if step < shards else []
+    reached = _reached(texts, first_step)
+    reached[0] = _NEVER                              # no phrase goes across a break
+    phrase, steps = word.astype(np.int64), np.append(reached[word], np.uint8(_NEVER))
+    for length in range(2, MAX_WORDS + 1):
+        # A phrase is counted once the two shorter ones in it, here and at the next place, have reached the threshold.
         later = np.maximum(steps[:-1], steps[1:])
         at = np.flatnonzero(later < step)
-        since[at] = later[at] + 1
-        phrase = np.zeros(len(words), np.int64)
-        phrase[at] = numbers[at] * len(ids) + word[at + length]
+        if not len(at):
+            break
+        kinds, first, inverse, n = np.unique(phrase[at] * len(own) + word[at + length - 1],
+                                             return_index=True, return_inverse=True, return_counts=True)
+        start = later[at[first]].astype(np.int64) + 1
+        due = step < start + shards
+        if length == MAX_WORDS:
+            kinds, first, n, start, due = (x[due] for x in (kinds, first, n, start, due))
+        texts = [head + b" ".join([own[i] for i in ids])
+                 for ids in np.stack([word[at[first] + i] for i in range(length)], 1).tolist()]
+        found.append((list(compress(texts, due)), n[due], start[due]))
+        if length < MAX_WORDS:
+            steps = np.full(len(word) + 1, _NEVER, np.uint8)
+            steps[at] = _reached(texts, first_step)[inverse]
+            phrase[at] = inverse
+    if not found:
+        return pa.RecordBatch.from_pylist([], _COUNTS)
     texts = [t.decode() for part, _, _ in found for t in part]
     n, start = (np.concatenate([f[i] for f in found]) for i in (1, 2))
     return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(start, pa.int32()), pa.array(n, pa.int64())],
                                       schema=_COUNTS)
 
 
-def _scan(shard: DataFrame, step: int, shards: int, first_step: Broadcast) -> DataFrame:
-    chunk = _CHUNK_BYTES
-
+def _scan(chunks: DataFrame, step: int, shards: int, first_step: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(first_step.value, np.uint8)
-        waiting, size = defaultdict(list), 0
         for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for segment in _segments(text, chunk):
-                    waiting[lang.encode()].append(segment)
-                    size += len(segment)
-                    if size > chunk:
-                        for lang_now, segments in waiting.items():
-                            yield _count_phrases(lang_now, segments, step, shards, table)
-                        waiting, size = defaultdict(list), 0
-        for lang_now, segments in waiting.items():
-            yield _count_phrases(lang_now, segments, step, shards, table)
+            for lang, words, numbers in zip(*batch.columns, strict=True):
+                yield _count_phrases(lang.as_py(), words.as_py().split(b" "), np.frombuffer(numbers.as_buffer(), np.int32),
+                                     step, shards, table)
 
-    return shard.select("lang", "text").mapInArrow(run, _COUNTS_DDL)
+    return chunks.select("lang", "words", "numbers").mapInArrow(run, _COUNTS_DDL)
 
 
 def _slots_taken(phrases: DataFrame, n_slots: int) -> np.ndarray:
@@ -140,13 +165,10 @@ def count_frequent_phrases(docs: DataFrame, at_least: int = 30, shards: int = 3)
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "phrases")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"),
-                 (F.monotonically_increasing_id() % shards).alias("shard"))
-     .write.partitionBy("shard").parquet(f"{folder}/texts"))
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_slots = min(_MOST_SLOTS, max(1 << 16, 1 << (size // 64).bit_length()))
+    _number_words(docs, shards).write.partitionBy("shard").parquet(f"{folder}/texts")
+    texts = spark.read.schema(_CHUNKS_DDL).parquet(f"{folder}/texts")
+    size = texts.agg(F.sum(F.octet_length("numbers"))).first()[0] or 0
+    n_slots = min(_MOST_SLOTS, max(1 << 16, 1 << (size // 16).bit_length()))
 
     first_step = np.full(n_slots, _NEVER, np.uint8)
     finished, open_counts, step, last_change = [], None, 0, -1

@@ -126,7 +126,8 @@ def _search(anchors: DataFrame, candidates: DataFrame, shards: tuple[int, int],
     def dealt(rows: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
         shard = F.pmod(F.xxhash64("vec_id", F.lit("shard")), F.lit(n)).alias(own)
         # New names for the same columns, since both sides come from one table.
-        return rows.select(*[F.col(c).alias(c) for c in rows.columns], shard, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+        return rows.select(*[F.col(c).alias(c) for c in rows.columns], shard,
+                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def run(own: pa.Table, rows: pa.Table) -> pa.Table:
         found = list(find(own, rows)) if len(own) and len(rows) else []
