@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.session import scratch_path
+from tidemark.session import scratch_path, stage
 from tidemark.sources.tables import read_table
 
 MAX_WORDS = 4
@@ -32,7 +31,8 @@ _MOST_SLOTS = 1 << 26
 _CHUNK_BYTES = 8_000_000
 _BREAK = b"\xff"  # a byte that UTF-8 never has
 _LOWER_AND_BREAK = bytes(0xFF if chr(i) in ".,;:!?\n\x0b\x0c\r" else i + 32 if 65 <= i <= 90 else i for i in range(256))
-_SPARK_SEED = 42
+_SPARK_SEED = 42  # of xxhash64
+_TURN = 13        # bits by which a phrase's code is turned before the next word's code goes in
 
 _CHUNKS = pa.schema([("lang", pa.string()), ("words", pa.binary()), ("numbers", pa.binary()), ("shard", pa.int32())])
 _CHUNKS_DDL = "lang string, words binary, numbers binary, shard int"
@@ -53,11 +53,18 @@ def _segments(text: str | None, most: int) -> Iterator[bytes]:
     yield rest
 
 
-def _reached(phrases: list[bytes], first_step: np.ndarray) -> np.ndarray:
-    """The step in which each phrase reached the threshold, or ``_NEVER``."""
-    hashes = np.fromiter((xxh64_intdigest(p, _SPARK_SEED) for p in phrases), np.uint64, len(phrases))
+def _turned(code: np.ndarray) -> np.ndarray:
+    return code << np.uint64(_TURN) | code >> np.uint64(64 - _TURN)
+
+
+def _reached(codes: np.ndarray, first_step: np.ndarray) -> np.ndarray:
+    """The step in which the phrase of each code reached the threshold, or ``_NEVER``."""
     slots = np.uint64(len(first_step) - 1)
-    return np.maximum(first_step[hashes & slots], first_step[hashes >> np.uint64(32) & slots])
+    return np.maximum(first_step[codes & slots], first_step[codes >> np.uint64(32) & slots])
+
+
+def _codes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter((xxh64_intdigest(w, _SPARK_SEED) for w in words), np.uint64, len(words))
 
 
 def _number_words(docs: DataFrame, shards: int) -> DataFrame:
@@ -99,37 +106,42 @@ def _count_phrases(lang: str, own: list[bytes], word: np.ndarray, step: int, sha
     A phrase is written behind its language and a tab. The one without words stands for the number of all words.
     """
     head = lang.encode() + b"\t"
-    texts = [head + w for w in own]                  # the distinct phrases of the present length
-    n = np.bincount(word, minlength=len(own))
-    found = [([head, *texts[1:]], np.concatenate([[n[1:].sum()], n[1:]]), np.zeros(len(own), np.int64))] if step < shards else []
-    reached = _reached(texts, first_step)
-    reached[0] = _NEVER                              # no phrase goes across a break
-    phrase, steps = word.astype(np.int64), np.append(reached[word], np.uint8(_NEVER))
+    starts = [head + w for w in own]
+    starts[0] = head
+    found = []
+    if step < shards:
+        n = np.bincount(word, minlength=len(own))
+        n[0] = n[1:].sum()
+        found.append((starts, n, np.zeros(len(own), np.int64)))
+    next_codes, codes = _codes(own), _codes(starts)[word]  # of a later word, and of the phrase at each place
+    steps = np.append(_reached(codes, first_step), np.uint8(_NEVER))
+    steps[:-1][word == 0] = _NEVER                         # no phrase goes across a break
+    phrase = word.astype(np.int64)                         # a number for the phrase at each place
     for length in range(2, MAX_WORDS + 1):
         # A phrase is counted once the two shorter ones in it, here and at the next place, have reached the threshold.
         later = np.maximum(steps[:-1], steps[1:])
         at = np.flatnonzero(later < step)
+        if length == MAX_WORDS:
+            at = at[later[at] + shards >= step]
         if not len(at):
             break
-        kinds, first, inverse, n = np.unique(phrase[at] * len(own) + word[at + length - 1],
-                                             return_index=True, return_inverse=True, return_counts=True)
-        start = later[at[first]].astype(np.int64) + 1
-        due = step < start + shards
-        if length == MAX_WORDS:
-            kinds, first, n, start, due = (x[due] for x in (kinds, first, n, start, due))
-        texts = [head + b" ".join([own[i] for i in ids])
-                 for ids in np.stack([word[at[first] + i] for i in range(length)], 1).tolist()]
-        found.append((list(compress(texts, due)), n[due], start[due]))
-        if length < MAX_WORDS:
-            steps = np.full(len(word) + 1, _NEVER, np.uint8)
-            steps[at] = _reached(texts, first_step)[inverse]
-            phrase[at] = inverse
+        last = word[at + length - 1]
+        _, first, inverse, n = np.unique(phrase[at] * len(own) + last, return_index=True, return_inverse=True,
+                                         return_counts=True)
+        since = later[at[first]].astype(np.int64) + 1
+        due = np.flatnonzero(step < since + shards)
+        texts = [b" ".join([starts[ids[0]], *[own[i] for i in ids[1:]]])
+                 for ids in np.stack([word[at[first[due]] + i] for i in range(length)], 1).tolist()]
+        found.append((texts, n[due], since[due]))
+        codes[at] = _turned(codes[at]) ^ next_codes[last]
+        steps = np.full(len(word) + 1, _NEVER, np.uint8)
+        steps[at] = _reached(codes[at], first_step)
+        phrase[at] = inverse
     if not found:
         return pa.RecordBatch.from_pylist([], _COUNTS)
-    texts = [t.decode() for part, _, _ in found for t in part]
-    n, start = (np.concatenate([f[i] for f in found]) for i in (1, 2))
-    return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(start, pa.int32()), pa.array(n, pa.int64())],
-                                      schema=_COUNTS)
+    texts = pa.array([t for part, _, _ in found for t in part], pa.binary()).view(pa.string())
+    n, since = (np.concatenate([f[i] for f in found]) for i in (1, 2))
+    return pa.RecordBatch.from_arrays([texts, pa.array(since, pa.int32()), pa.array(n, pa.int64())], schema=_COUNTS)
 
 
 def _scan(chunks: DataFrame, step: int, shards: int, first_step: Broadcast) -> DataFrame:
@@ -137,16 +149,18 @@ def _scan(chunks: DataFrame, step: int, shards: int, first_step: Broadcast) -> D
         table = np.frombuffer(first_step.value, np.uint8)
         for batch in batches:
             for lang, words, numbers in zip(*batch.columns, strict=True):
-                yield _count_phrases(lang.as_py(), words.as_py().split(b" "), np.frombuffer(numbers.as_buffer(), np.int32),
-                                     step, shards, table)
+                numbers = np.frombuffer(numbers.as_buffer(), np.int32)
+                yield _count_phrases(lang.as_py(), words.as_py().split(b" "), numbers, step, shards, table)
 
     return chunks.select("lang", "words", "numbers").mapInArrow(run, _COUNTS_DDL)
 
 
 def _slots_taken(phrases: DataFrame, n_slots: int) -> np.ndarray:
     """The slots of the given phrases. The driver gets one bit for each slot, never the phrases."""
-    code = F.xxhash64("phrase")
-    slots = F.array(*(h.bitwiseAND(F.lit(n_slots - 1)) + 1 for h in (code, F.shiftrightunsigned(code, 32))))
+    code = F.aggregate(F.split("phrase", " "), F.lit(0).cast("long"), lambda code, word: (
+        F.shiftleft(code, _TURN).bitwiseOR(F.shiftrightunsigned(code, 64 - _TURN)).bitwiseXOR(F.xxhash64(word))))
+    phrases = phrases.select(code.alias("code"))
+    slots = F.array(*(h.bitwiseAND(F.lit(n_slots - 1)) + 1 for h in (F.col("code"), F.shiftrightunsigned("code", 32))))
     blocks = (phrases.select(F.explode(slots).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("block"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
     taken = np.zeros(n_slots, bool)
@@ -157,7 +171,7 @@ def _slots_taken(phrases: DataFrame, n_slots: int) -> np.ndarray:
     return taken
 
 
-def count_frequent_phrases(docs: DataFrame, at_least: int = 30, shards: int = 3) -> DataFrame:
+def count_frequent_phrases(docs: DataFrame, at_least: int = 30, shards: int = 2) -> DataFrame:
     """Exact counts of all phrases of up to four words that occur ``at_least`` times in texts of one language.
 
     The result has ``lang``, ``phrase``, ``words`` (their number) and ``n``. The row with no words has the number of
@@ -201,20 +215,21 @@ def count_frequent_phrases(docs: DataFrame, at_least: int = 30, shards: int = 3)
     return counts.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("words"), "n")
 
 
-def _count_of(rows: DataFrame, part: str, counts: DataFrame, often: int, name: str) -> DataFrame:
+def _with_count(rows: DataFrame, part: str, counts: DataFrame, often: int, name: str) -> DataFrame:
     """Add the count of the phrase in column ``part``.
 
     A word may begin a large share of all phrases. The counts of such parts are broadcast: at most a thousand of
-    each length occur ``often``, a thousandth of the corpus.
+    each length occur ``often``, a thousandth of the corpus. In the other join, what they found is spread by phrase.
     """
-    counts = counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name))
-    hot, others = F.broadcast(counts.where(F.col(name) >= often)), counts.where(F.col(name) < often)
-    keys = ["lang", part]
-    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(others, keys))
+    hot = counts.where(F.col("n") >= often).select("lang", F.col("phrase").alias(part), F.col("n").alias("hot"))
+    others = counts.where(F.col("n") < often).select("lang", F.col("phrase").alias("key"), F.col("n").alias("other"))
+    key = F.when(F.col("hot").isNull(), F.col(part)).otherwise(F.concat(F.lit("\t"), "phrase"))  # no phrase has a tab
+    return (rows.join(F.broadcast(hot), ["lang", part], "left").withColumn("key", key)
+            .join(others, ["lang", "key"], "left").withColumn(name, F.coalesce("hot", "other")).drop("hot", "other", "key"))
 
 
 def mine_collocations(docs: DataFrame, at_least: int = 30, most: int = 2000, covered_percent: int = 80,
-                      shards: int = 3) -> DataFrame:
+                      shards: int = 2) -> DataFrame:
     """The ``most`` best phrases of two to four words of each language, of documents with ``lang`` and ``text``.
 
     Texts are lower-cased (A-Z) and cut at sentence marks and line breaks; words stand between spaces and tabs. A
@@ -225,16 +240,16 @@ def mine_collocations(docs: DataFrame, at_least: int = 30, most: int = 2000, cov
     A null text has no words, and a null language counts as ``und``. Repeated rows count each time. Other columns
     are ignored. Without phrases that are frequent enough the result is empty.
     """
-    counts = count_frequent_phrases(docs, at_least, shards)
+    counts = stage(count_frequent_phrases(docs, at_least, shards), "phrases")
     totals = counts.where("words = 0").select("lang", F.col("n").alias("total"))
     often = -(-(totals.agg(F.sum("total")).first()[0] or 1) // 1000)
     parts, phrases = counts.where("words between 1 and 3"), counts.where("words > 1")
 
-    cuts = (phrases.withColumn("w", F.split("phrase", " "))
-            .select("lang", "phrase", F.col("n").alias("a"), "w", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
+    cuts = (phrases.withColumn("w", F.split("phrase", " ")).withColumnRenamed("n", "a")
+            .withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
             .select("lang", "phrase", "a", "cut", F.array_join(F.slice("w", 1, F.col("cut")), " ").alias("first"),
                     F.array_join(F.slice("w", F.col("cut") + 1, F.size("w")), " ").alias("rest")))
-    cuts = _count_of(_count_of(cuts, "first", parts, often, "l"), "rest", parts, often, "r")
+    cuts = _with_count(_with_count(cuts, "first", parts, often, "l"), "rest", parts, often, "r")
     # Products go beyond 64 bits, so they are decimals.
     score = F.expr("(cast(a as decimal(20,0)) * 2000000) div (l + r)")
     weakest = (cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("at"))
@@ -243,7 +258,8 @@ def mine_collocations(docs: DataFrame, at_least: int = 30, most: int = 2000, cov
     # A phrase one word longer occurs at least as often as any still longer one around it, so it is enough to look at.
     inner = F.array(*[F.array_join(F.slice("w", start, F.size("w") - 1), " ") for start in (1, 2)])
     longer = (phrases.where("words > 2").withColumn("w", F.split("phrase", " "))
-              .select("lang", "n", F.explode(inner).alias("phrase")).groupBy("lang", "phrase").agg(F.max("n").alias("longer")))
+              .select("lang", "n", F.explode(inner).alias("phrase"))
+              .groupBy("lang", "phrase").agg(F.max("n").alias("longer")))
     covered = F.expr(f"cast(longer as decimal(20,0)) * 100 >= cast(a as decimal(20,0)) * {int(covered_percent)}")
     kept = weakest.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False)))
 
@@ -251,8 +267,10 @@ def mine_collocations(docs: DataFrame, at_least: int = 30, most: int = 2000, cov
     order = [F.desc("score"), F.desc("a"), "phrase"]
     part = F.pmod(F.xxhash64("phrase"), F.lit(64))
     for by in (["lang", part], ["lang"]):
-        kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= most)
-    return kept.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        kept = kept.withColumn("rank", rank).where(F.col("rank") <= most)
+    return (kept.join(F.broadcast(totals), "lang")
+            .select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score"))
 
 
 def mine_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
