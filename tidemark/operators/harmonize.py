@@ -54,6 +54,12 @@ def map_headers(headers: Sequence[str], keep: Sequence[str] = tuple(CANONICAL))
     return out
 
 
+def canonical_headers(headers: Column) -> Column:
+    """The canonical column of every header in an array of texts, null for other headers."""
+    synonyms = F.create_map(*[F.lit(text) for pair in _LOOKUP.items() for text in pair])
+    return F.transform(headers, lambda h: F.try_element_at(synonyms, F.lower(h)))
+
+
 def _canonical_exprs(df: DataFrame, keep: Sequence[str], null_tokens: bool) -> dict[str, Column]:
     mapping = {canon: h for h, canon in map_headers(df.columns, keep) if canon is not None}
     exprs = {}

@@ -3,8 +3,8 @@
 Writing goes through a Python data source: every task writes its own workbooks straight
 to the target folder, starting a new file whenever a sheet would exceed the sheet row
 limit, so no workbook is ever assembled on the driver. Reading lists the folder with the
-binary-file source and parses each workbook in a ``mapInPandas`` task, so files are read
-in parallel; one workbook is one task, as a zip archive cannot be split.
+binary-file source and parses each workbook in a task of its own, as a zip archive cannot be
+split. Sheets are read and written row by row and never held in memory.
 
 Only cell values are handled: one sheet, text cells, a header row.
 """
@@ -12,14 +12,19 @@ Only cell values are handled: one sheet, text cells, a header row.
 from __future__ import annotations
 
 import io
+import itertools
 import re
 import sys
 import uuid
 import zipfile
+import zlib
+from collections.abc import Iterator
+from contextlib import closing
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +35,9 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHEET_ROW_LIMIT = 1_048_576          # rows per sheet, header included
+SHEET_BYTE_LIMIT = 1 << 30           # a longer sheet would need an extended archive, which not all programs read
 FORMAT_NAME = "tidemark_xlsx"
+_BATCH_ROWS = 10_000
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -107,19 +114,40 @@ def _row_xml(r: int, values) -> str:
     return f'<row r="{r}">{"".join(cells)}</row>'
 
 
+class WorkbookFile:
+    """A one-sheet workbook written to ``out`` row by row, as text cells. None leaves a cell empty."""
+
+    def __init__(self, out, header: list[str]):
+        self._zip = zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED)
+        self._zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
+        self._zip.writestr("_rels/.rels", _ROOT_RELS)
+        self._zip.writestr("xl/workbook.xml", _WORKBOOK)
+        self._zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        self._sheet = self._zip.open("xl/worksheets/sheet1.xml", "w")
+        self.rows = self.size = 0
+        self._write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                    f'<worksheet xmlns="{_NS}"><sheetData>{_row_xml(1, header)}')
+
+    def _write(self, xml: str) -> None:
+        self.size += self._sheet.write(xml.encode())
+
+    def add(self, values) -> None:
+        self.rows += 1
+        self._write(_row_xml(self.rows + 1, values))
+
+    def close(self) -> None:
+        self._write("</sheetData></worksheet>")
+        self._sheet.close()
+        self._zip.close()
+
+
 def workbook_bytes(header: list[str], rows) -> bytes:
     """A one-sheet workbook: header row, then ``rows`` as text cells (None stays empty)."""
-    body = [_row_xml(1, header)] + [_row_xml(i + 2, row) for i, row in enumerate(rows)]
-    sheet = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-             f'<worksheet xmlns="{_NS}"><sheetData>{"".join(body)}</sheetData></worksheet>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        z.writestr("_rels/.rels", _ROOT_RELS)
-        z.writestr("xl/workbook.xml", _WORKBOOK)
-        z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        z.writestr("xl/worksheets/sheet1.xml", sheet)
-    return buf.getvalue()
+    out = io.BytesIO()
+    with closing(WorkbookFile(out, header)) as workbook:
+        for row in rows:
+            workbook.add(row)
+    return out.getvalue()
 
 
 def _text_of(cell, shared: list[str]) -> str | None:
@@ -134,8 +162,8 @@ def _text_of(cell, shared: list[str]) -> str | None:
     return _decode(v.text)
 
 
-def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """All rows of the first sheet as lists of text (None for empty cells)."""
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """The rows of the first sheet in turn, as lists of text (None for empty cells)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         wb = ET.fromstring(z.read("xl/workbook.xml"))
@@ -149,20 +177,36 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
         if "xl/sharedStrings.xml" in names:
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_decode("".join(t.text or "" for t in si.iter(f"{{{_NS}}}t"))) for si in sst]
-        sheet = ET.fromstring(z.read(sheet_path))
-    rows = []
-    for row in sheet.iter(f"{{{_NS}}}row"):
-        cells: dict[int, str | None] = {}
-        for i, cell in enumerate(row.findall(f"{{{_NS}}}c")):
-            ref = cell.get("r")
-            cells[_column_index(ref) if ref else i] = _text_of(cell, shared)
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        with z.open(sheet_path) as sheet:
+            rows = None
+            for event, element in ET.iterparse(sheet, events=("start", "end")):
+                if event == "start" and element.tag == f"{{{_NS}}}sheetData":
+                    rows = element
+                elif event == "end" and element.tag == f"{{{_NS}}}row":
+                    yield _cells(element, shared)
+                    rows.clear()
+
+
+def first_sheet_rows(content: bytes) -> list[list[str | None]]:
+    return list(sheet_rows(content))
+
+
+def _cells(row, shared: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for i, cell in enumerate(row.findall(f"{{{_NS}}}c")):
+        ref = cell.get("r")
+        cells[_column_index(ref) if ref else i] = _text_of(cell, shared)
+    return [cells.get(i) for i in range(max(cells, default=-1) + 1)]
 
 
 # ---------------------------------------------------------------- writing
 
+def _filesystem(path: str):
+    """The file system of ``path`` and the path in it. Hadoop's names s3a and s3n stand for s3."""
+    from pyarrow import fs
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", path))
+
+
 class _Written(WriterCommitMessage):
     def __init__(self, files: list[str]):
         self.files = files
@@ -181,42 +225,32 @@ class _XlsxWriter(DataSourceWriter):
         self.unpublished = f"_unpublished-{uuid.uuid4().hex}"
 
     def write(self, iterator):
-        from pyarrow import fs
         from pyspark import TaskContext
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        filesystem, base = fs.FileSystem.from_uri(self.path)
+        filesystem, base = _filesystem(self.path)
         filesystem.create_dir(f"{base}/{self.unpublished}", recursive=True)
         run = uuid.uuid4().hex[:8]
-        files, batch, seq = [], [], 0
-
-        def flush():
-            nonlocal batch, seq
-            name = f"part-{part:05d}-{seq:03d}-{run}.xlsx"
-            with filesystem.open_output_stream(f"{base}/{self.unpublished}/{name}") as out:
-                out.write(workbook_bytes(self.header, batch))
-            files.append(name)
-            batch, seq = [], seq + 1
-
-        for row in iterator:
-            batch.append([None if v is None else str(v) for v in row])
-            if len(batch) >= self.rows_per_file:
-                flush()
-        if batch or not files:
-            flush()
+        rows, files = iter(iterator), []
+        row = next(rows, None)
+        while row is not None or not files:
+            files.append(f"part-{part:05d}-{len(files):03d}-{run}.xlsx")
+            with (filesystem.open_output_stream(f"{base}/{self.unpublished}/{files[-1]}") as out,
+                  closing(WorkbookFile(out, self.header)) as workbook):
+                while row is not None and workbook.rows < self.rows_per_file and workbook.size < SHEET_BYTE_LIMIT:
+                    workbook.add(row)
+                    row = next(rows, None)
         return _Written(files)
 
     def commit(self, messages):
-        from pyarrow import fs
-        filesystem, base = fs.FileSystem.from_uri(self.path)
+        filesystem, base = _filesystem(self.path)
         for message in messages:
             for name in message.files if message else []:
                 filesystem.move(f"{base}/{self.unpublished}/{name}", f"{base}/{name}")
         self._drop_unpublished(filesystem, base)
 
     def abort(self, messages):
-        from pyarrow import fs
-        self._drop_unpublished(*fs.FileSystem.from_uri(self.path))
+        self._drop_unpublished(*_filesystem(self.path))
 
     def _drop_unpublished(self, filesystem, base: str) -> None:
         folder = f"{base}/{self.unpublished}"
@@ -264,27 +298,55 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str], empty_as_
     ``empty_as_null`` is false.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("content"))
-
     def parse(batches):
         for pdf in batches:
-            out = []
             for content in pdf["content"]:
-                rows = first_sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [h if h is not None else "" for h in rows[0]]
+                rows = sheet_rows(bytes(content))
+                header = [h if h is not None else "" for h in next(rows, [])]
                 where = {h: i for i, h in enumerate(header)}
-                for r in rows[1:]:
-                    vals = []
-                    for c in columns:
-                        i = where.get(c)
-                        v = r[i] if i is not None and i < len(r) else None
-                        if v is None and not empty_as_null and i is not None:
-                            v = ""
-                        vals.append(v)
-                    out.append(vals)
-            yield pd.DataFrame(out, columns=columns, dtype=object)
-
-    return files.mapInPandas(parse, schema)
+                at = [where.get(c) for c in columns]
+                empty = [None if i is None or empty_as_null else "" for i in at]
+                while some := list(itertools.islice(rows, _BATCH_ROWS)):
+                    yield pd.DataFrame([[e if i is None or i >= len(r) or r[i] is None else r[i]
+                                         for i, e in zip(at, empty)] for r in some], columns=columns, dtype=object)
+
+    return _workbook_files(spark, path, glob).select("content").mapInPandas(parse, schema)
+
+
+def _workbook_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").load(path))
+
+
+def read_sheets(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Every row of the first sheets below ``path``, for workbooks whose headers aren't known.
+
+    The result has ``workbook`` (its path), ``row`` (from 1), ``headers`` (the texts of the first row), ``cells`` and
+    ``problem``. Each workbook has a row 1, even if its sheet is empty. Where a file can't be read, or only in part,
+    the last row says why in ``problem`` and has no cells.
+    """
+    schema = pa.schema([("workbook", pa.string()), ("row", pa.int64()), ("headers", pa.list_(pa.string())),
+                        ("cells", pa.list_(pa.string())), ("problem", pa.string())])
+
+    def sheet(workbook: str, content: bytes) -> Iterator[tuple]:
+        headers, n = [], 0
+        try:
+            for n, cells in enumerate(sheet_rows(content), 1):
+                headers = cells if n == 1 else headers
+                yield workbook, n, headers, cells, None
+            if n == 0:
+                yield workbook, 1, [], [], None
+        except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, StopIteration, TypeError, ValueError,
+                EOFError, RuntimeError) as e:
+            yield workbook, n + 1, headers, None, f"not a readable workbook: {type(e).__name__}"
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for workbook, content in zip(*batch.columns):
+                rows = sheet(workbook.as_py(), content.as_py())
+                while some := list(itertools.islice(rows, _BATCH_ROWS)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), schema.types)],
+                                                     schema=schema)
+
+    return _workbook_files(spark, path, glob).select("path", "content").mapInArrow(
+        parse, "workbook string, row long, headers array<string>, cells array<string>, problem string")

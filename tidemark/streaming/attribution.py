@@ -25,7 +25,7 @@ from tidemark.operators.first_touch import earliest_per_group
 from tidemark.plans.attribution import (REPORT_KEYS, MarketingTables, email_candidates, enrich_email,
                                         first_paper_from_candidates, paper_candidates, person_detail_from)
 from tidemark.session import stage
-from tidemark.streaming.versioned import commit, committed_versions, latest_commit
+from tidemark.streaming.versioned import commit, latest_commit
 
 STATE_COLUMNS = ["channel", "person_id", "first_marketing_activity_dt", "first_marketing_activity_fiscal_year",
                  "first_engagement_activity_dt", "stream_key"]
@@ -80,11 +80,6 @@ def _bucket_paths(store: str, kind: str, manifest: dict[int, int], only=None) ->
             if only is None or b in only]
 
 
-def _commit_before(spark: SparkSession, store: str, version: int) -> dict | None:
-    older = [c for c in committed_versions(spark, store) if c["version"] < version]
-    return older[-1] if older else None
-
-
 def _write_buckets(df: DataFrame, store: str, kind: str, version: int) -> None:
     # No repartition by bucket: each task writes its rows of every bucket, so the write
     # keeps the parallelism of the merge rather than one task per bucket.
@@ -110,7 +105,7 @@ def apply_touches(spark: SparkSession, store: str, version: int, touches: DataFr
     the same version again (after a stop) overwrites its outputs, so a replay never double
     counts.
     """
-    prev = _commit_before(spark, store, version)
+    prev = latest_commit(spark, store, before=version)
     buckets = int((prev or {}).get("bucket_count", BUCKETS))
     manifest, reports = _manifest(prev, "state"), _manifest(prev, "report")
     cands = touch_candidates(t.with_touches(touches), channels).withColumn("b", person_bucket(buckets=buckets))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import stage
-from tidemark.streaming.versioned import commit, committed_versions, latest_commit
+from tidemark.streaming.versioned import commit, latest_commit
 
 # Fixed by a store's first commit. A batch rewrites the buckets of its dates, so more
 # buckets means less rewritten per batch; size one bucket of state to a comfortable write.
@@ -63,8 +63,7 @@ def apply_batch(spark: SparkSession, store: str, version: int, touches: DataFram
     Writing the same version again (a replayed micro-batch) overwrites its outputs, so a
     replay never double counts.
     """
-    older = [c for c in committed_versions(spark, store) if c["version"] < version]
-    prev = older[-1] if older else {}
+    prev = latest_commit(spark, store, before=version) or {}
     buckets = int(prev.get("bucket_count", BUCKETS))
     manifest = {int(b): int(v) for b, v in (prev.get("buckets") or {}).items()}
     grain = stage(touch_grain(touches).withColumn("b", date_bucket(buckets)), "daily_counts_batch",

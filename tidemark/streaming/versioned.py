@@ -13,12 +13,7 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-
-def _exists(path: str) -> bool:
-    from pyarrow import fs
-    filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+from pyspark.sql import functions as F
 
 
 def _commits_path(store: str) -> str:
@@ -29,21 +24,18 @@ def version_path(store: str, version: int, name: str) -> str:
     return f"{store}/v={version:012d}/{name}"
 
 
-def committed_versions(spark: SparkSession, store: str) -> list[dict]:
-    """All commit records (small: one row per committed version), oldest first."""
-    if not _exists(_commits_path(store)):
-        return []
+def latest_commit(spark: SparkSession, store: str, before: int | None = None) -> dict | None:
+    """The commit record of the highest version, or of the highest one below ``before``; None if there is none."""
     try:
-        rows = spark.read.schema("version long, info string").json(_commits_path(store)).collect()
-    except AnalysisException:
-        return []
-    return sorted(({"version": r["version"], **json.loads(r["info"])} for r in rows),
-                  key=lambda r: r["version"])
-
-
-def latest_commit(spark: SparkSession, store: str) -> dict | None:
-    commits = committed_versions(spark, store)
-    return commits[-1] if commits else None
+        commits = spark.read.schema("version long, info string").json(_commits_path(store))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    last = commits.orderBy(F.desc("version")).first()
+    return last and {"version": last["version"], **json.loads(last["info"])}
 
 
 def commit(spark: SparkSession, store: str, version: int, info: dict) -> None:
