@@ -27,6 +27,22 @@ def test_repetition_goes_inside_marked_articles_too(spark):
     assert {got[20 + i] for i in range(8)} == {"Copied On all pages"}
 
 
+def test_headings_and_passages_of_an_article_stay(spark):
+    """Headings that all articles of a site share, a class with one noise word, and noise inside a line."""
+    rows = [(i, "http://a.example/x", f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>{i} eggs<li>salt {i}</ul>"
+             f"<h2>Method</h2><p class='related-work'>Stir {i} times<span class='ad'>Buy <b>now</b></span>, then "
+             f"<a class=share href=x>Share</a><span class=author>rest</span>.</p><p class=ad>Sale {i}</p>"
+             f"<h3>Join us</h3><div class=x>Same slogan</div></article>") for i in range(8)]
+    got = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Dish {i} Ingredients {i} eggs salt {i} Method Stir {i} times, then rest." for i in range(8)}
+
+
+def test_unclosed_inline_noise_ends_with_its_block():
+    found = page_text.blocks("<article><p>One <span class=ad>Buy<p>Two <a class=share>x<a>y</a></a> three</article>")
+    assert [b.text for b in found] == ["One", "Two three"]
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(300, 16)).astype(np.float32)

@@ -36,6 +36,8 @@ NOISE_WORDS = frozenset("""ad ads advert adverts advertisement advertising adbox
 banner cookie cookies consent gdpr notice notices alert popup modal overlay sidebar menu nav navbar navigation
 breadcrumb breadcrumbs pagination pager footer comment comments reply replies respond disqus share sharing social
 related recommended newsletter subscribe signup login widget toolbar copyright""".split())
+# Elements that hold a passage of text. In an article they are noise only if all words of their class or id say so.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th caption figcaption".split())
 OUTSIDE_TAGS, OUTSIDE_WORDS = frozenset(["header"]), frozenset(["header", "masthead", "topbar", "logo"])
 MAIN_TAGS = frozenset(["article", "main"])
 # An element that an opening tag of the same group ends.
@@ -51,6 +53,14 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _named(attrs: str) -> dict[str, str]:
+    return {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attrs)} if "=" in attrs else {}
+
+
+def _label_words(named: dict[str, str]) -> set[str]:
+    return {w.lower() for w in _WORDS.findall(f"{named.get('class', '')} {named.get('id', '')}")}
+
+
 class _Open(NamedTuple):
     tag: str
     path: str
@@ -67,11 +77,12 @@ class Block(NamedTuple):
 
 
 def _opened(tag: str, attrs: str, parent: _Open) -> _Open:
-    named = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attrs)} if "=" in attrs else {}
-    words = {w.lower() for w in _WORDS.findall(f"{named.get('class', '')} {named.get('id', '')}")}
+    named = _named(attrs)
+    words = _label_words(named)
     noise = parent.noise or tag in NOISE_TAGS or named.get("role", "").lower() in NOISE_ROLES
     if tag not in ("html", "body") and not noise:
-        noise = not words.isdisjoint(NOISE_WORDS)
+        of_text = parent.main and tag in TEXT_TAGS
+        noise = bool(words) and words <= NOISE_WORDS if of_text else not words.isdisjoint(NOISE_WORDS)
         if not parent.main and tag not in MAIN_TAGS:
             noise = noise or tag in OUTSIDE_TAGS or not words.isdisjoint(OUTSIDE_WORDS)
     main = parent.main or tag in MAIN_TAGS or named.get("role", "").lower() == "main"
@@ -84,6 +95,7 @@ def _opened(tag: str, attrs: str, parent: _Open) -> _Open:
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without those whose markup says that they are noise."""
     stack, out, text, at = [_Open("", "", False, False)], [], [], 0
+    hidden: list[str] = []  # the open inline elements from the first one that is noise on
 
     def end_block() -> None:
         if text and not stack[-1].noise and (joined := " ".join(html.unescape("".join(text)).split())):
@@ -91,15 +103,25 @@ def blocks(page: str) -> list[Block]:
         text.clear()
 
     for token in _TOKEN.finditer(page):
-        if token.start() > at:
+        if token.start() > at and not hidden:
             text.append(page[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
-        if tag in INLINE or not tag:
+        if not tag:
+            continue
+        if tag in INLINE and tag not in VOID:
+            if token["close"]:
+                if tag in hidden:
+                    while hidden.pop() != tag:
+                        pass
+            elif hidden or (words := _label_words(_named(token["attrs"]))) and words <= NOISE_WORDS:
+                hidden.append(tag)
             continue
         if tag in VOID:
             text.append(" ")
-        elif token["close"]:
+            continue
+        hidden.clear()  # an inline element ends with the block around it
+        if token["close"]:
             end_block()
             if any(x.tag == tag for x in stack):
                 while stack.pop().tag != tag:
@@ -109,11 +131,31 @@ def blocks(page: str) -> list[Block]:
             while len(stack) > 1 and (stack[-1].tag == "p" or stack[-1].tag in ENDS.get(tag, ())):
                 stack.pop()
             stack.append(_opened(tag, token["attrs"], stack[-1]))
-    text.append(page[at:])
+    if not hidden:
+        text.append(page[at:])
     end_block()
     return out
 
 
+def _is_heading(block: Block) -> bool:
+    return re.match(r"h[1-6]\b", block.path.rpartition("/")[2]) is not None
+
+
+def kept_text(found: list[Block], dull: set[str]) -> str:
+    """The text of the blocks without the style paths in ``dull``.
+
+    The headings of an article stay if the text below them does, as all recipes of a site may have the same ones.
+    """
+    kept: list[str] = []
+    goes_on = False  # the next block belongs to the article and is kept
+    for block in reversed(found):
+        keep = block.path not in dull or goes_on and block.main and _is_heading(block)
+        if keep:
+            kept.append(block.text)
+        goes_on = keep and block.main
+    return " ".join(reversed(kept))
+
+
 def host_of(url: str | Column) -> Column:
     """Host name of a URL in lower case; empty for a null or malformed URL."""
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
@@ -182,8 +224,7 @@ def main_text(page: str | Column, dull: str | Column) -> Column:
         for pages, paths in batches:
             out = []
             for value, drop in zip(pages, paths, strict=True):
-                drop = set(drop.as_py() or ())
-                out.append(" ".join(b.text for b in blocks(value.as_py() or "") if b.path not in drop))
+                out.append(kept_text(blocks(value.as_py() or ""), set(drop.as_py() or ())))
             yield pa.array(out, pa.string())
 
     run.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}

@@ -11,7 +11,9 @@ passwords add nearly their full length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -36,7 +38,8 @@ _SENSITIVE_WORDS = (b"passphrase", b"password", b"passwd", b"secret", b"token",
                     b"access_key", b"access-key", b"private_key", b"private-key", b"credential", b"authorization",
                     b"bearer")
 _SENSITIVE = re.compile(b"|".join(_SENSITIVE_WORDS))
-_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=.~-]{16,}")
+_RUN = re.compile(rb"[A-Za-z0-9+/_=.~-]{12,}")
+_DIGIT = re.compile(rb"[0-9]")
 _REACH = 64          # bytes after a sensitive word in which a candidate may start
 _SURROUNDING = 512   # bytes on each side that prime the compressor
 
@@ -59,7 +62,8 @@ def _novelty(compressor: zstandard.ZstdCompressor, before: bytes, value: bytes,
     return (len(compressor.compress(before + after + value)) - around) / len(value)
 
 
-def _find(text: bytes, compressor: zstandard.ZstdCompressor, threshold: float) -> list[tuple[str, int, int]]:
+def _find(text: bytes, compressor: zstandard.ZstdCompressor, threshold: float,
+          letters_threshold: float) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, in byte offsets."""
     lower = text.lower()
     found = []
@@ -69,20 +73,22 @@ def _find(text: bytes, compressor: zstandard.ZstdCompressor, threshold: float) -
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if any(word in lower for word in _SENSITIVE_WORDS):
-        base, novel = list(found), {}
+        # Each run of key characters is measured once, from the first sensitive word before or in it.
+        spans = sorted((s, e) for _, s, e in found)
+        starts, furthest = [s for s, _ in spans], [0, *accumulate((e for _, e in spans), max)]
+        runs = _RUN.finditer(text)
+        run = next(runs, None)
         for word in _SENSITIVE.finditer(lower):
-            for m in _CANDIDATE.finditer(text, word.end()):
-                start, end = m.span()
-                if start > word.end() + _REACH:
-                    break
-                value = m[0]
-                if (start in novel or not re.search(rb"[0-9]", value) or not re.search(rb"[A-Za-z]", value)
-                        or any(s < end and start < e for _, s, e in base)):
-                    continue
-                before, after = text[max(0, start - _SURROUNDING):start], text[end:end + _SURROUNDING]
-                if _novelty(compressor, before, value, after) >= threshold:
-                    novel[start] = ("novel", start, end)
-        found += novel.values()
+            while run and run.end() < word.end() + _MIN_VALUE:
+                run = next(runs, None)
+            while run and run.start() <= word.end() + _REACH:
+                start, end = max(run.start(), word.end()), run.end()
+                if furthest[bisect_left(starts, end)] <= start:  # no base span overlaps it
+                    before, after = text[max(0, start - _SURROUNDING):start], text[end:end + _SURROUNDING]
+                    least = threshold if _DIGIT.search(text, start, end) else letters_threshold
+                    if _novelty(compressor, before, text[start:end], after) >= least:
+                        found.append(("novel", start, end))
+                run = next(runs, None)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -96,11 +102,13 @@ def _code_points(text: bytes, spans: list[tuple[str, int, int]]) -> list[dict]:
     return [{"kind": kind, "start": points[s], "end": points[e]} for kind, s, e in spans]
 
 
-def secret_spans(text: str | Column, identifiers: Sequence[str] = IDENTIFIERS, threshold: float = 0.72) -> Column:
+def secret_spans(text: str | Column, identifiers: Sequence[str] = IDENTIFIERS, threshold: float = 0.72,
+                 letters_threshold: float = 0.85) -> Column:
     """Secrets of a text column as ``array<struct<kind,start,end>>`` in code points, end exclusive.
 
     Spans are ordered by start, then by kind in the order of ``KINDS``. A null or empty text has
     none. ``threshold`` is the least novelty, in compressed bytes per byte, of a ``novel`` span.
+    Without a digit it is ``letters_threshold``, as long names and rare words add more than other known text.
     """
     primer = " ".join(identifiers).encode()
 
@@ -111,7 +119,7 @@ def secret_spans(text: str | Column, identifiers: Sequence[str] = IDENTIFIERS, t
             out = []
             for value in batch:
                 raw = (value.as_py() or "").encode()
-                spans = _find(raw, compressor, threshold)
+                spans = _find(raw, compressor, threshold, letters_threshold)
                 out.append(_code_points(raw, spans) if spans else [])
             yield pa.array(out, _ARROW_SPANS)
 
