@@ -90,6 +90,18 @@ def test_incremental_refresh_converges_to_batch(spark, tie_free_dir, tmp_path):
     assert rows(again) == batch
 
 
+def test_touches_wait_for_their_campaign_and_activity(spark, tie_free_dir, tmp_path):
+    for name in ("person_streams", "streams", "marketing_activity", "person_sub_products"):
+        late = {"streams": "stream_key % 3 = 0", "marketing_activity": "marketing_activity_key % 4 = 0"}.get(name, "false")
+        spark.read.parquet(f"{tie_free_dir}/{name}.parquet").where(f"not ({late})").write.parquet(f"{tmp_path}/early/{name}.parquet")
+    store = str(tmp_path / "store")
+    SA.refresh_attribution(spark, f"{tmp_path}/early", store, upto="2023-01-01")
+    early = rows(SA.refresh_attribution(spark, f"{tmp_path}/early", store))
+    batch = rows(A.channel_attribution_report(spark, tie_free_dir))
+    assert early == rows(A.channel_attribution_report(spark, f"{tmp_path}/early")) != batch
+    assert rows(SA.refresh_attribution(spark, tie_free_dir, store)) == batch
+
+
 def _tables(spark, touches):
     streams = spark.createDataFrame(
         [(1, "Cultivate", "Inquiry Generation", ["email"]), (2, "Cultivate", "Inquiry Generation", ["paper"]),

@@ -8,6 +8,9 @@ loaded before their touch time and reloaded repeats all end in the same state as
 run over the whole table. Partial reports are recomputed for the touched buckets only, and
 the report is their sum.
 
+A touch may arrive before its campaign or activity does. Such touches wait in a table of the store and are tried
+again once campaigns or activities have been added.
+
 Two entry points share this core:
 
 * :func:`refresh_attribution` - a batch job run repeatedly; each run reads the touches
@@ -44,6 +47,26 @@ def touch_candidates(t: MarketingTables, channels=("email", "paper")) -> DataFra
     return out.select(*STATE_COLUMNS)
 
 
+TOUCH_COLUMNS = [*STATE_COLUMNS[1:], "first_marketing_activity_key"]
+_MOST_WAITING_PARTS = 50
+
+
+def waiting_touches(touches: DataFrame, t: MarketingTables) -> DataFrame:
+    """Touches whose campaign or activity is in neither table yet."""
+    campaigns = t.streams.select("stream_key").distinct().withColumn("_campaign", F.lit(True))
+    activities = (t.marketing_activity.select(F.col("marketing_activity_key").alias("first_marketing_activity_key"))
+                  .distinct().withColumn("_activity", F.lit(True)))
+    return (touches.where(F.col("stream_key").isNotNull() & F.col("first_marketing_activity_key").isNotNull())
+            .join(campaigns, "stream_key", "left").join(activities, "first_marketing_activity_key", "left")
+            .where(F.col("_campaign").isNull() | F.col("_activity").isNull()).select(*TOUCH_COLUMNS))
+
+
+def known_keys(t: MarketingTables) -> list[int]:
+    """Numbers that change when campaigns or activities are added."""
+    return [n for keys, key in ((t.streams, "stream_key"), (t.marketing_activity, "marketing_activity_key"))
+            for n in keys.agg(F.count(key), F.bit_xor(F.xxhash64(key))).first()]
+
+
 def merge_state(state: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """Earliest touch per (channel, person) over the old state and new candidates."""
     rows = candidates.select(*STATE_COLUMNS)
@@ -108,6 +131,12 @@ def apply_touches(spark: SparkSession, store: str, version: int, touches: DataFr
     prev = latest_commit(spark, store, before=version)
     buckets = int((prev or {}).get("bucket_count", BUCKETS))
     manifest, reports = _manifest(prev, "state"), _manifest(prev, "report")
+    touches, waiting, known = touches.select(*TOUCH_COLUMNS), list((prev or {}).get("waiting", [])), known_keys(t)
+    if waiting and (known != prev["known"] or len(waiting) >= _MOST_WAITING_PARTS):
+        earlier = spark.read.parquet(*[f"{store}/waiting_v={v:012d}" for v in waiting])
+        touches, waiting = touches.unionByName(earlier.select(*TOUCH_COLUMNS)), []
+    waiting_touches(touches, t).write.mode("overwrite").parquet(f"{store}/waiting_v={version:012d}")
+    waiting.append(version)
     cands = touch_candidates(t.with_touches(touches), channels).withColumn("b", person_bucket(buckets=buckets))
     cands = stage(cands, "touch_candidates", f"{store}/_candidates_v={version:012d}")
     touched = {r[0] for r in cands.select("b").distinct().collect()}
@@ -124,7 +153,7 @@ def apply_touches(spark: SparkSession, store: str, version: int, touches: DataFr
             # email persons stay in the state once seen).
             written = spark.read.parquet(f"{store}/report_v={version:012d}").select("bucket").distinct()
             reports.update({r[0]: version for r in written.collect()})
-    commit(spark, store, version, {**info, "bucket_count": buckets,
+    commit(spark, store, version, {**info, "bucket_count": buckets, "waiting": waiting, "known": known,
                                    "state_buckets": {str(b): v for b, v in manifest.items()},
                                    "report_buckets": {str(b): v for b, v in reports.items()}})
     return info
