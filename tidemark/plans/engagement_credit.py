@@ -9,8 +9,11 @@ from tidemark.operators.lookup import with_facts
 from tidemark.plans.attribution import PRODUCT, SUB_PRODUCT, MarketingTables
 
 
-def earning_touches(t: MarketingTables) -> DataFrame:
-    """The distinct touches (person, campaign and time) up to the person's first engagement."""
+def campaign_touches(t: MarketingTables) -> DataFrame:
+    """The dated touches of known persons in the campaigns, whose activity exists, with ``engaged_at``.
+
+    That is the person's first engagement on these touches, null for a person without one.
+    """
     campaigns = t.streams.where((F.col("product") == PRODUCT) & (F.col("sub_product") == SUB_PRODUCT))
     activities = t.marketing_activity.select(F.col("marketing_activity_key").alias("first_marketing_activity_key"))
     touches = (t.person_streams.where(F.col("person_id").isNotNull() & F.col("first_marketing_activity_dt").isNotNull())
@@ -19,9 +22,14 @@ def earning_touches(t: MarketingTables) -> DataFrame:
     engaged = (touches.groupBy("person_id").agg(F.min("first_engagement_activity_dt").alias("engaged_at"),
                                                 F.count(F.lit(1)).alias("touches"))
                .where(F.col("engaged_at").isNotNull()))
-    touch = ["person_id", "stream_key", "first_marketing_activity_dt"]
-    return (with_facts(touches.select(*touch), engaged, "person_id", "touches", touch)
-            .where(F.col("first_marketing_activity_dt") <= F.col("engaged_at")).select(*touch).distinct())
+    touch = ["person_id", "stream_key", "first_marketing_activity_key", "first_marketing_activity_dt"]
+    return with_facts(touches.select(*touch), engaged, "person_id", "touches", touch).drop("touches")
+
+
+def earning_touches(t: MarketingTables) -> DataFrame:
+    """The distinct touches (person, campaign and time) up to the person's first engagement."""
+    return (campaign_touches(t).where(F.col("first_marketing_activity_dt") <= F.col("engaged_at"))
+            .select("person_id", "stream_key", "first_marketing_activity_dt").distinct())
 
 
 def engagement_credit(t: MarketingTables) -> DataFrame:
