@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before kept and returns documents with the same columns; the
 last one returns their piece ids. ``run`` writes the result of each stage below the shared checkpoint folder
 and reads it back, so a lost executor costs no more than one stage.
+
+Null and empty texts are scored by the classifier like any other text. If they pass, they are nobody's duplicate and hold
+no leak or secret; a null text is encoded as null and an empty one as an empty list. Columns besides ``doc_id`` and
+``text`` go through unchanged, but for ``n_chars``, which follows the text.
 """
 
 from __future__ import annotations
@@ -38,8 +42,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets in their text replaced by a mark."""
-    clean = docs.withColumn("_spans", secret_scan.secret_spans("text"))
-    clean = clean.withColumn("text", secret_scan.redact("text", "_spans")).drop("_spans")
+    clean = docs.withColumn("text", secret_scan.redact("text", secret_scan.secret_spans("text")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
