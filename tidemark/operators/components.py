@@ -5,6 +5,9 @@ jumps to its label's label (pointer jumping), which roughly halves the remaining
 per round. Rounds repeat until no label changes. Every round's labels are written as a
 table in the shared checkpoint folder and read back, so the plan stays one round deep
 and a lost executor costs at most one round.
+
+A node with very many neighbours and a label with very many members are both looked up by
+``with_facts``, so neither puts its rows in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.lookup import with_facts
 from tidemark.session import scratch_path
 
 
@@ -19,27 +23,30 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """(node, label) for every node of ``edges``; label = smallest node of its component."""
     spark = edges.sparkSession
     root = scratch_path(spark, "components")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct() \
-        .write.parquet(f"{root}/edges")
-    both = spark.read.parquet(f"{root}/edges")
-    both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")) \
-        .write.parquet(f"{root}/round=0")
-    labels = spark.read.parquet(f"{root}/round=0")
+    both = written(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    # The first round needs no lookup: all labels are the nodes themselves.
+    hooked = both.groupBy(F.col("a").alias("node")).agg(
+        F.least("node", F.min("b")).alias("label"), F.count(F.lit(1)).alias("degree"), F.lit(True).alias("hooked"))
     rnd = 0
     while True:
         rnd += 1
-        neighbour = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-                     .groupBy("a").agg(F.min("nl").alias("nl")))
-        hooked = (labels.join(neighbour, labels["node"] == neighbour["a"], "left")
-                  .select("node", F.col("label").alias("old"),
-                          F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parent = hooked.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = (hooked.join(parent, hooked["label"] == parent["p"], "left")
-                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label"), "old")
-                  .withColumn("changed", F.col("label") != F.col("old")).drop("old"))
-        jumped.write.parquet(f"{root}/round={rnd}")
-        labels = spark.read.parquet(f"{root}/round={rnd}")
-        if labels.where(F.col("changed")).limit(1).count() == 0:
+        hooked = written(hooked, f"hooked={rnd}")
+        members = hooked.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
+        parents = (hooked.where(F.col("node") != F.col("label"))
+                   .select(F.col("node").alias("label"), F.col("label").alias("parent")).join(members, "label"))
+        labels = written(with_facts(hooked, parents, "label", "members", ["node"]).select(
+            "node", F.coalesce("parent", "label").alias("label"), "degree",
+            (F.col("hooked") | F.col("parent").isNotNull()).alias("changed")), f"round={rnd}")
+        if labels.where("changed").limit(1).count() == 0:
             return labels.select("node", "label")
-        labels = labels.select("node", "label")
+        near = labels.select(F.col("node").alias("b"), F.col("label").alias("near"), "degree")
+        near = (with_facts(both, near, "b", "degree", ["a"])
+                .groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near")))
+        hooked = labels.join(near, "node").select(
+            "node", F.least("label", "near").alias("label"), "degree", (F.col("near") < F.col("label")).alias("hooked"))
