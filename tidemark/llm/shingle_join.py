@@ -221,6 +221,9 @@ _pack.__annotations__ = {"text": pa.Array, "return": pa.Array}
 
 
 def _with_sides(pairs: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
+    """Staged pairs with ``columns`` of both classes. Only texts that a pair names are sent."""
+    named = stage(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "shingle-join")
+    texts = texts.join(_bounded(named), "class", "left_semi")
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("class").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
     return pairs
@@ -229,6 +232,7 @@ def _with_sides(pairs: DataFrame, texts: DataFrame, columns: list[str]) -> DataF
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough, counted exactly where bit maps leave that open."""
     may = F.arrow_udf(_may_be_similar, "boolean")("sketch_a", "sketch_b", "n_a", "n_b")
+    pairs = stage(pairs, "shingle-join")
     near = stage(_with_sides(pairs, texts, ["sketch", "n"]).where(may).select("a", "b"), "shingle-join")
     same = F.arrow_udf(_similar, "boolean")("packed_a", "packed_b")
     return _with_sides(near, texts, ["packed"]).where(same).select("a", "b")
@@ -285,9 +289,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # The text of one document for each class that shares anything.
     needed = known.join(shared.select(F.col("class").alias("key")).distinct(), "key", "left_semi")
     needed = stage(needed.groupBy(F.col("key").alias("class")).agg(F.min("row").alias("row")), "shingle-join")
-    texts = docs.select("row", "text").join(_bounded(needed), "row").dropDuplicates(["class"])
     pack = F.arrow_udf(_pack, "struct<n:long,sketch:binary,packed:binary>")
-    texts = stage(texts.select("class", pack("text").alias("t")).select("class", "t.*"), "shingle-join")
+    texts = docs.select("row", "text").join(_bounded(needed), "row").select("class", pack("text").alias("t"))
+    texts = stage(texts.select("class", "t.*"), "shingle-join")
+    if texts.count() > needed.count():  # rows that are repeated as a whole
+        texts = stage(texts.dropDuplicates(["class"]), "shingle-join")
 
     links, placed = None, shared.withColumn("part", F.col("class"))
     for turn in range(_TURNS):
