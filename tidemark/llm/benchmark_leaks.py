@@ -5,12 +5,13 @@ A window is reduced to a SimHash: each of its 64 bits is the majority of that bi
 seven pairs of neighbouring words. Fingerprints that differ in three bits or fewer agree on at least one of four blocks of 16 bits, so
 a join on the blocks finds all of them. Each hit lines an item up with a stretch of the document as long as
 the item, whose weighted shingles are then compared with those of the item exactly.
+
+Items shorter than a window have so few shingles that one changed word takes them below the limit. They are
+found by a hash of all their words, at each position of the documents.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ STRIDE = 8
 RADIUS = 3
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.75
-_ITEMS_AT_ONCE = 20_000   # benchmark items sent to all tasks in one pass over the documents
+_BROADCAST_WINDOWS = 500_000   # of benchmark items; more are joined by a shuffle
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -67,6 +68,18 @@ def _blocks(table: DataFrame) -> DataFrame:
     return table.withColumn("block", F.explode(F.array(*block)))
 
 
+def _runs(table: DataFrame, words: str, lengths: list[int]) -> DataFrame:
+    """``table`` without ``words``, a row for each run of so many words: ``at``, its first word, ``length`` and its hash ``run``."""
+    own = F.col(words)
+
+    def of_length(n: int) -> Column:
+        starts = F.when(F.size(own) >= n, F.sequence(F.lit(0), F.size(own) - n))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.struct(
+            i.alias("at"), F.lit(n).alias("length"), F.xxhash64(*(F.get(own, i + k) for k in range(n))).alias("run")))
+    rest = [c for c in table.columns if c != words]
+    return table.select(*rest, F.inline(F.concat(*map(of_length, lengths))))
+
+
 def _shingles(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
     return F.transform(starts, lambda i: F.concat_ws(" ", *(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
@@ -85,34 +98,37 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, row) for every item found in a document.
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Letters and digits count, in lower case.
-    The best place is given; ``row`` is a hash of id and text that names the document where ids are null
-    or repeated. Null and empty texts match nothing, nor do items with fewer than eight words.
-    Items shorter than 16 words make the stride shorter. Other columns are ignored.
+    The best place is given, the first one among equals; ``row`` is a hash of id and text that names the document
+    where ids are null or repeated. Null and empty texts match nothing. Items of fewer than eight words are found
+    where they stand unchanged, so leave out items that any text may hold. Items shorter than 16 words make the
+    stride shorter. Repeated rows count once. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    items = stage(items.select("item_id", _words("text").alias("item")).where(F.size("item") >= WINDOW_WORDS),
-                  "benchmark-leaks")
-    count, shortest = items.agg(F.count(F.lit(1)), F.min(F.size("item"))).first()
+    items = stage(items.select("item_id", _words("text").alias("item")).where(F.size("item") > 0), "benchmark-leaks")
+    size, keyed = F.size("item"), items.withColumn("item_key", F.xxhash64("item"))
+    windows, shortest, short = items.agg(
+        F.sum(size), F.min(F.when(size >= WINDOW_WORDS, size)), F.collect_set(F.when(size < WINDOW_WORDS, size))).first()
+    few = F.broadcast if (windows or 0) <= _BROADCAST_WINDOWS else lambda table: table
     # Short enough that a copy with a changed word at its edge still holds a whole window.
     stride = max(1, min(STRIDE, (shortest or 2 * STRIDE) - WINDOW_WORDS))
-    parts = max(1, -(-count // _ITEMS_AT_ONCE))
-    probes = _blocks(fingerprints(docs.select("row", _words("text").alias("words")), "words", stride))
-
-    def hits(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part)
-        prints = _blocks(fingerprints(own.withColumn("words", F.col("item")), "words", 1)).select(
-            "item_id", F.xxhash64("item").alias("item_key"), "block", F.col("at").alias("item_at"), F.col("print").alias("item_print"))
-        near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-        same = probes["block"] == prints["block"]
-        return probes.join(F.broadcast(prints), same & near).select(
-            "row", "item_id", "item_key", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"))
-
-    found = stage(reduce(DataFrame.union, map(hits, range(parts))).distinct(), "benchmark-leaks")
+    worded = docs.select("row", _words("text").alias("words"))
+    probes = _blocks(fingerprints(worded, "words", stride))
+    prints = _blocks(fingerprints(keyed.withColumnRenamed("item", "words"), "words", 1)).select(
+        "item_id", "item_key", "block", F.col("at").alias("item_at"), F.col("print").alias("item_print"))
+    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    hits = probes.join(few(prints), (probes["block"] == prints["block"]) & near).select(
+        "row", "item_id", "item_key", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"))
+    if short:
+        whole = (_runs(keyed.where(size < WINDOW_WORDS).withColumn("size", size), "item", sorted(short))
+                 .where("length = size").drop("at", "size"))
+        hits = hits.union(_runs(worded, "words", sorted(short)).withColumnRenamed("at", "first_word")
+                          .join(few(whole), ["run", "length"]).select("row", "item_id", "item_key", "first_word"))
+
+    found = stage(hits.distinct(), "benchmark-leaks")
     if found.limit(_BROADCAST_ROWS + 1).count() <= _BROADCAST_ROWS:
         found = F.broadcast(found)
     stretch = F.slice(_words("text"), F.col("first_word") + 1, F.size("item"))
-    items = items.withColumn("item_key", F.xxhash64("item")).distinct()
-    placed = docs.join(found, "row").join(items, ["item_id", "item_key"]).select("doc_id", "row", "item_id", "first_word", "item", stretch.alias("words"))
+    placed = docs.join(found, "row").join(keyed.distinct(), ["item_id", "item_key"]).select("doc_id", "row", "item_id", "first_word", "item", stretch.alias("words"))
     # Written, so that the optimiser doesn't move the splitting of a text into the comparison of shingles.
     pairs = stage(placed.select("doc_id", "row", "item_id", "first_word", _shingles(F.col("words")).alias("a"),
                                 _shingles(F.col("item")).alias("b")), "benchmark-leaks")
