@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import fiscal_year
 from tidemark.operators.first_touch import earliest_per_group
+from tidemark.operators.lookup import with_facts
 from tidemark.plans.attribution import MarketingTables, email_candidates, paper_candidates
 from tidemark.session import stage
 
@@ -46,7 +47,9 @@ def propensity_features(t: MarketingTables) -> DataFrame:
     touches = t.person_streams.where(F.col("person_id").isNotNull()).select(
         "person_id", "stream_key", "first_marketing_activity_dt", "first_engagement_activity_dt")
     horizon = F.col("email_dt") + F.expr(f"INTERVAL {HORIZON_DAYS} DAYS")
-    hist = touches.join(first, "person_id", "inner")
+    times = touches.groupBy("person_id").agg(F.count(F.lit(1)).alias("times"))
+    hist = with_facts(touches, first.join(times, "person_id"), "person_id", "times",
+                      ["stream_key", "first_marketing_activity_dt"]).where("email_dt is not null")
     prior = F.col("first_marketing_activity_dt") <= F.col("email_dt")
     engaged = ((F.col("first_engagement_activity_dt") >= F.col("email_dt"))
                & (F.col("first_engagement_activity_dt") <= horizon))
