@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 
 from tidemark.functions.similarity import is_similar, meets_threshold
 from tidemark.operators.components import connected_components
@@ -43,6 +44,26 @@ def test_connected_components_on_chains(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x"}
 
 
+@pytest.mark.parametrize("edges_per_task", [40, 1_000_000])
+def test_connected_components_of_random_graph(spark, edges_per_task):
+    rng = random.Random(5)
+    pairs = [(rng.randrange(400), rng.randrange(400)) for _ in range(180)]
+    pairs += [(900, 500 + i) for i in range(150)] * 2 + [(1000 + i, 1001 + i) for i in range(60)]
+    want = {n: n for p in pairs if p[0] != p[1] for n in p}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in pairs:
+            low = min(want.get(a, a), want.get(b, b))
+            for n in (a, b):
+                if want.get(n, low) != low:
+                    want[n], changed = low, True
+    rng.shuffle(pairs)
+    edges = spark.createDataFrame(pairs, "src long, dst long").repartition(7)
+    rows = connected_components(edges, edges_per_task=edges_per_task).collect()
+    assert len(rows) == len(want) and dict(map(tuple, rows)) == want
+
+
 def test_cross_code_groups(spark):
     rows = spark.createDataFrame([
         ("000003", "11111", "US", "Oak High School"),

@@ -1,25 +1,65 @@
-"""Connected components of an edge table, by iterative min-label propagation.
+"""Connected components of an edge table.
 
-Each round every node takes the smallest label among itself and its neighbours, then
-jumps to its label's label (pointer jumping), which roughly halves the remaining distance
-per round. Rounds repeat until no label changes. Every round's labels are written as a
-table in the shared checkpoint folder and read back, so the plan stays one round deep
-and a lost executor costs at most one round.
+First each task joins the nodes of the edges it reads, which leaves one edge a node: from the node to the smallest one
+it is joined with. This repeats, with fewer tasks, as long as it at least halves the edges. If one task of bounded size
+has read all edges, the components are complete.
 
-A node with very many neighbours and a label with very many members are both looked up by
-``with_facts``, so neither puts its rows in one task.
+Otherwise labels spread over the edges that are left. In each round every node takes the smallest label among itself
+and its neighbours, then jumps to its label's label (pointer jumping), which roughly halves the remaining distance.
+Rounds repeat until no label changes.
+
+The result of every step is written as a table in the shared checkpoint folder and read back, so the plan stays one step
+deep and a lost executor costs at most one step. A node with very many neighbours and a label with very many members are
+both looked up by ``with_facts``, so neither puts its rows in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.lookup import with_facts
 from tidemark.session import scratch_path
 
+EDGES_PER_TASK = 2_000_000
+
+
+def _joined(edges: pa.Table) -> pa.RecordBatch:
+    """(a, b) for every node ``a`` of the edges: ``b`` is the smallest node that they join it with."""
+    ends = np.concatenate([edges[c].to_numpy() for c in ("a", "b")])
+    nodes, place = np.unique(ends, return_inverse=True)
+    a, b = place[:len(edges)], place[len(edges):]
+    label = np.arange(len(nodes))
+    while (label[a] != label[b]).any():
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, label[a], low)
+        np.minimum.at(label, label[b], low)
+        while (label[label] != label).any():
+            label = label[label]
+    return pa.RecordBatch.from_arrays([pa.array(nodes, edges["a"].type), pa.array(nodes[label], edges["a"].type)], ["a", "b"])
+
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def _join_in_tasks(edges: DataFrame, tasks: int, most: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            if n and n + len(batch) > most:
+                yield _joined(pa.Table.from_batches(held))
+                held, n = [], 0
+            held.append(batch)
+            n += len(batch)
+        if n:
+            yield _joined(pa.Table.from_batches(held))
+
+    return edges.coalesce(tasks).mapInArrow(run, edges.schema)
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
+                         edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node, label) for every node of ``edges``; label = smallest node of its component."""
     spark = edges.sparkSession
     root = scratch_path(spark, "components")
@@ -28,8 +68,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         table.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = written(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    e = written(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a != b"), "edges")
+    n, before = e.count(), None
+    while before is None or n <= before / 2:
+        tasks = -(-n // edges_per_task) or 1
+        joined = written(_join_in_tasks(e, tasks, edges_per_task), f"joined={n}")
+        if tasks == 1:
+            return joined.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        e = joined.where("a != b")
+        n, before = e.count(), n
+
+    both = written(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "both")
     # The first round needs no lookup: all labels are the nodes themselves.
     hooked = both.groupBy(F.col("a").alias("node")).agg(
         F.least("node", F.min("b")).alias("label"), F.count(F.lit(1)).alias("degree"), F.lit(True).alias("hooked"))
