@@ -15,10 +15,12 @@ both looked up by ``with_facts``, so neither puts its rows in one task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ from tidemark.session import scratch_path
 
 EDGES_PER_TASK = 2_000_000
 
+# Ship this module's code with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _joined(edges: pa.Table) -> pa.RecordBatch:
     """(a, b) for every node ``a`` of the edges: ``b`` is the smallest node that they join it with."""
