@@ -39,6 +39,19 @@ def test_equals_a_plain_search(spark, monkeypatch, scale, shard):
     assert sorted(map(tuple, got)) == plain(rows, lambda i: i % 10 == 0)
 
 
+def test_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "_SHARD_ROWS", 40)
+    rng = random.Random(4)
+    rows = [(i, rng.randrange(4), [rng.gauss(0.2, 0.4) for _ in range(6)]) for i in range(150)]
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with tables too large for one partition
+    try:
+        got = hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(map(tuple, got)) == plain(rows, lambda i: i % 10 == 0)
+
+
 def test_packed_scores_are_exact():
     rng = np.random.default_rng(1)
     for most in (1, 300, 1 << 20, 1 << 26):

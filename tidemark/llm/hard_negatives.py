@@ -124,7 +124,8 @@ def _search(anchors: DataFrame, candidates: DataFrame, shards: tuple[int, int],
     """``find`` over every pair of an anchor shard and a candidate shard."""
 
     def dealt(rows: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
-        shard = F.pmod(F.xxhash64("vec_id", F.lit("shard")), F.lit(n)).alias(own)
+        # Shard numbers of both sides need the same type, or equal pairs would hash to different partitions.
+        shard = F.pmod(F.xxhash64("vec_id", F.lit("shard")), F.lit(n)).cast("int").alias(own)
         # New names for the same columns, since both sides come from one table.
         return rows.select(*[F.col(c).alias(c) for c in rows.columns], shard,
                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
