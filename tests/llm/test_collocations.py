@@ -61,6 +61,17 @@ def test_counts_are_exact_when_the_table_of_slots_is_full(spark, monkeypatch):
     assert mined(spark, rows, at_least=10, most=500) == plain(rows, 10, 500)
 
 
+def test_counts_are_exact_when_phrases_share_slots(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "_MOST_SLOTS", 256)
+    rows = [("en", f"w{i} " * 20) for i in range(60)]
+    assert mined(spark, rows, at_least=12, most=500) == plain(rows, 12, 500)
+
+
+def test_languages_with_spaces_in_their_name(spark):
+    rows = [(lang, "one two three four five") for lang in ("en", "en us", "a b c d")] * 12
+    assert mined(spark, rows, at_least=12) == plain(rows, 12, 2000)
+
+
 def test_no_phrases(spark):
     assert mined(spark, []) == []
     assert mined(spark, [("en", "few words"), (None, None)]) == []

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -134,8 +134,10 @@ def _count_phrases(lang: str, own: list[bytes], word: np.ndarray, step: int, sha
                  for ids in np.stack([word[at[first[due]] + i] for i in range(length)], 1).tolist()]
         found.append((texts, n[due], since[due]))
         codes[at] = _turned(codes[at]) ^ next_codes[last]
+        # Shared slots may be older than the phrase. It has no place before its own parts have reached the threshold.
+        reached = np.maximum(_reached(codes[at], first_step), later[at])
         steps = np.full(len(word) + 1, _NEVER, np.uint8)
-        steps[at] = _reached(codes[at], first_step)
+        steps[at] = reached
         phrase[at] = inverse
     if not found:
         return pa.RecordBatch.from_pylist([], _COUNTS)
@@ -155,9 +157,16 @@ def _scan(chunks: DataFrame, step: int, shards: int, first_step: Broadcast) -> D
     return chunks.select("lang", "words", "numbers").mapInArrow(run, _COUNTS_DDL)
 
 
+def _language() -> Column:
+    """The language before the last tab of ``phrase``."""
+    return F.col("phrase").substr(F.lit(1), F.length("phrase") - F.length(F.substring_index("phrase", "\t", -1)) - 1)
+
+
 def _slots_taken(phrases: DataFrame, n_slots: int) -> np.ndarray:
     """The slots of the given phrases. The driver gets one bit for each slot, never the phrases."""
-    code = F.aggregate(F.split("phrase", " "), F.lit(0).cast("long"), lambda code, word: (
+    words = F.split(F.substring_index("phrase", "\t", -1), " ")
+    first = F.concat(_language(), F.lit("\t"), words[0])
+    code = F.aggregate(F.slice(words, 2, MAX_WORDS), F.xxhash64(first), lambda code, word: (
         F.shiftleft(code, _TURN).bitwiseOR(F.shiftrightunsigned(code, 64 - _TURN)).bitwiseXOR(F.xxhash64(word))))
     phrases = phrases.select(code.alias("code"))
     slots = F.array(*(h.bitwiseAND(F.lit(n_slots - 1)) + 1 for h in (F.col("code"), F.shiftrightunsigned("code", 32))))
@@ -199,7 +208,7 @@ def count_frequent_phrases(docs: DataFrame, at_least: int = 30, shards: int = 2)
         counts = spark.read.schema(f"{_COUNTS_DDL}, done boolean").parquet(f"{folder}/step={step}")
         finished.append(counts.where("done").select("phrase", "n"))
         open_counts = counts.where("not done").drop("done")
-        extensible = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) < MAX_WORDS - 1
+        extensible = F.size(F.split(F.substring_index("phrase", "\t", -1), " ")) < MAX_WORDS
         new = _slots_taken(counts.where((F.col("n") >= at_least) & extensible), n_slots) & (first_step == _NEVER)
         if new.any():
             first_step[new] = step
@@ -210,9 +219,8 @@ def count_frequent_phrases(docs: DataFrame, at_least: int = 30, shards: int = 2)
     for more in finished[1:]:
         counts = counts.unionByName(more)
     phrase = F.substring_index("phrase", "\t", -1)
-    lang = F.col("phrase").substr(F.lit(1), F.length("phrase") - F.length(phrase) - 1)
     words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
-    return counts.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("words"), "n")
+    return counts.select(_language().alias("lang"), phrase.alias("phrase"), words.alias("words"), "n")
 
 
 def _with_count(rows: DataFrame, part: str, counts: DataFrame, often: int, name: str) -> DataFrame:
