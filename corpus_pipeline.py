@@ -30,9 +30,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id; of equal rows one stays."""
-    groups = shingle_join.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id", "text"]).join(copies, "doc_id", "left_anti").select(docs.columns)
+    groups = stage(shingle_join.near_duplicates(docs).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.bool_or(F.col("doc_id") != F.col("component_id")), F.lit(False)).alias("copy"))
+        .where("copy or rows > 1 or doc_id is null"), "corpus-pipeline")
+    # Only rows that share their id are compared in full, so most texts stay where they are.
+    marked = docs.select("doc_id", F.struct("*").alias("doc")).join(shingle_join.bounded(groups), "doc_id", "left")
+    single = marked.where("copy is null and doc_id is not null").select("doc.*")
+    repeated = marked.where("not copy or doc_id is null").select("doc.*")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

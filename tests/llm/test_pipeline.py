@@ -29,3 +29,18 @@ def test_stages_keep_what_they_should(spark, data_root, tmp_path):
     assert -3 not in kept["benchmark leaks"]
     assert kept["benchmark leaks"] == kept["secrets"] == kept["encoding"]
     assert docs.where(subwords.decode("pieces", subwords.read_model()).contains("xK9vQ7zJw2pLm4T")).isEmpty()
+
+
+def test_only_rows_that_share_an_id_are_compared_in_full(spark, monkeypatch):
+    one, two = ("some words that stand here only for this test", "other words of another text that has no copy at all")
+    rows = [(1, one, 1), (2, one, 2), (3, two, 3), (3, two, 4), (4, "a text", 5), (4, "not the same", 6), (5, None, 7),
+            (None, "no id", 8), (None, "no id", 9), (6, "", 10)]
+    docs, compared = spark.createDataFrame(rows, "doc_id long, text string, copy int"), []  # one clashing name
+    own = type(docs).dropDuplicates
+    monkeypatch.setattr(type(docs), "dropDuplicates", lambda self, by=None: (
+        compared.append(self.count()) if by == ["doc_id", "text"] else None, own(self, by))[1])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        [(1, one), (3, two), (4, "a text"), (4, "not the same"), (5, ""), (0, "no id"), (6, "")])
+    assert compared == [6]
