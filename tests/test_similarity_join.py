@@ -82,3 +82,11 @@ def test_cross_code_groups(spark):
 def test_empty_edge_table(spark):
     edges = spark.createDataFrame([], "src string, dst string")
     assert connected_components(edges).count() == 0
+
+
+def test_exploded_keys_are_not_broadcast(spark, tmp_path, capsys):
+    spark.createDataFrame([("x", "NORTH HIGH"), ("x", "NORTH HIGHS")], "b string, key string").write.parquet(f"{tmp_path}/keys")
+    pairs = similar_key_pairs(spark.read.parquet(f"{tmp_path}/keys"), ["b"], "key", is_similar)
+    pairs.explain()
+    assert capsys.readouterr().out.count("BroadcastExchange") == 1  # the table of character frequencies
+    assert pairs.count() == 1
