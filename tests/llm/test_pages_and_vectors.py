@@ -59,5 +59,39 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[380 + i].component_id <= i and not got[380 + i].kept for i in range(10))
 
 
+def test_vectors_meet_all_near_ones_but_few_others():
+    """The work must not grow with the square of the table."""
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(8000, 64))
+    near = base[:2000] + rng.normal(size=(2000, 64)) * 0.3
+    a, b = ((v / np.linalg.norm(v, axis=1, keepdims=True)).astype(np.float32) for v in (base, near))
+    linked = np.flatnonzero((a[:2000] * b).sum(1) >= 0.95)
+    marks, reach = vector_neighbours.landmarks(a[-2000:], 400)
+    (home_a, border_a), (home_b, border_b) = (vector_neighbours.borders(v, marks) for v in (a, b))
+    met = np.minimum(border_a[linked, home_b[linked]], border_b[linked, home_a[linked]]) <= reach
+    assert len(linked) > 1000 and met.mean() > 0.995
+    compared = (border_a <= reach).sum(0) @ np.bincount(home_a, minlength=len(marks))
+    assert compared < 0.05 * len(a) ** 2
+
+
+def test_vector_links_of_split_districts(spark, monkeypatch):
+    """One large group of near copies, and pairs near the limit, with districts of several parts."""
+    monkeypatch.setattr(vector_neighbours, "_PART_ROWS", 20)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(400, 8))
+    rows = np.concatenate([base, base[:200] + rng.normal(size=(200, 8)) * 0.3, base[0] + rng.normal(size=(150, 8)) * 0.2])
+    rows = rows.astype(np.float32)
+    got = {r.vec_id: r for r in vector_neighbours.link_vectors(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")).collect()}
+    v = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    near = v @ v.T >= 0.95
+    smallest = np.arange(len(v))
+    for _ in range(len(v)):
+        smallest = np.where(near, smallest, len(v)).min(1)
+    found, links = np.array([got[i].n_links for i in range(len(v))]), near.sum(1) - 1
+    assert (found <= links).all() and found.sum() >= 0.999 * links.sum()
+    assert np.mean([got[i].component_id == smallest[i] for i in range(len(v))]) > 0.99
+
+
 def test_empty_vectors(spark):
     assert vector_neighbours.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

@@ -1,16 +1,17 @@
-"""Near duplicates among embedding vectors: small-world graphs per shard, queried by every shard.
-
-Vectors are dealt to shards of bounded size. Each shard gets a hierarchical navigable small-world
-graph: every layer holds a random part of the one below, and links a vector to its nearest ones there
-and to some random ones. A search enters at the top, walks to the nearest vector of each layer, and keeps
-a beam of the best vectors in the lowest one. The beam of a query widens while it is full of links. For
-each pair of shards a sample of queries is audited against all vectors of the other shard; if recall is
-too low, all beams widen and the search is repeated.
+"""Near duplicates among embedding vectors: cells around landmarks, compared cell by cell.
+
+Landmarks are sampled vectors, and every vector lives in the cell of its nearest one. Two linked vectors in different
+cells are both close to the border between them, so a vector also visits the cells whose border is within reach, and
+each cell compares those who live there with each other and with its visitors. Half the distance of the
+farthest linked vectors as reach would find every link. As only the part of that distance across the border counts,
+which is small in many dimensions, the reach is shorter: see ``landmarks``. Sampled vectors are then compared
+with all others, and the reach grows if their links need more. A task gets a district of several cells; districts with
+very many vectors are split among tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,158 +23,192 @@ from tidemark.session import stage
 from tidemark.sources.tables import read_table
 
 LEAST_COSINE = 0.95
-_SHARDS, _SHARD_ROWS = 8, 32_768   # at least so many shards, with about so many vectors at most
-_NEAR, _FAR = 16, 8                # links of a vector in a layer: nearest ones and random ones
-_THINNING = 16                     # a layer holds one in so many vectors of the one below
-_BEAM, _EXPANDED = 32, 4
-_AUDITED, _LEAST_RECALL = 64, 0.99
-_SLACK = 1e-4                      # single-precision cosines this far below are checked again in double
-_QUERIES = 512
+_LEAST_CELLS, _MOST_CELLS, _CELL_ROWS = 32, 4096, 1024   # a cell has about so many vectors, within these numbers of cells
+_LEAST_DISTRICTS, _DISTRICT_CELLS = 16, 16
+_PART_ROWS = 32_768                # districts with more vectors than this are split
+_FARTHEST = np.sqrt(2 - 2 * LEAST_COSINE) / 2            # this reach finds every link
+_DEVIATIONS = 2.5                  # reach in standard deviations of the distance across a border
+_AUDITED, _LEAST_RECALL, _STEP = 256, 0.999, 0.004       # the reach grows in such steps
+_SLACK = 1e-4                      # single-precision cosines this near to the limit are checked again in double
+_ROWS, _COSINES = 1024, 1 << 22    # vectors and cosines looked at together
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)).astype(np.float32)
 
 
-def build_layers(units: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(vectors, links) of each layer, the lowest first; links are positions in the layer."""
-    random, nodes, layers = np.random.default_rng(len(units)), np.arange(len(units)), []
-    while True:
-        own, near = units[nodes], min(_NEAR, len(nodes) - 1)
-        links = np.repeat(np.arange(len(nodes), dtype=np.int32)[:, None], _NEAR + _FAR, 1)
-        for at in range(0, len(nodes), _QUERIES):
-            cosines = own[at:at + _QUERIES] @ own.T
-            cosines[np.arange(len(cosines)), np.arange(at, at + len(cosines))] = -2
-            if near:
-                links[at:at + len(cosines), :near] = np.argpartition(-cosines, near - 1, 1)[:, :near]
-        links[:, _NEAR:] = random.integers(0, len(nodes), (len(nodes), _FAR))
-        layers.append((nodes.astype(np.int32), links))
-        if len(nodes) <= _THINNING:
-            return layers
-        nodes = np.sort(random.choice(nodes, -(-len(nodes) // _THINNING), replace=False))
-
-
-def _beam_search(units: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray,
-                 beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Best positions in one layer and their cosines for all queries at once; unused places have -2."""
-    n = len(queries)
-    rows = np.arange(n)
-    seen = np.zeros((n, len(units)), bool)
-    ids, cosines, done = np.zeros((n, beam), np.int64), np.full((n, beam), -2, np.float32), np.ones((n, beam), bool)
-    ids[:, 0], cosines[:, 0], done[:, 0] = entry, np.einsum("qd,qd->q", units[entry], queries), False
-    seen[rows, entry] = True
-    active = rows
-    while len(active):
-        waiting = np.where(done[active], -3, cosines[active])
-        pick = np.argpartition(-waiting, min(_EXPANDED, beam) - 1, 1)[:, :_EXPANDED]
-        fresh = np.take_along_axis(waiting, pick, 1) > -3
-        active, pick, fresh = (x[fresh.any(1)] for x in (active, pick, fresh))
-        if not len(active):
-            break
-        own = active[:, None]
-        done[own, pick] = True
-        new = np.sort(np.where(fresh[:, :, None], links[ids[own, pick]], ids[own, pick][:, :, None])
-                      .reshape(len(active), -1), 1)
-        unseen = ~seen[own, new]
-        unseen[:, 1:] &= new[:, 1:] != new[:, :-1]
-        seen[own, new] = True
-        found = np.where(unseen, np.einsum("qkd,qd->qk", units[new], queries[active]), -2)
-        ids_now, cosines_now = np.hstack([ids[active], new]), np.hstack([cosines[active], found])
-        done_now = np.hstack([done[active], ~unseen])
-        best = np.argpartition(-cosines_now, beam - 1, 1)[:, :beam]
-        ids[active], cosines[active], done[active] = (np.take_along_axis(x, best, 1)
-                                                      for x in (ids_now, cosines_now, done_now))
-    return ids, cosines
-
-
-def search(units: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray, least: float,
-           beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) positions of the links that the graph finds with a cosine of ``least`` or more."""
-    out = []
-    for at in range(0, len(queries), _QUERIES):
-        own = queries[at:at + _QUERIES]
-        entry = np.zeros(len(own), np.int64)
-        for depth in range(len(layers) - 1, 0, -1):
-            nodes, links = layers[depth]
-            ids, cosines = _beam_search(units[nodes], links, own, entry, _EXPANDED)
-            entry = np.searchsorted(layers[depth - 1][0], nodes[ids[np.arange(len(own)), cosines.argmax(1)]])
-        left, width = np.arange(len(own)), min(beam, len(units))
-        while len(left):
-            ids, cosines = _beam_search(units, layers[0][1], own[left], entry[left], width)
-            full = (cosines.min(1) >= least) & (width < len(units))
-            query, place = np.nonzero((cosines >= least) & ~full[:, None])
-            out.append(np.stack([at + left[query], ids[query, place]]))
-            left, width = left[full], min(4 * width, len(units))
-    return tuple(np.concatenate(out, 1)) if out else (np.empty(0, np.int64),) * 2
-
-
-def _links(a: np.ndarray, b: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]],
-           same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (in a, in b) of all pairs of two shards that link, searched in the graph of b."""
-    unit_a, unit_b = _unit(a), _unit(b)
-    least, beam = LEAST_COSINE - _SLACK, _BEAM
-    audited = np.random.default_rng(len(a)).permutation(len(a))[:_AUDITED]
-    truth = np.argwhere(unit_a[audited] @ unit_b.T >= least)
-    while True:
-        x, y = search(unit_b, layers, unit_a, least, beam)
-        found = np.isin(audited[truth[:, 0]] * len(b) + truth[:, 1], x * len(b) + y)
-        if found.sum() >= _LEAST_RECALL * len(truth) or beam >= len(b):
-            break
-        beam *= 4
-    if same:  # either direction finds a pair; a vector is no link of itself
-        pairs = np.unique(np.minimum(x, y)[x != y] * len(b) + np.maximum(x, y)[x != y])
-        x, y = pairs // len(b), pairs % len(b)
-    exact = []
-    for at in range(0, len(x), 1 << 16):
-        u, v = a[x[at:at + (1 << 16)]].astype(np.float64), b[y[at:at + (1 << 16)]].astype(np.float64)
-        exact.append(np.einsum("nd,nd->n", u, v) >=
-                     LEAST_COSINE * np.sqrt(np.einsum("nd,nd->n", u, u) * np.einsum("nd,nd->n", v, v)))
-    exact = np.concatenate(exact) if exact else np.empty(0, bool)
-    return x[exact], y[exact]
-
-
-def _labels(x: np.ndarray, y: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id that each node reaches over the links (x, y)."""
-    label = ids.copy()
+def landmarks(sample: np.ndarray, cells: int) -> tuple[np.ndarray, float]:
+    """At most so many of the sampled unit vectors, none linked with another, and the reach of their cells.
+
+    A difference of two vectors that spreads over the dimensions as the vectors themselves do has a variance across
+    a border of its squared length divided by the effective number of dimensions.
+    """
+    close, kept = sample @ sample.T >= LEAST_COSINE, np.zeros(len(sample), bool)
+    for i in range(len(sample)):
+        kept[i] = not (close[i, :i] & kept[:i]).any()
+    centred = sample[kept] - sample[kept].mean(0)
+    products = centred.T @ centred
+    dimensions = np.trace(products) ** 2 / max((products ** 2).sum(), 1e-9)
+    return sample[kept][:cells], _FARTHEST * min(1, _DEVIATIONS / np.sqrt(max(dimensions, 1)))
+
+
+def borders(units: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each vector, and its distance to the border of that cell with every other one."""
+    cosines = units @ marks.T
+    home = cosines.argmax(1)
+    apart = np.sqrt(np.maximum(2 - 2 * marks @ marks.T, 0))
+    np.fill_diagonal(apart, 1)
+    return home, (cosines[np.arange(len(units)), home][:, None] - cosines) / apart[home]
+
+
+def _join(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Give the nodes that the links (x, y) join, and all others of their groups, the same label."""
     while True:
-        before = label.copy()
+        apart = label[x] != label[y]
+        if not apart.any():
+            return
+        x, y = x[apart], y[apart]
         low = np.minimum(label[x], label[y])
-        np.minimum.at(label, x, low)
-        np.minimum.at(label, y, low)
-        if (label == before).all():
-            return label
+        np.minimum.at(label, label[x], low)
+        np.minimum.at(label, label[y], low)
+        while (label[label] != label).any():
+            label[:] = label[label]
 
 
-_SHARD_DDL = "shard int, dim int, ids array<long>, copies array<long>, vectors binary, layers array<binary>"
-_FOUND_DDL = "vec_id long, links long, label long"
+def _read(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(-1, dim)
 
 
-def _shard(table: pa.Table) -> pa.Table:
-    dim = table["dim"][0].as_py()
-    vectors = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float32).reshape(-1, dim)
-    layers = [part.tobytes() for layer in build_layers(_unit(vectors)) for part in layer]
-    return pa.table({"shard": pa.array([table["shard"][0].as_py()], pa.int32()), "dim": pa.array([dim], pa.int32()),
-                     "ids": [table["vec_id"].to_pylist()], "copies": [table["copies"].to_pylist()],
-                     "vectors": pa.array([vectors.tobytes()], pa.binary()), "layers": pa.array([layers])})
+def _by_length(batches: Iterable[pa.RecordBatch], most: int = _ROWS) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """(dimensions, rows, unit vectors) for small parts of the batches, each with vectors of one length."""
+    for batch in batches:
+        dims = batch["dim"].to_numpy()
+        for dim in np.unique(dims):
+            own = np.flatnonzero(dims == dim)
+            for at in range(0, len(own), most):
+                rows = batch.take(pa.array(own[at:at + most]))
+                yield int(dim), rows, _unit(_read(rows["vector"], dim))
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_CLASS_DDL = "vec_id long, copies long, key_a long, key_b long, dim int, vector binary"
+_AUDIT_DDL = "dim int, steps int, n long"
+_PLACED_DDL = ("dim int, district int, parts int, lives boolean, home int, visits array<int>, "
+               "vec_id long, copies long, vector binary")
+_FOUND_DDL = "vec_id long, links long, label long"
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            pair = {name: batch[name][row] for name in batch.schema.names}
-            dim = pair["dim"].as_py()
-            a, b = (np.frombuffer(pair[c].as_py(), np.float32).reshape(-1, dim) for c in ("vectors_a", "vectors_b"))
-            parts = [np.frombuffer(p, np.int32) for p in pair["layers"].as_py()]
-            layers = [(nodes, links.reshape(len(nodes), -1)) for nodes, links in zip(parts[::2], parts[1::2], strict=True)]
-            same = pair["shard_a"].as_py() == pair["shard_b"].as_py()
-            x, y = _links(a, b, layers, same)
-            ids, copies = (np.concatenate([pair[f"{c}_a"].values.to_numpy(), pair[f"{c}_b"].values.to_numpy()])
-                           for c in ("ids", "copies"))
-            y = y + len(a)
-            links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
-            linked = np.flatnonzero(links)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked].astype(np.int64)),
-                                              pa.array(_labels(x, y, ids)[linked])], ["vec_id", "links", "label"])
+        dims = np.diff(batch["embedding"].offsets.to_numpy())
+        ends = np.append(0, np.cumsum(4 * dims)).astype(np.int32)
+        values = batch["embedding"].flatten().to_numpy().astype(np.float32)
+        vectors = pa.Array.from_buffers(pa.binary(), len(dims), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("vec_id", "copies", "key_a", "key_b")), pa.array(dims), vectors],
+                                         ["vec_id", "copies", "key_a", "key_b", "dim", "vector"])
+
+
+class _Cells:
+    """The cells for vectors of one length, and sampled vectors to compare with all others.
+
+    Cells form districts, so that a vector travels once to all the cells that it visits in one.
+    """
+
+    def __init__(self, ids: np.ndarray, sample: np.ndarray, number: int, share: float):
+        self.marks, self.reach = landmarks(sample, number)
+        self.district = (self.marks @ self.marks[:max(number // _DISTRICT_CELLS, _LEAST_DISTRICTS)].T).argmax(1)
+        living = np.bincount(self.district[borders(sample, self.marks)[0]], minlength=self.district.max() + 1)
+        self.parts = np.maximum(np.ceil(living / share / _PART_ROWS), 1).astype(np.int32)
+        self.ids, self.audited = ids[-_AUDITED:], sample[-_AUDITED:]
+
+    def steps(self, ids: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Steps of reach that each link of these vectors with an audited one needs."""
+        x, y = np.nonzero(units @ self.audited.T >= LEAST_COSINE)
+        x, y = (p[ids[x] != self.ids[y]] for p in (x, y))
+        (home_x, border_x), (home_y, border_y) = (borders(u, self.marks) for u in (units[x], self.audited[y]))
+        link = np.arange(len(x))
+        return np.ceil(np.minimum(border_x[link, home_y], border_y[link, home_x]) / _STEP).astype(np.int32)
+
+    def widen(self, steps: np.ndarray, links: np.ndarray) -> None:
+        """Grow the reach until it finds enough of the audited links."""
+        enough = np.searchsorted(np.cumsum(links), _LEAST_RECALL * links.sum())
+        self.reach = max(self.reach, steps[enough] * _STEP)
+
+
+def _sampled_cells(sample: pa.Table, number: int, share: float) -> dict[int, _Cells]:
+    rows = sample.sort_by("vec_id").take(np.random.default_rng(0).permutation(len(sample))).combine_chunks()
+    return {dim: _Cells(part["vec_id"].to_numpy(), units, number, share)
+            for dim, part, units in _by_length(rows.to_batches(), len(rows))}
+
+
+def _audit(cells: dict[int, _Cells]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dim, rows, units in _by_length(batches):
+            if dim in cells:
+                steps, n = np.unique(cells[dim].steps(rows["vec_id"].to_numpy(), units), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), dim, np.int32)), pa.array(steps, pa.int32()),
+                                                  pa.array(n, pa.int64())], ["dim", "steps", "n"])
+    return run
+
+
+def _place(cells: dict[int, _Cells]):
+    """A row for each district in which a vector lives or visits a cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dim, rows, units in _by_length(batches):
+            # A length that the sample lacks is rare, so its vectors share a cell.
+            own = cells.get(dim) or _Cells(np.empty(0, np.int64), np.zeros((1, dim), np.float32), 1, 1)
+            home, border = borders(units, own.marks)
+            near = border <= own.reach
+            near[np.arange(len(home)), home] = True
+            row, cell = np.nonzero(near)
+            visits = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(near.sum(1))), pa.int32()), pa.array(cell, pa.int32()))
+            row, district = np.divmod(np.unique(row * len(own.parts) + own.district[cell]), len(own.parts))
+            at = pa.array(row)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(row), dim, np.int32)), pa.array(district, pa.int32()), pa.array(own.parts[district]),
+                 pa.array(own.district[home[row]] == district), pa.array(home[row], pa.int32()), visits.take(at),
+                 *(rows[c].take(at) for c in ("vec_id", "copies", "vector"))],
+                ["dim", "district", "parts", "lives", "home", "visits", "vec_id", "copies", "vector"])
+    return run
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Links in the cells of a district between those who live there, of one part, and all members of another part."""
+    dim, part, other = (table[c][0].as_py() for c in ("dim", "part", "other"))
+    vectors = _read(table["vector"], dim)
+    ids, copies, home, own, lives = (table[c].to_numpy() for c in ("vec_id", "copies", "home", "own", "lives"))
+    units, label, links = _unit(vectors), np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    visits = table["visits"].combine_chunks()
+    row, cell = np.repeat(np.arange(len(ids)), np.diff(visits.offsets.to_numpy())), visits.flatten().to_numpy()
+    visited = row * _MOST_CELLS + cell
+    members = np.flatnonzero(own[row] == other)
+    members = members[np.argsort(cell[members], kind="stable")]
+    row, cell = row[members], cell[members]
+    living = np.flatnonzero(lives & (own == part))
+    living = living[np.argsort(home[living], kind="stable")]
+    for here in np.unique(home[living]):
+        hosts = living[slice(*np.searchsorted(home[living], (here, here + 1)))]
+        guests = row[slice(*np.searchsorted(cell, (here, here + 1)))]
+        step = min(_ROWS, _COSINES // len(hosts) + 1)
+        for at in range(0, len(guests), step):
+            cosines = (units[guests[at:at + step]] @ units[hosts].T).ravel()
+            pairs = np.flatnonzero(cosines >= LEAST_COSINE - _SLACK)
+            x, y = guests[at + pairs // len(hosts)], hosts[pairs % len(hosts)]
+            # A pair of one cell meets twice, and so does one of two cells that visit each other: the first time counts.
+            key = y * _MOST_CELLS + home[x]
+            both = visited[np.minimum(np.searchsorted(visited, key), len(visited) - 1)] == key
+            kept = np.where(home[x] == here, (part < other) | ((part == other) & (x < y)), (home[x] > here) | ~both)
+            x, y, unsure = x[kept], y[kept], cosines[pairs[kept]] < LEAST_COSINE + _SLACK
+            u, v = vectors[x[unsure]].astype(np.float64), vectors[y[unsure]].astype(np.float64)
+            linked = ~unsure
+            linked[unsure] = np.einsum("nd,nd->n", u, v) >= LEAST_COSINE * np.sqrt(
+                np.einsum("nd,nd->n", u, u) * np.einsum("nd,nd->n", v, v))
+            x, y = x[linked], y[linked]
+            if len(x):
+                for a, b in ((x, y), (y, x)):
+                    links += np.bincount(a, copies[b], len(ids)).astype(np.int64)
+                _join(label, x, y)
+    found = np.flatnonzero(links)
+    return pa.table({"vec_id": ids[found], "links": links[found], "label": ids[label[found]]})
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
@@ -187,28 +222,39 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     vectors = vectors.where("vec_id is not null").select("vec_id", "embedding")
     proper = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(proper & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    # Spark groups equal arrays by value, so copies of one vector never meet as pairs.
-    rows = stage(vectors.withColumn("key", F.when(usable, F.col("embedding"))), "vector-links")
-    classes = stage(rows.where("key is not null").groupBy(F.col("key").alias("embedding"))
-                    .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vector-links")
-    shards = max(_SHARDS, -(-classes.count() // _SHARD_ROWS))
-    dealt = classes.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")) \
-        .withColumn("dim", F.size("embedding"))
-    graphs = stage(dealt.groupBy("shard", "dim").applyInArrow(_shard, _SHARD_DDL), "vector-links")
-    side = {c: graphs.select(F.col("shard").alias(f"shard_{c}"), "dim", F.col("ids").alias(f"ids_{c}"),
-                             F.col("copies").alias(f"copies_{c}"), F.col("vectors").alias(f"vectors_{c}"),
-                             *["layers"] * (c == "b")) for c in "ab"}
-    numbers = F.explode(F.sequence("shard_a", F.lit(shards - 1))).alias("shard_b")
-    pairs = (side["a"].select("*", numbers).join(side["b"], ["shard_b", "dim"])
-             .repartition(shards * (shards + 1) // 2, "shard_a", "shard_b"))
-    found = stage(pairs.mapInArrow(_compare, _FOUND_DDL), "vector-links")
-    parts = connected_components(found.select("vec_id", "label"), "vec_id", "label")
+    # Spark groups equal arrays by value, so copies of one vector never meet as pairs. Two hashes stand for the value later.
+    keys = [F.xxhash64("embedding").alias("key_a"), F.xxhash64(F.lit(1), "embedding").alias("key_b")]
+    classes = stage(vectors.where(usable).groupBy("embedding")
+                    .agg(F.min("vec_id").cast("long").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+                    .select("*", *keys).mapInArrow(_pack, _CLASS_DDL), "vector-links")
+    count = classes.count()
+    number = min(max(count // _CELL_ROWS, _LEAST_CELLS), _MOST_CELLS)
+    one_in = max(-(-count // _MOST_CELLS), 1)
+    sample = classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(one_in)) == 0).select("vec_id", "dim", "vector")
+    cells = _sampled_cells(sample.limit(2 * _MOST_CELLS).toArrow(), number, 1 / one_in)
+    needed = classes.mapInArrow(_audit(cells), _AUDIT_DDL).groupBy("dim", "steps").agg(F.sum("n")).orderBy("steps").collect()
+    for dim in {r.dim for r in needed}:
+        cells[dim].widen(*np.array([r[1:] for r in needed if r.dim == dim]).T)
+    # Task (part, other) of a district compares those who live in one part with the members of the other.
+    tasks = F.expr("""filter(array(if(lives, struct(own as part, every as other), null),
+                                   if(not lives or every != own, struct(every as part, own as other), null)),
+                             task -> task is not null)""")
+    placed = (classes.mapInArrow(_place(cells), _PLACED_DDL)
+              .withColumn("own", F.expr("cast(pmod(xxhash64(vec_id, 1), parts) as int)"))
+              .withColumn("every", F.explode(F.expr("sequence(0, parts - 1)"))).withColumn("task", F.explode(tasks))
+              .select("dim", "district", "task.*", "own", "lives", "home", "visits", "vec_id", "copies", "vector"))
+    task = ["dim", "district", "part", "other"]
+    found = stage(placed.repartition(max(number // _DISTRICT_CELLS, _LEAST_DISTRICTS) * 2, *task).groupBy(*task)
+                  .applyInArrow(_compare, _FOUND_DDL), "vector-links")
+    groups = connected_components(found.select("vec_id", "label"), "vec_id", "label")
     sums = classes.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left") \
-        .join(parts.withColumnRenamed("node", "vec_id"), "vec_id", "left") \
-        .select(F.col("embedding").alias("key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left") \
+        .select("key_a", "key_b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("label", "vec_id").alias("component_id"))
-    out = rows.join(sums, "key", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                                                F.coalesce("component_id", "vec_id").alias("component_id"))
+    rows = vectors.select("vec_id", *(F.when(usable, key).alias(name) for key, name in zip(keys, ("key_a", "key_b"), strict=True)))
+    out = rows.join(sums, ["key_a", "key_b"], "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
