@@ -12,6 +12,7 @@ very many vectors are split among tasks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,17 @@ def landmarks(sample: np.ndarray, cells: int) -> tuple[np.ndarray, float]:
     return sample[kept][:cells], _FARTHEST * min(1, _DEVIATIONS / np.sqrt(max(dimensions, 1)))
 
 
-def borders(units: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distances(marks: np.ndarray) -> np.ndarray:
+    apart = np.sqrt(np.maximum(2 - 2 * marks @ marks.T, 0))
+    np.fill_diagonal(apart, 1)
+    return apart
+
+
+def borders(units: np.ndarray, marks: np.ndarray, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each vector, and its distance to the border of that cell with every other one."""
     cosines = units @ marks.T
     home = cosines.argmax(1)
-    apart = np.sqrt(np.maximum(2 - 2 * marks @ marks.T, 0))
-    np.fill_diagonal(apart, 1)
+    apart = _distances(marks) if apart is None else apart
     return home, (cosines[np.arange(len(units)), home][:, None] - cosines) / apart[home]
 
 
@@ -120,11 +126,16 @@ class _Cells:
         self.parts = np.maximum(np.ceil(living / share / _PART_ROWS), 1).astype(np.int32)
         self.ids, self.audited = ids[-_AUDITED:], sample[-_AUDITED:]
 
+    @cached_property
+    def apart(self) -> np.ndarray:
+        """Distances between the landmarks; each task computes them once, as they are too large to send."""
+        return _distances(self.marks)
+
     def steps(self, ids: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Steps of reach that each link of these vectors with an audited one needs."""
         x, y = np.nonzero(units @ self.audited.T >= LEAST_COSINE)
         x, y = (p[ids[x] != self.ids[y]] for p in (x, y))
-        (home_x, border_x), (home_y, border_y) = (borders(u, self.marks) for u in (units[x], self.audited[y]))
+        (home_x, border_x), (home_y, border_y) = (borders(u, self.marks, self.apart) for u in (units[x], self.audited[y]))
         link = np.arange(len(x))
         return np.ceil(np.minimum(border_x[link, home_y], border_y[link, home_x]) / _STEP).astype(np.int32)
 
@@ -156,7 +167,7 @@ def _place(cells: dict[int, _Cells]):
         for dim, rows, units in _by_length(batches):
             # A length that the sample lacks is rare, so its vectors share a cell.
             own = cells.get(dim) or _Cells(np.empty(0, np.int64), np.zeros((1, dim), np.float32), 1, 1)
-            home, border = borders(units, own.marks)
+            home, border = borders(units, own.marks, own.apart)
             near = border <= own.reach
             near[np.arange(len(home)), home] = True
             row, cell = np.nonzero(near)
