@@ -3,12 +3,18 @@
 import datetime as dt
 import random
 
-from tidemark.plans.touch_frequency import frequency_response
+import pytest
+
+from tests.test_plans import plan_text
+from tidemark.plans.touch_frequency import busy_persons, frequency_response, touches_before
 
 START = dt.datetime(2024, 1, 1)
+TOUCHES = ("person_id long, stream_key long, first_marketing_activity_dt timestamp_ntz, "
+           "first_engagement_activity_dt timestamp_ntz")
 
 
-def test_response_equals_count_over_pairs(spark):
+@pytest.mark.parametrize("busy_share", [1, 0.5, 0])  # nobody is busy, person 3, everyone
+def test_response_equals_count_over_pairs(spark, busy_share):
     rng = random.Random(3)
     rows = [(1, 5, START, None), (1, 5, START + dt.timedelta(hours=720), None), (1, 6, START + dt.timedelta(hours=1440, microseconds=1), START),
             (1, None, START, START), (1, None, START, None), (None, 5, START, START), (2, 5, None, START)]
@@ -25,13 +31,17 @@ def test_response_equals_count_over_pairs(spark):
         before = sum(p == person and dt.timedelta(0) < at - t <= dt.timedelta(hours=720) for p, _, t in touches)
         n, persons, replies = want.setdefault(before, [0, set(), 0])
         want[before] = [n + 1, persons | {person}, replies + engaged]
-    table = spark.createDataFrame(rows * 2, "person_id long, stream_key long, first_marketing_activity_dt timestamp_ntz, "
-                                  "first_engagement_activity_dt timestamp_ntz")
-    got = {r[0]: tuple(r)[1:] for r in frequency_response(table).collect()}
+    table = spark.createDataFrame(rows * 2, TOUCHES)
+    assert set(busy_persons(table, busy_share)) == {1: set(), 0.5: {3}, 0: {1, 2, 3, 4, 5}}[busy_share]
+    got = {r[0]: tuple(r)[1:] for r in frequency_response(table, busy_share=busy_share).collect()}
     assert got == {b: (n, len(p), e, e / n) for b, (n, p, e) in want.items()}
 
 
 def test_no_touches(spark):
-    table = spark.createDataFrame([], "person_id long, stream_key long, first_marketing_activity_dt timestamp_ntz, "
-                                  "first_engagement_activity_dt timestamp_ntz")
-    assert frequency_response(table).count() == 0
+    assert frequency_response(spark.createDataFrame([], TOUCHES)).count() == 0
+
+
+def test_totals_of_a_person_need_one_shuffle(spark):
+    moments = spark.createDataFrame([(1, START, True)], "person_id long, at timestamp_ntz, engaged boolean")
+    plan = plan_text(touches_before(moments).groupBy("touches_before", "person_id").count())
+    assert plan.count("hashpartitioning(") == 1

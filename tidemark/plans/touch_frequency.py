touch_frequency_response: count touches before a touch within one task per person

Symptom: the query shuffled 598 MB to read 3.6 million touches (0.09 GB); each touch travelled five times, partly twice over as start and end of its 30 days.
Evidence: the largest exchanges carried start and end marks by person and day, and then again to put both totals back together, though most persons have only a few touches.
Fix: running totals now come from one window per person. Only persons with over a thousandth of all touches are dealt by day, so no task holds a very busy person; their marks expire instead of being joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 806 -> 371 s, shuffle 6.30 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.22 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 3915 -> 1182 s, shuffle 39.31 -> 6.69 GB, spill 4.06 -> 0.00 GB, read 8.18 -> 7.26 GB, longest task 41 -> 9 s, peak JVM execution memory of a task 1443 -> 504 MB; with hot keys, at 1 GB of input CPU 829 -> 372 s, shuffle 5.72 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.35 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -1,7 +1,8 @@
 """Does more contact still help? Engagement by the number of touches a person got in the 30 days before.
 
-Touches are counted as running totals: all before a touch, less all before the start of its 30 days. A total is that of
-the earlier days plus that within the day, so even a person with a large share of all touches is dealt by day.
+Touches are counted as running totals: all before a touch, less all before the start of its 30 days. All touches of a
+person go to one task, which then needs no others. Only a person with a large share of all touches is dealt by day:
+there, a total is that of the earlier days plus that within the day.
 """
 
 from __future__ import annotations
@@ -9,47 +10,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.calendar import epoch_micros
 from tidemark.session import stage
 from tidemark.sources.tables import read_table
 
 WINDOW_HOURS = 720
+_BUSY_SHARE = 0.001  # of all touches; so there are never more than 1,000 busy persons
+
+
+def busy_persons(touches: DataFrame, share: float = _BUSY_SHARE) -> list[int]:
+    """Persons with more than a ``share`` of all touches, too many for one task. The counts are estimates."""
+    top, rows = (touches.where(F.col("person_id").isNotNull())
+                 .agg(F.expr("approx_top_k(person_id, 1000, 10000)"), F.count(F.lit(1))).first())
+    return [person["item"] for person in top or [] if person["count"] > share * rows]
 
 
 def touch_moments(touches: DataFrame) -> DataFrame:
-    """(person_id, at, touches, engaged): distinct touches of each person and time, and how many led to engagement.
+    """(person_id, at, engaged): the distinct touches, and whether they led to engagement.
 
     Rows of the same person, campaign and time are one touch; it is engaged if any of them is, at that time or later.
     """
     at = F.col("first_marketing_activity_dt")
     engaged = F.coalesce(F.col("first_engagement_activity_dt") >= at, F.lit(False))
     return (touches.where(F.col("person_id").isNotNull() & at.isNotNull())
-            .groupBy("person_id", "stream_key", at.alias("at")).agg(F.max(engaged).alias("engaged"))
-            .groupBy("person_id", "at").agg(F.count(F.lit(1)).alias("touches"), F.count_if("engaged").alias("engaged")))
-
-
-def touches_before(moments: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
-    """``moments`` with ``touches_before``: the person's touches in the ``hours`` before, without those at the same time."""
-    end = F.struct(F.col("at").alias("time"), F.col("touches").alias("n"), F.lit(1).alias("sign"))
-    start = F.struct((F.col("at") - F.make_dt_interval(hours=F.lit(hours))).alias("time"), F.lit(0).cast("long").alias("n"),
-                     F.lit(-1).alias("sign"))
-    marks = (moments.select("*", F.explode(F.array(end, start)).alias("mark")).select(*moments.columns, "mark.*")
-             .withColumn("day", F.to_date("time")))
-    # Starts come before touches of the same time, which are thus inside the window.
-    earlier = Window.partitionBy("person_id", "day").orderBy("time", "sign").rowsBetween(Window.unboundedPreceding, -1)
+            .groupBy("person_id", "stream_key", at.alias("at")).agg(F.max(engaged).alias("engaged")).drop("stream_key"))
+
+
+def touches_before(moments: DataFrame, hours: int = WINDOW_HOURS, by_day: bool = False) -> DataFrame:
+    """``moments`` with ``touches_before``: the person's touches in the ``hours`` before, without those at the same time.
+
+    ``by_day`` deals the touches of a person by day instead of leaving them in one task.
+    """
+    if not by_day:
+        by_time = Window.partitionBy("person_id").orderBy(epoch_micros("at"))
+        total, outside = (F.count(F.lit(1)).over(by_time.rangeBetween(Window.unboundedPreceding, -1 - micros))
+                          for micros in (0, hours * 3_600_000_000))
+        return moments.withColumn("touches_before", total - outside)
+
+    # A touch counts from its time on and no longer once the hours have passed.
+    comes = F.struct(F.col("at").alias("time"), F.lit(1).alias("n"))
+    goes = F.struct((F.col("at") + F.make_dt_interval(hours=F.lit(hours))).alias("time"), F.lit(-1).alias("n"))
+    marks = (moments.select("person_id", "engaged", F.explode(F.array(comes, goes)).alias("mark"))
+             .select("person_id", "engaged", "mark.*").withColumn("day", F.to_date("time")))
+    earlier = (Window.partitionBy("person_id", "day").orderBy(epoch_micros("time"))
+               .rangeBetween(Window.unboundedPreceding, -1))
     days_before = Window.partitionBy("person_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = (marks.groupBy("person_id", "day").agg(F.sum("n").alias("n"))
             .select("person_id", "day", F.coalesce(F.sum("n").over(days_before), F.lit(0)).alias("_days")))
-    total = F.col("_days") + F.col("_today")
-    return (marks.withColumn("_today", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(days, ["person_id", "day"])
-            .groupBy(*moments.columns).agg(F.sum(F.col("sign") * total).alias("touches_before")))
+    return (marks.withColumn("_today", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where("n > 0")
+            .join(days, ["person_id", "day"])
+            .select("person_id", F.col("time").alias("at"), "engaged", (F.col("_days") + F.col("_today")).alias("touches_before")))
+
+
+def _by_touches_before(moments: DataFrame) -> DataFrame:
+    """Touches, persons and engaged touches for each number of touches before."""
+    return (moments.groupBy("touches_before", "person_id").agg(F.count(F.lit(1)).alias("touches"), F.count_if("engaged").alias("engaged"))
+            .groupBy("touches_before").agg(F.sum("touches").alias("touches"), F.count(F.lit(1)).alias("persons"),
+                                           F.sum("engaged").alias("engaged_touches")))
 
 
-def frequency_response(touches: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
+def frequency_response(touches: DataFrame, hours: int = WINDOW_HOURS, busy_share: float = _BUSY_SHARE) -> DataFrame:
     """Touches, persons and engaged touches for each number of touches before."""
-    by_person = (touches_before(stage(touch_moments(touches), "touch_frequency"), hours)
-                 .groupBy("touches_before", "person_id").agg(F.sum("touches").alias("touches"), F.sum("engaged").alias("engaged")))
-    return (by_person.groupBy("touches_before")
-            .agg(F.sum("touches").alias("touches"), F.count(F.lit(1)).alias("persons"), F.sum("engaged").alias("engaged_touches"))
+    busy = F.col("person_id").isin(busy_persons(touches, busy_share))
+    few = touches_before(touch_moments(touches.where(~busy)), hours)
+    many = touches_before(stage(touch_moments(touches.where(busy)), "touch_frequency"), hours, by_day=True)
+    return (_by_touches_before(few).unionByName(_by_touches_before(many)).groupBy("touches_before")
+            .agg(*(F.sum(c).alias(c) for c in ("touches", "persons", "engaged_touches")))
             .withColumn("engagement_rate", F.col("engaged_touches") / F.col("touches")))
 
 
