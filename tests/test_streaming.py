@@ -106,3 +106,32 @@ def test_late_touch_rewrites_only_its_bucket(spark, out_dir):
     whole = MarketingTables(spark.createDataFrame(first + late, SCHEMA), streams, acts, aud)
     want = {(r["first_contact_fiscal_year"], r["marketing_contacts"]) for r in attribution_report(whole).collect()}
     assert got == want
+
+
+def test_attribution_stream_reads_each_touch_once(spark, out_dir):
+    from tidemark.plans.attribution import MarketingTables
+    from tidemark.streaming import attribution as SA
+    d = dt.datetime
+    streams = spark.createDataFrame([(1, "Cultivate", "Inquiry Generation", ["email", "paper"])],
+                                    "stream_key bigint, product string, sub_product string, channel_list array<string>")
+    acts = spark.createDataFrame([(10, "Open House")], "marketing_activity_key bigint, event_name string")
+    aud = spark.createDataFrame([], "person_id bigint, audience string, product string, sub_product string")
+    touch = (1, 1, 10, d(2024, 3, 1), 2024, None, d(2024, 3, 2))
+    nobody, no_campaign, new_campaign = (None, *touch[1:]), (2, None, *touch[2:]), (2, 9, *touch[2:])
+    write_touch_file(spark, [touch, touch, nobody, no_campaign, new_campaign], f"{out_dir}/in", "a")
+    write_touch_file(spark, [touch, (3, *touch[1:])], f"{out_dir}/in", "b")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stream = (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{out_dir}/in")
+              .mapInArrow(counted, SCHEMA))
+    t = MarketingTables(spark.createDataFrame([], SCHEMA), streams, acts, aud)
+    store = f"{out_dir}/store"
+    SA.start_attribution_stream(stream, t, store, f"{out_dir}/ckpt").awaitTermination()
+    assert read.value == 7
+    assert sum(r["marketing_contacts"] for r in SA.current_report(spark, store).collect()) == 2
+    assert {r["person_id"] for r in SA.current_state(spark, store).collect()} == {None, 1, 3}

@@ -221,8 +221,13 @@ def start_attribution_stream(touch_stream: DataFrame, t: MarketingTables, store:
     spark = touch_stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_touches(spark, store, batch_id, batch, t, {"batch_id": batch_id},
-                      with_report=with_report, channels=channels)
+        # Each query over a batch would read its files again, with all columns.
+        touches = batch.select(*TOUCH_COLUMNS).persist()
+        try:
+            apply_touches(spark, store, batch_id, touches, t, {"batch_id": batch_id},
+                          with_report=with_report, channels=channels)
+        finally:
+            touches.unpersist()
 
     writer = touch_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
